@@ -80,13 +80,11 @@ def fold_ascii(c: Column | str) -> Column:
 def split_keep_inner(c: Column | str, sep: str) -> Column:
     """Split on a literal one-character separator, dropping trailing empties.
 
-    Leading and inner empty strings stay, as in ``"a  b" -> [a, "", b]``;
-    an input made only of separators, or empty, gives an empty array.
+    Leading and inner empty strings stay, as in ``"a  b" -> [a, "", b]``.
+    An input made only of separators gives one empty string.
     """
     escaped = "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
-    stripped = F.regexp_replace(_col(c), escaped + r"+\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, escaped))
+    return F.split(F.regexp_replace(_col(c), escaped + r"+\z", ""), escaped)
 
 
 def tokens(c: Column | str) -> Column:

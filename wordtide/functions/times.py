@@ -70,21 +70,21 @@ def written_weekday(created_at: Column | str) -> Column:
 
 
 def post_event_parts(created_at: Column | str) -> Column:
-    """Struct of the written local time pieces, or null when unreadable."""
+    """Struct (event_time, local_date) of a post time, or null when unreadable.
+
+    The whole string is checked against the expected shape once; the pieces
+    are then taken by position from a plain split.  ``event_time`` is the
+    written local time minus its offset, a UTC instant.
+    """
     norm = normalize_spaces(created_at)
     ok = norm.rlike(_POST_TIME)
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(norm, _POST_TIME, i)
-
-    month = ((F.position(grp(1), F.lit(MONTH_ABBREVIATIONS)) + 2) / 3).cast("int")
-    day = grp(2).cast("int")
-    local_text = F.concat_ws("", grp(7), F.lit("-"), F.lpad(month.cast("string"), 2, "0"),
-                             F.lit("-"), F.lpad(grp(2), 2, "0"), F.lit(" "), grp(3),
-                             F.lit(":"), grp(4), F.lit(":"), grp(5), grp(6))
+    tok = F.split(norm, " ")
+    month = ((F.position(F.get(tok, 1), F.lit(MONTH_ABBREVIATIONS)) + 2) / 3).cast("int")
+    day, year = F.get(tok, 2), F.get(tok, 5)
+    iso_date = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    local_text = F.concat(iso_date, F.lit(" "), F.get(tok, 3), F.get(tok, 4))
     instant = F.try_to_timestamp(local_text, F.lit("yyyy-MM-dd HH:mm:ssXX"))
-    local_date = F.try_to_date(
-        F.concat_ws("-", grp(7), month.cast("string"), day.cast("string")), "yyyy-M-d")
+    local_date = F.try_to_date(iso_date, "yyyy-MM-dd")
     return F.when(ok & instant.isNotNull(),
                   F.struct(instant.alias("event_time"), local_date.alias("local_date")))
 

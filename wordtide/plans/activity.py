@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.times import (post_event_parts, utc_date, utc_hour_start,
                                       written_hour, written_weekday)
 from wordtide.operators.counting import count_by
+from wordtide.operators.materialize import compute_once
 from wordtide.sources.posts import with_post_fields
 
 HOUR_DAY_KEY = "%d hora(s) do dia %s"
@@ -21,7 +22,7 @@ def hour_day_records(lines: DataFrame, squeeze: bool = False) -> DataFrame:
     """
     df = with_post_fields(lines, text=False, created_at=True, day_label=True)
     df = df.where(F.col("created_at").isNotNull() & F.col("day_label").isNotNull())
-    df = df.withColumn("hour", written_hour("created_at", squeeze=squeeze))
+    df = compute_once(df, hour=written_hour("created_at", squeeze=squeeze))
     return df.where(F.col("hour").between(0, 23))
 
 
@@ -45,8 +46,8 @@ def weekday_hour_activity(lines: DataFrame) -> DataFrame:
     """Posts per written weekday token and written hour 0-23."""
     df = with_post_fields(lines, text=False, created_at=True)
     df = df.where(F.col("created_at").isNotNull())
-    df = df.select(written_weekday("created_at").alias("weekday"),
-                   written_hour("created_at").alias("hour"))
+    df = compute_once(df.select("created_at"), weekday=written_weekday("created_at"),
+                      hour=written_hour("created_at"))
     return count_by(df.where(F.col("hour").between(0, 23)), "weekday", "hour")
 
 
@@ -58,8 +59,7 @@ def post_event_times(lines: DataFrame) -> DataFrame:
     Columns: line_id, event_time, local_date, label_agrees.
     """
     df = with_post_fields(lines, text=False, created_at=True, day_label=True)
-    parts = post_event_parts("created_at")
-    df = df.withColumn("_t", parts)
+    df = compute_once(df, _t=post_event_parts("created_at"))
     agrees = F.when(F.col("day_label").isNotNull() & F.col("_t.event_time").isNotNull(),
                     F.col("day_label") == F.date_format("_t.local_date", "yyyy-MM-dd"))
     return df.select("line_id", F.col("_t.event_time").alias("event_time"),
@@ -83,7 +83,7 @@ def post_arrival_lateness(lines: DataFrame) -> DataFrame:
     creation), 'lt_1h', 'lt_1d', 'lt_7d' and 'ge_7d'.
     """
     df = with_post_fields(lines, text=False, created_at=True)
-    df = df.withColumn("event_time", post_event_parts("created_at")["event_time"])
+    df = compute_once(df, event_time=post_event_parts("created_at")["event_time"])
     lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
     bucket = F.when(F.col("event_time").isNull(), "unparsed").when(lag < 0, "early")
     for name, seconds in LATENESS_BUCKETS:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_by, rank_by_count, top_k_per_group
 from wordtide.operators.joins import MAX_BROADCAST_ROWS, is_small
+from wordtide.operators.materialize import compute_once
 from wordtide.functions.times import written_day, utc_date, utc_hour_start, post_event_time
 from wordtide.plans.postprep import explode_tags, hashtag_records, post_hashtags
 from wordtide.sources.posts import with_post_fields
@@ -86,7 +87,7 @@ def _daily(lines: DataFrame, all_days: bool) -> DataFrame:
     else:
         # The day token must equal one of the strings '1' to '30'.
         day = F.when(day_tok.isin(*[str(d) for d in range(1, 31)]), day_tok.cast("int"))
-    df = df.withColumn("day", day).where(F.col("day").isNotNull())
+    df = compute_once(df, day=day).where(F.col("day").isNotNull())
     occ = explode_tags(df.select("day", post_hashtags("text").alias("tags")))
     counts = count_by(occ, "day", "hashtag")
     return counts.orderBy(F.col("n").desc(), F.format_string("%d %s", "day", "hashtag"))
@@ -135,7 +136,7 @@ def hashtag_daily_trend(lines: DataFrame) -> DataFrame:
     label = F.col("day_label")
     day = F.when(label.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                  F.try_to_date(label, "yyyy-MM-dd"))
-    recs = recs.withColumn("day", day).where(F.col("day").isNotNull())
+    recs = compute_once(recs, day=day).where(F.col("day").isNotNull())
     counts = count_by(explode_tags(recs.select("day", "tags")), "hashtag", "day")
     w = Window.partitionBy("hashtag").orderBy("day")
     prev_day, prev_n = F.lag("day").over(w), F.lag("n").over(w)
@@ -174,8 +175,8 @@ def hashtag_first_seen(lines: DataFrame) -> DataFrame:
     line id at that instant), posts (records containing it).
     """
     recs = hashtag_records(lines, need_time=False, created_at=True)
-    recs = (recs.withColumn("event_time", post_event_time("created_at"))
-            .where(F.col("event_time").isNotNull()))
+    recs = compute_once(recs, event_time=post_event_time("created_at"))
+    recs = recs.where(F.col("event_time").isNotNull())
     pairs = recs.select("line_id", "event_time", F.explode(F.array_distinct("tags")).alias("hashtag"))
     first = pairs.groupBy("hashtag").agg(
         F.min(F.struct("event_time", "line_id")).alias("first"),
@@ -231,11 +232,11 @@ def late_tolerant_hourly_hashtag_windows(lines: DataFrame, max_delay_hours: int
     number of late records dropped as ``late``.
     """
     recs = hashtag_records(lines, need_time=False, created_at=True)
-    recs = (recs.where(F.col("created_at").isNotNull())
-            .withColumn("event_time", post_event_time("created_at"))
-            .where(F.col("event_time").isNotNull()))
+    recs = compute_once(recs.where(F.col("created_at").isNotNull()),
+                        event_time=post_event_time("created_at"))
+    recs = recs.where(F.col("event_time").isNotNull())
     lag_s = F.unix_seconds("arrived_at") - F.unix_seconds("event_time")
-    recs = recs.withColumn("late", lag_s > max_delay_hours * 3600)
+    recs = compute_once(recs, late=lag_s > max_delay_hours * 3600)
     if observation is not None:
         recs = recs.observe(observation, F.count_if("late").alias("late"))
     ontime = recs.where(~F.col("late"))
@@ -255,8 +256,8 @@ def trending_hashtag_windows(lines: DataFrame, k: int = 10, size_hours: int = 3)
     posts.
     """
     recs = hashtag_records(lines, need_time=False, created_at=True)
-    recs = (recs.withColumn("event_time", post_event_time("created_at"))
-            .where(F.col("event_time").isNotNull()))
+    recs = compute_once(recs, event_time=post_event_time("created_at"))
+    recs = recs.where(F.col("event_time").isNotNull())
     hourly = count_by(explode_tags(recs.select(utc_hour_start("event_time").alias("h"), "tags")),
                       "h", "hashtag")
     shifted = hourly.select(

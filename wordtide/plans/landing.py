@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import written_hour
 from wordtide.operators.dedup import first_delivery
+from wordtide.operators.materialize import compute_once
 from wordtide.plans.postprep import folded_text
 from wordtide.sources.posts import post_fields
 from wordtide.sources.reviews import json_type, parse_review
@@ -22,10 +23,11 @@ def post_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Lines with fewer than two fields go to the quarantine as (line_id, line,
     reason).  Both come from one parse of each line.
     """
-    f = post_fields("line")
-    parsed = lines.select("line_id", "source_file", "arrived_at", "line",
-                          F.get(f, 1).alias("text"), F.get(f, 7).alias("created_at"),
-                          F.get(f, 8).alias("day_label"))
+    parsed = compute_once(lines.select("line_id", "source_file", "arrived_at", "line"),
+                          _f=post_fields("line"))
+    parsed = parsed.select("line_id", "source_file", "arrived_at", "line",
+                           F.get("_f", 1).alias("text"), F.get("_f", 7).alias("created_at"),
+                           F.get("_f", 8).alias("day_label"))
     landed = (parsed.where(F.col("text").isNotNull())
               .select("line_id", "source_file", "arrived_at", "text", "created_at", "day_label"))
     reason = F.when(F.col("line") == "", "empty line").when(
@@ -47,8 +49,8 @@ def review_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     created_at, each the decoded JSON string or null for any other type.
     Lines that are not one strict JSON object go to the quarantine.
     """
-    doc = parse_review("line")
-    parsed = lines.select("line_id", "source_file", "arrived_at", "line", doc.alias("_doc"))
+    parsed = compute_once(lines.select("line_id", "source_file", "arrived_at", "line"),
+                          _doc=parse_review("line"))
 
     def string_field(key: str):
         return F.when(json_type("_doc", key) == "STRING",
@@ -82,13 +84,14 @@ def post_reject_report(lines: DataFrame) -> DataFrame:
     time tokens), bad_hour (a time whose hour is not 0-23) and no_label.
     One aggregation pass computes all five counts.
     """
-    f = post_fields("line")
+    df = compute_once(lines.select("line"), _f=post_fields("line")).select("_f")
+    f = F.col("_f")
     created = F.get(f, 7)
     toks = F.split(F.regexp_replace(F.btrim(created, F.lit("".join(chr(c) for c in range(0x21)))),
                                     " {2,}", " "), " ")
     has_time = created.isNotNull() & (F.size(toks) >= 4)
     hour = written_hour(created)
-    counts = lines.agg(
+    counts = df.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.get(f, 1).isNull()).alias("no_text"),
         F.count_if(~has_time).alias("no_time"),
@@ -100,8 +103,7 @@ def post_reject_report(lines: DataFrame) -> DataFrame:
 def review_reject_report(lines: DataFrame) -> DataFrame:
     """Review lines failing each validity check: lines, not_object and, among
     objects, text_not_string, title_not_string and created_not_string."""
-    doc = parse_review("line")
-    df = lines.select(doc.alias("_doc"))
+    df = compute_once(lines.select("line"), _doc=parse_review("line")).select("_doc")
     obj = F.col("_doc").isNotNull()
 
     def not_string(key: str):
@@ -129,7 +131,7 @@ def folded_post_text(lines: DataFrame) -> DataFrame:
     folding, and not trimmed after, so folded-away characters may leave
     doubled, leading or trailing spaces.
     """
-    text = F.get(post_fields("line"), 1)
-    return (lines.select("line_id", text.alias("text"))
+    df = compute_once(lines.select("line_id", "line"), text=F.get(post_fields("line"), 1))
+    return (df.select("line_id", "text")
             .where(F.col("text").isNotNull())
             .select("line_id", folded_text("text").alias("folded")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import fold_ascii, hashtags, normalize_spaces
 from wordtide.functions.times import written_hour
+from wordtide.operators.materialize import compute_once
 from wordtide.sources.posts import with_post_fields
 
 
@@ -45,9 +46,8 @@ def hashtag_records(lines: DataFrame, *, hours: tuple[int, int] | None = (0, 23)
     df = with_post_fields(lines, text=True, created_at=keep_time, **fields)
     df = df.where(F.col("text").isNotNull())
     if need_time:
-        df = (df.where(F.col("created_at").isNotNull())
-              .withColumn("hour", written_hour("created_at"))
-              .where(F.col("hour").isNotNull()))
+        df = df.where(F.col("created_at").isNotNull())
+        df = compute_once(df, hour=written_hour("created_at")).where(F.col("hour").isNotNull())
         if hours is not None:
             df = df.where(F.col("hour").between(*hours))
     return df.withColumn("tags", post_hashtags("text", fold=fold))

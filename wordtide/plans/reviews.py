@@ -16,6 +16,7 @@ from wordtide.functions.text import fold_ascii, is_alphabetic, tokens
 from wordtide.functions.times import (four_digit_year, review_date, written_month,
                                       written_year)
 from wordtide.operators.counting import count_by, top_k_per_group
+from wordtide.operators.materialize import compute_once
 from wordtide.operators.ngrams import explode_ngrams
 from wordtide.plans.phrases import review_terms, term_positions
 from wordtide.sources.reviews import with_review_fields
@@ -33,7 +34,7 @@ def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False) ->
     df = df.where(F.col("text").isNotNull())
     by: tuple[str, ...] = ()
     if by_year:
-        df = df.withColumn("year", four_digit_year("created_at")).where(F.col("year").isNotNull())
+        df = compute_once(df, year=four_digit_year("created_at")).where(F.col("year").isNotNull())
         by = ("year",)
     df = df.select(*by, tokens(F.lower("text")).alias("tokens"))
     phrases = explode_ngrams(df, "tokens", n, keep=is_alphabetic("first_token"))
@@ -68,7 +69,7 @@ def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False) ->
     df = df.where(F.col("title").isNotNull())
     keep: list[str] = []
     if year:
-        df = df.withColumn("year", four_digit_year("created_at")).where(F.col("year").isNotNull())
+        df = compute_once(df, year=four_digit_year("created_at")).where(F.col("year").isNotNull())
         keep.append("year")
     if hotel:
         df = df.where(F.col("hotel_id").isNotNull())
@@ -110,7 +111,7 @@ def reviews_per_month(lines: DataFrame, years: Sequence[int] | None = DEFAULT_YE
         year = four_digit_year("created_at")
     else:
         year = F.when(year_tok.isin(*[str(y) for y in years]), year_tok.cast("int"))
-    df = df.select(year.alias("year"), written_month("created_at").alias("month"))
+    df = compute_once(df.select("created_at"), year=year, month=written_month("created_at"))
     counts = count_by(df.where(F.col("year").isNotNull()), "year", "month")
     return counts.orderBy(F.format_string("%d %s", "year", "month"))
 
@@ -132,7 +133,8 @@ def review_event_dates(lines: DataFrame) -> DataFrame:
 def reviews_per_hotel_month(lines: DataFrame) -> DataFrame:
     """Reviews per hotel and calendar month (first day of the month)."""
     df = with_review_fields(lines, created_at=True, hotel_id=True)
-    df = df.select("hotel_id", F.trunc(review_date("created_at"), "month").alias("month"))
+    df = compute_once(df.select("hotel_id", "created_at"),
+                      month=F.trunc(review_date("created_at"), "month"))
     return count_by(df.where(F.col("hotel_id").isNotNull() & F.col("month").isNotNull()),
                     "hotel_id", "month")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.materialize import compute_once
+
 _LONG = r"\A[+-]?[0-9]+\z"
 
 
@@ -30,6 +32,5 @@ def count_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     out = df.select("*", F.explode(pairs).alias("_p"))
     count_text = F.col("_p.count_text")
     count = F.when(count_text.rlike(_LONG), count_text.try_cast("bigint"))
-    return (out.withColumns({"key": F.col("_p.key"), "count": count})
-            .withColumn("valid", F.col("count").isNotNull())
-            .drop("_p"))
+    out = compute_once(out, key=F.col("_p.key"), count=count).drop("_p")
+    return out.withColumn("valid", F.col("count").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import split_keep_inner
+from wordtide.operators.materialize import compute_once
 
 TEXT, HANDLE, AUTHOR, CREATED_AT, DAY_LABEL = 1, 2, 3, 7, 8
 
@@ -27,9 +28,9 @@ def with_post_fields(df: DataFrame, line: str = "line", *,
                      day_label: bool = False, author: bool = False,
                      handle: bool = False) -> DataFrame:
     """Add the requested post fields as string columns (null when absent)."""
-    fields = post_fields(line)
     wanted = [("text", TEXT, text), ("created_at", CREATED_AT, created_at),
               ("day_label", DAY_LABEL, day_label), ("author_id", AUTHOR, author),
               ("handle", HANDLE, handle)]
-    cols = {name: F.get(fields, pos) for name, pos, keep in wanted if keep}
-    return df.withColumns(cols)
+    df = compute_once(df, _fields=post_fields(line))
+    cols = {name: F.get("_fields", pos) for name, pos, keep in wanted if keep}
+    return df.withColumns(cols).drop("_fields")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.materialize import compute_once
+
 _JSON_WS = "[ \\t\\n\\r]*"
 _OBJECT_SHAPE = r"\A" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + r"\z"
 
@@ -62,7 +64,7 @@ def with_review_fields(df: DataFrame, line: str = "line", *, title: bool = False
     Adds ``is_object`` (the line is a strict JSON object) and the typed
     fields, each null unless present with the expected JSON type.
     """
-    df = df.withColumn("_doc", parse_review(line))
+    df = compute_once(df, _doc=parse_review(line))
     cols: dict[str, Column] = {"is_object": F.col("_doc").isNotNull()}
     if title:
         cols["title"] = json_string("_doc", "title")
@@ -74,4 +76,4 @@ def with_review_fields(df: DataFrame, line: str = "line", *, title: bool = False
         cols["hotel_id"] = json_integer("_doc", "hotelId")
     if rating:
         cols["rating"] = json_number("_doc", "ratings.overall")
-    return df.withColumns(cols).drop("_doc")
+    return compute_once(df, **cols).drop("_doc")
