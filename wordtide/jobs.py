@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import activity, countfiles, hashtags, landing, phrases, reviews
+from wordtide.plans import (activity, approx, countfiles, graphs, hashtags, landing, models, phrases,
+                            reviews)
 from wordtide.sources.tables import (day_parts, post_lines, review_lines, saved_count_lines,
                                      watch_terms)
 
@@ -265,3 +266,57 @@ def count_table_ranking(spark: SparkSession, root: str) -> DataFrame:
 def count_file_totals(spark: SparkSession, root: str) -> DataFrame:
     """Merged totals per analysis and key of the saved count files."""
     return countfiles.count_file_totals(saved_count_lines(spark, root))
+
+
+# Approximate ----------------------------------------------------------------
+
+def approx_distinct_hashtags_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct hashtags per day label."""
+    return approx.approx_distinct_hashtags_per_day(post_lines(spark, root))
+
+
+def approx_distinct_authors_per_hashtag(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per hashtag."""
+    return approx.approx_distinct_authors_per_hashtag(post_lines(spark, root))
+
+
+def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter hashtags with estimated counts."""
+    return approx.approx_top_hashtags(post_lines(spark, root))
+
+
+def approx_review_phrase_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent review phrases found through a count-min sketch."""
+    return approx.approx_review_phrase_counts(review_lines(spark, root))
+
+
+def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Review length quantiles per creation year."""
+    return approx.approx_review_length_quantiles(review_lines(spark, root))
+
+
+# Graphs ---------------------------------------------------------------------
+
+def hashtag_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of hashtags repeatedly used together."""
+    return graphs.hashtag_graph_components(post_lines(spark, root))
+
+
+def hashtag_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Centrality of hashtags in the co-use graph."""
+    return graphs.hashtag_pagerank(post_lines(spark, root))
+
+
+# Models ---------------------------------------------------------------------
+
+def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out rating predictions of a text model; the model is saved under
+    the checkpoint folder."""
+    from wordtide.session import job_folder
+    return models.review_rating_model(review_lines(spark, root),
+                                      model_path=job_folder(spark, "models", "review_rating"))
+
+
+def review_topic_model(spark: SparkSession, root: str) -> DataFrame:
+    """Main latent topic of each review."""
+    return models.review_topic_model(review_lines(spark, root))
