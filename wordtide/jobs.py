@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import (activity, approx, countfiles, graphs, hashtags, landing, models, phrases,
+from wordtide.plans import (activity, approx, countfiles, graphs, hashtags, incremental, landing,
+                            models, phrases,
                             reviews)
 from wordtide.sources.tables import (day_parts, post_lines, review_lines, saved_count_lines,
                                      watch_terms)
@@ -320,3 +321,25 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
 def review_topic_model(spark: SparkSession, root: str) -> DataFrame:
     """Main latent topic of each review."""
     return models.review_topic_model(review_lines(spark, root))
+
+
+# Incremental stores ---------------------------------------------------------
+
+def _fresh_store(spark: SparkSession, name: str) -> str:
+    import uuid
+    from wordtide.session import job_folder
+    return job_folder(spark, "stores", f"{name}-{uuid.uuid4().hex}")
+
+
+def incremental_hashtag_count_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Per-hashtag totals built by merging each arrival day into a new store."""
+    lines = spark.read.parquet(f"{root}/post_lines.parquet")
+    return incremental.incremental_hashtag_count_merge(
+        lines, _fresh_store(spark, "hashtag_counts"))
+
+
+def incremental_hour_day_count_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per hour and day label built by merging each arrival day."""
+    lines = spark.read.parquet(f"{root}/post_lines.parquet")
+    return incremental.incremental_hour_day_count_merge(
+        lines, _fresh_store(spark, "hour_day_counts"))

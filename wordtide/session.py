@@ -35,16 +35,16 @@ def build_session(app_name: str = "wordtide", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep restartable state write under it, so the
-    folder must be visible to every executor (HDFS, S3, a shared mount).
+    Jobs that cut lineage or keep restartable state write under it, so on a
+    cluster it must be visible to every executor (HDFS, S3, a shared mount).
+    When the setting is absent, a folder inside the SQL warehouse (itself a
+    shared location on a cluster) is used and recorded in the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_wordtide_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
