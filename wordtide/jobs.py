@@ -343,3 +343,8 @@ def incremental_hour_day_count_merge(spark: SparkSession, root: str) -> DataFram
     lines = spark.read.parquet(f"{root}/post_lines.parquet")
     return incremental.incremental_hour_day_count_merge(
         lines, _fresh_store(spark, "hour_day_counts"))
+
+
+def most_active_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred most active authors with their usual handle."""
+    return activity.most_active_authors(post_lines(spark, root))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import glob
 import os
 
-_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_DIR = os.path.join(os.path.dirname(__file__), "plans")
 
 
 def all_sql() -> dict[str, str]:

@@ -111,3 +111,26 @@ def hourly_volume_anomalies(lines: DataFrame, threshold: float = 3.5) -> DataFra
               .withColumn("score", (F.col("n") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))))
     return (scored.where(F.abs("score") > threshold)
             .select("day_label", "hour", "n", F.col("median").cast("double"), "score"))
+
+
+def most_active_authors(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The k authors with the most post records, with their usual handle.
+
+    Authors are field 3 (non-empty); the handle is the author's most
+    frequent non-empty field 2, ties by the smallest string.  Records are
+    first counted per (author, handle), so a prolific author is pre-summed
+    in every task; only the top k by posts (then author id) reach the
+    final, bounded ranking.  Columns: rank, author_id, handle, posts.
+    """
+    df = with_post_fields(lines, text=False, created_at=False, author=True, handle=True)
+    df = df.where(F.col("author_id").isNotNull() & (F.col("author_id") != ""))
+    handle = F.when(F.col("handle") != "", F.col("handle"))
+    per_handle = count_by(df.select("author_id", handle.alias("handle")), "author_id", "handle")
+    best = F.when(F.col("handle").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), "handle"))
+    per_author = per_handle.groupBy("author_id").agg(
+        F.sum("n").alias("posts"), F.min(best).alias("best"))
+    top = per_author.orderBy(F.col("posts").desc(), "author_id").limit(k)
+    from pyspark.sql import Window
+    w = Window.orderBy(F.col("posts").desc(), "author_id")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "author_id",
+                      F.col("best.handle").alias("handle"), "posts")
