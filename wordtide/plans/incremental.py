@@ -50,10 +50,11 @@ class CountStore:
     def committed(self) -> list[str]:
         """Committed batch names, oldest first."""
         try:
-            rows = self.spark.read.json(f"{self.folder}/_commits").select("batch").collect()
+            rows = (self.spark.read.option("recursiveFileLookup", "true")
+                    .schema("batch string").json(f"{self.folder}/_commits").collect())
         except AnalysisException:
             return []
-        return sorted(r["batch"] for r in rows)
+        return sorted(r["batch"] for r in rows if r["batch"] is not None)
 
     def current(self) -> DataFrame | None:
         """The table as of the last committed batch, or None before the first."""
@@ -83,7 +84,7 @@ class CountStore:
                 .alias("last_batch"))
         merged.write.mode("overwrite").parquet(f"{self.folder}/versions/batch={batch}")
         (self.spark.createDataFrame([(batch,)], "batch string")
-         .write.mode("overwrite").json(f"{self.folder}/_commits/batch={batch}"))
+         .write.mode("overwrite").json(f"{self.folder}/_commits/{batch}"))
 
 
 def run_incremental(lines: DataFrame, store: CountStore,

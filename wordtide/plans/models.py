@@ -85,7 +85,8 @@ def review_topic_model(lines: DataFrame, k: int = 8, max_iter: int = 20,
     stop words removed) are counted over a vocabulary of the most frequent
     words; LDA learns ``k`` topics, and each review gets its main topic.
     Columns: line_id, topic, weight (the topic's share of the review), and
-    top_words (the topic's five heaviest words).
+    top_words (the topic's five heaviest words); topic and weight are null
+    for a review without any vocabulary word.
     """
     df = with_review_fields(lines, title=True, text=True).where(F.col("is_object"))
     df = df.select("line_id", F.concat_ws(" ", "title", "text").alias("doc"))
@@ -105,7 +106,12 @@ def review_topic_model(lines: DataFrame, k: int = 8, max_iter: int = 20,
         "topic int, top_words array<string>")
     dist = vector_to_array(F.col("topicDistribution"))
     scored = model.transform(df).select("line_id", dist.alias("d"))
-    best = scored.select("line_id", (F.array_position("d", F.array_max("d")) - 1).cast("int")
-                         .alias("topic"), F.array_max("d").alias("weight"))
-    return best.join(F.broadcast(topic_words), "topic").select("line_id", "topic", "weight",
-                                                                "top_words")
+    top = F.array_max("d")
+    # A review with no vocabulary word has no topic mixture (zeros or NaN); it keeps
+    # its row with a null topic.
+    known = ~F.isnan(top) & (top > 0)
+    best = scored.select("line_id",
+                         F.when(known, (F.array_position("d", top) - 1).cast("int")).alias("topic"),
+                         F.when(known, top).alias("weight"))
+    return best.join(F.broadcast(topic_words), "topic", "left").select("line_id", "topic", "weight",
+                                                                        "top_words")
