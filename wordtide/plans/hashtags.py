@@ -192,16 +192,22 @@ def hashtag_cooccurrence_pairs(lines: DataFrame) -> DataFrame:
     record's set, not a group's), with tag_a < tag_b; counting is a
     partially aggregated sum.
     """
-    return count_by(_record_pairs(lines), "tag_a", "tag_b", name="posts")
+    return pair_counts(record_tag_sets(lines))
 
 
-def _record_pairs(lines: DataFrame) -> DataFrame:
-    recs = hashtag_records(lines).select(F.array_sort(F.array_distinct("tags")).alias("t"))
-    recs = recs.where(F.size("t") >= 2)
+def record_tag_sets(lines: DataFrame) -> DataFrame:
+    """Each record's sorted distinct hashtags as ``tags`` (records without any dropped)."""
+    recs = hashtag_records(lines).select(F.array_sort(F.array_distinct("tags")).alias("tags"))
+    return recs.where(F.size("tags") >= 1)
+
+
+def pair_counts(tag_sets: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, posts) over records' sorted distinct hashtag sets."""
+    sets = tag_sets.where(F.size("tags") >= 2)
     pairs = F.flatten(F.transform(
-        "t", lambda x, i: F.transform(F.slice("t", i + 2, F.size("t")),
-                                      lambda y: F.struct(x.alias("tag_a"), y.alias("tag_b")))))
-    return recs.select(F.inline(pairs))
+        "tags", lambda x, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
+                                         lambda y: F.struct(x.alias("tag_a"), y.alias("tag_b")))))
+    return count_by(sets.select(F.inline(pairs)), "tag_a", "tag_b", name="posts")
 
 
 def deduplicated_hashtag_ranking(lines: DataFrame) -> DataFrame:
