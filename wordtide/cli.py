@@ -5,7 +5,8 @@
 reads landed post lines (a Parquet table, or text files with one raw line
 each), writes the counts in key order and the ranking as ``key<TAB>n`` text
 files, and prints how many records were read and skipped.  The other
-subcommands work the same way for their analyses.
+subcommands work the same way for their analyses; the landing jobs write
+the typed table to the last folder and the quarantine to the middle one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.times import written_hour
 from wordtide.operators.counting import count_by
 from wordtide.operators.materialize import compute_once
-from wordtide.plans import activity, hashtags, phrases, reviews
+from wordtide.plans import activity, countfiles, hashtags, landing, phrases, reviews
 from wordtide.plans.postprep import explode_tags, post_hashtags
 from wordtide.sources.posts import with_post_fields
 from wordtide.sources.sinks import write_counts, write_table
@@ -102,13 +103,57 @@ def review_phrases(spark: SparkSession, args) -> dict:
 JOBS["review-phrases"] = review_phrases
 
 
+def _landing(split):
+    def job(spark: SparkSession, args) -> dict:
+        landed, quarantine = split(load_lines(spark, args.input))
+        write_table(landed, args.ranked)
+        write_table(quarantine, args.counts or args.ranked.rstrip("/") + "_quarantine")
+        out = spark.read.parquet(args.ranked)
+        return {"landed": out.count(),
+                "quarantined": spark.read.parquet(
+                    args.counts or args.ranked.rstrip("/") + "_quarantine").count()}
+    return job
+
+
+def _table(build):
+    def job(spark: SparkSession, args) -> dict:
+        write_table(build(load_lines(spark, args.input)), args.ranked)
+        return {"rows": spark.read.parquet(args.ranked).count()}
+    return job
+
+
+def count_file_totals(spark: SparkSession, args) -> dict:
+    """Merged totals per analysis and key, with the number of rejected pairs."""
+    obs = Observation("totals")
+    write_table(countfiles.count_file_totals(load_lines(spark, args.input), obs), args.ranked)
+    return dict(obs.get)
+
+
+def count_table_ranking(spark: SparkSession, args) -> dict:
+    """Every saved pair by descending count, as key<TAB>n lines, with rejects."""
+    lines = load_lines(spark, args.input)
+    write_counts(countfiles.count_table_ranking(lines, args.keyword), args.ranked, "key")
+    return {"rejected": countfiles.rejected_pairs(lines, args.keyword)}
+
+
+JOBS.update({
+    "post-landing": _landing(landing.post_landing),
+    "review-landing": _landing(landing.review_landing),
+    "post-dedup": _table(landing.line_dedup),
+    "review-dedup": _table(landing.line_dedup),
+    "folded-post-text": _table(landing.folded_post_text),
+    "count-file-totals": count_file_totals,
+    "count-table-ranking": count_table_ranking,
+})
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wordtide")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input")
     parser.add_argument("counts", nargs="?", help="folder for counts in key order")
     parser.add_argument("ranked", help="folder for the ranking")
-    parser.add_argument("--keyword")
+    parser.add_argument("--keyword", help="keyword, or count folder for count-table-ranking")
     args = parser.parse_args(argv)
     from wordtide.session import build_session
     spark = build_session("wordtide-" + args.job)

@@ -15,12 +15,11 @@ def count_table_ranking(count_lines: DataFrame, folder: str | None = None,
     Equal keys are not merged.  ``folder`` restricts the input to files
     under ``counts/<folder>/``.  Pass an Observation to receive the number
     of rejected pairs (count missing or not a 64-bit integer) as
-    ``rejected``.  Columns: key, n; n descending, then key.
+    ``rejected``; the final sort samples its input, so read the figure from
+    :func:`rejected_pairs` when the ranking is written in one action.
+    Columns: key, n; n descending, then key.
     """
-    df = count_lines
-    if folder is not None:
-        df = df.where(F.col("source_file").startswith(f"counts/{folder}/"))
-    pairs = count_pairs(df.select("line"))
+    pairs = count_pairs(_in_folder(count_lines, folder).select("line"))
     if observation is not None:
         pairs = pairs.observe(observation, F.count_if(~F.col("valid")).alias("rejected"))
     good = pairs.where("valid").select("key", F.col("count").alias("n"))
@@ -45,3 +44,15 @@ def count_file_totals(count_lines: DataFrame, observation=None) -> DataFrame:
               .groupBy("analysis", "key")
               .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("pairs")))
     return totals.orderBy("analysis", F.col("n").desc(), "key")
+
+
+def _in_folder(count_lines: DataFrame, folder: str | None) -> DataFrame:
+    if folder is None:
+        return count_lines
+    return count_lines.where(F.col("source_file").startswith(f"counts/{folder}/"))
+
+
+def rejected_pairs(count_lines: DataFrame, folder: str | None = None) -> int:
+    """Number of pairs whose count is missing or not a 64-bit integer."""
+    pairs = count_pairs(_in_folder(count_lines, folder).select("line"))
+    return pairs.agg(F.count_if(~F.col("valid"))).first()[0]
