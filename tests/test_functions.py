@@ -86,3 +86,24 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(TM.utc_date("t")).first()[0] == dt.date(2014, 10, 16)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_typed_time_columns(spark):
+    ts = dt.datetime(2014, 10, 5, 21, 0, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "created_at timestamp")
+    row = TM.with_year_month(TM.with_day(TM.with_hour(df))).first()
+    assert (row["hour"], row["day"], row["year"], row["month"]) == (21, "5", "2014", "October")
+    df = spark.createDataFrame([("March 3, 2016",)], "created_at string")
+    row = TM.with_year_month(df).first()
+    assert (row["year"], row["month"]) == ("2016", "March")
+
+
+def test_filters(spark):
+    from wordtide.operators import filters
+    from pyspark.sql import Observation
+    df = spark.createDataFrame([("1", None), ("05", "x"), ("31", "y"), ("30", "z")], "day string, t string")
+    obs = Observation("m")
+    kept = filters.drop_malformed(df, ["t"], obs)
+    assert kept.count() == 3 and obs.get["malformed"] == 1
+    assert sorted(r["day"] for r in filters.filter_days(df).collect()) == ["1", "30"]
+    assert sorted(r["day"] for r in filters.filter_days(df, all_days=True).collect()) == ["05", "1", "30", "31"]

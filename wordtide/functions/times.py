@@ -134,3 +134,29 @@ def review_date(created_at: Column | str) -> Column:
     text = F.concat_ws("-", F.regexp_extract(c, _REVIEW_DATE, 3), month.cast("string"),
                        F.regexp_extract(c, _REVIEW_DATE, 2))
     return F.when(ok, F.try_to_date(text, "yyyy-M-d"))
+
+
+def _is_typed(df, name: str) -> bool:
+    from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+    return isinstance(df.schema[name].dataType, (TimestampType, TimestampNTZType, DateType))
+
+
+def with_hour(df, col: str = "created_at", name: str = "hour"):
+    """Add the hour: token 3 before ':' of a written time, or hour() of a timestamp."""
+    value = F.hour(col) if _is_typed(df, col) else written_hour(col)
+    return df.withColumn(name, value)
+
+
+def with_day(df, col: str = "created_at", name: str = "day"):
+    """Add the day: token 2 of a written time verbatim, or the day of month."""
+    value = F.dayofmonth(col).cast("string") if _is_typed(df, col) else written_day(col)
+    return df.withColumn(name, value)
+
+
+def with_year_month(df, col: str = "created_at"):
+    """Add ``year`` and ``month``: tokens 2 and 0 of a written date verbatim,
+    or year() and the English month name of a date or timestamp."""
+    if _is_typed(df, col):
+        return df.withColumns({"year": F.year(col).cast("string"),
+                               "month": F.date_format(col, "MMMM")})
+    return df.withColumns({"year": written_year(col), "month": written_month(col)})

@@ -25,6 +25,11 @@ def rank_by_count(df: DataFrame, *keys: Column | str, n: str = "n") -> DataFrame
     return df.orderBy(F.col(n).desc(), *keys)
 
 
+def order_by_key(df: DataFrame, key: Column | str) -> DataFrame:
+    """Rows in the byte order of a (rendered) key, so hour 11 precedes 5."""
+    return df.orderBy(key)
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1 to k.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import (post_event_parts, utc_date, utc_hour_start,
                                       written_hour, written_weekday)
-from wordtide.operators.counting import count_by
+from wordtide.operators.counting import count_by, order_by_key, rank_by_count
 from wordtide.operators.materialize import compute_once
 from wordtide.sources.posts import with_post_fields
 
@@ -26,15 +26,17 @@ def hour_day_records(lines: DataFrame, squeeze: bool = False) -> DataFrame:
     return df.where(F.col("hour").between(0, 23))
 
 
-def posts_per_hour_day(lines: DataFrame, squeeze: bool = False) -> DataFrame:
+def posts_per_hour_day(lines: DataFrame, squeeze: bool = False, ranked: bool = False) -> DataFrame:
     """Posts per (written hour, day label), in the byte order of the key
-    'H hora(s) do dia LABEL' (so hour 11 precedes 5).
+    'H hora(s) do dia LABEL' (so hour 11 precedes 5), or by descending count
+    with ``ranked``.
 
     Columns: hour, day_label, n.
     """
     counts = count_by(hour_day_records(lines, squeeze).select("hour", "day_label"),
                       "hour", "day_label")
-    return counts.orderBy(F.format_string(HOUR_DAY_KEY, "hour", "day_label"))
+    key = F.format_string(HOUR_DAY_KEY, "hour", "day_label")
+    return rank_by_count(counts, key) if ranked else order_by_key(counts, key)
 
 
 def posts_per_hour_day_squeezed(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from wordtide.functions.text import fold_ascii, is_alphabetic, tokens
 from wordtide.functions.times import (four_digit_year, review_date, written_month,
                                       written_year)
 from wordtide.operators.counting import count_by, top_k_per_group
+from wordtide.operators.filters import keep_alphabetic
 from wordtide.operators.materialize import compute_once
 from wordtide.operators.ngrams import explode_ngrams
 from wordtide.plans.phrases import review_terms, term_positions
@@ -75,7 +76,7 @@ def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False) ->
         df = df.where(F.col("hotel_id").isNotNull())
         keep.append("hotel_id")
     words = df.select(*keep, F.explode(tokens(F.lower("title"))).alias("word"))
-    return words.where(is_alphabetic("word"))
+    return keep_alphabetic(words, "word")
 
 
 def title_word_ranking(lines: DataFrame) -> DataFrame:
