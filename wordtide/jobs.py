@@ -348,3 +348,13 @@ def incremental_hour_day_count_merge(spark: SparkSession, root: str) -> DataFram
 def most_active_authors(spark: SparkSession, root: str) -> DataFrame:
     """The hundred most active authors with their usual handle."""
     return activity.most_active_authors(post_lines(spark, root))
+
+
+def review_rating_by_hotel_month(spark: SparkSession, root: str) -> DataFrame:
+    """Average rating per hotel and calendar month."""
+    return reviews.review_rating_by_hotel_month(review_lines(spark, root))
+
+
+def post_language_share(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per language and day label, with the day's share."""
+    return activity.post_language_share(post_lines(spark, root))

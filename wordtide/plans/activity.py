@@ -136,3 +136,21 @@ def most_active_authors(lines: DataFrame, k: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("posts").desc(), "author_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "author_id",
                       F.col("best.handle").alias("handle"), "posts")
+
+
+def post_language_share(lines: DataFrame) -> DataFrame:
+    """Posts per language code (field 4) and day label, with the day's share.
+
+    Records need fields 4 and 8; the language is taken verbatim.  The share
+    is computed over the small per-(day, language) table, one window per day
+    label.  Columns: day_label, lang, posts, share.
+    """
+    from pyspark.sql import Window
+    from wordtide.operators.materialize import compute_once as _once
+    from wordtide.sources.posts import post_fields
+    df = _once(lines.select("line"), _f=post_fields("line"))
+    df = df.select(F.get("_f", 8).alias("day_label"), F.get("_f", 4).alias("lang"))
+    counts = count_by(df.where(F.col("day_label").isNotNull() & F.col("lang").isNotNull()),
+                      "day_label", "lang", name="posts")
+    day_total = F.sum("posts").over(Window.partitionBy("day_label"))
+    return counts.withColumn("share", F.col("posts") / day_total)

@@ -157,3 +157,21 @@ def review_keyword_phrases(lines: DataFrame, terms: DataFrame) -> DataFrame:
     phrases = hits.select("term", F.array_join(F.slice("tokens", F.col("_pos") + 1, F.col("L")),
                                                " ").alias("phrase"))
     return count_by(phrases, "term", "phrase").orderBy("term", F.col("n").desc(), "phrase")
+
+
+def review_rating_by_hotel_month(lines: DataFrame) -> DataFrame:
+    """Average overall rating per hotel and calendar month of creation.
+
+    Records: strict JSON objects with an integer ``hotelId``, a number
+    ``ratings.overall`` between 1 and 5 and a ``createdAt`` of the form
+    'Month d, yyyy'.  Columns: hotel_id, month (first day), reviews,
+    avg_rating, min_rating, max_rating.
+    """
+    df = with_review_fields(lines, created_at=True, hotel_id=True, rating=True)
+    df = compute_once(df.select("hotel_id", "rating", "created_at"),
+                      month=F.trunc(review_date("created_at"), "month"))
+    df = df.where(F.col("hotel_id").isNotNull() & F.col("month").isNotNull()
+                  & F.col("rating").between(1.0, 5.0))
+    return df.groupBy("hotel_id", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),
+        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
