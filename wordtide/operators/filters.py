@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import is_alphabetic
@@ -57,8 +57,3 @@ def keep_alphabetic(df: DataFrame, col: str) -> DataFrame:
 def keep_keyword(df: DataFrame, col: str, keyword: str) -> DataFrame:
     """Keep rows whose token equals ``keyword``."""
     return df.where(F.col(col) == F.lit(keyword))
-
-
-def keep_any(df: DataFrame, cond: Column) -> DataFrame:
-    """Keep rows matching an arbitrary predicate."""
-    return df.where(cond)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import (post_event_parts, utc_date, utc_hour_start,
                                       written_hour, written_weekday)
 from wordtide.operators.counting import count_by, order_by_key, rank_by_count
 from wordtide.operators.materialize import compute_once
-from wordtide.sources.posts import with_post_fields
+from wordtide.sources.posts import post_fields, with_post_fields
 
 HOUR_DAY_KEY = "%d hora(s) do dia %s"
 
@@ -132,7 +132,6 @@ def most_active_authors(lines: DataFrame, k: int = 100) -> DataFrame:
     per_author = per_handle.groupBy("author_id").agg(
         F.sum("n").alias("posts"), F.min(best).alias("best"))
     top = per_author.orderBy(F.col("posts").desc(), "author_id").limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("posts").desc(), "author_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "author_id",
                       F.col("best.handle").alias("handle"), "posts")
@@ -145,10 +144,7 @@ def post_language_share(lines: DataFrame) -> DataFrame:
     is computed over the small per-(day, language) table, one window per day
     label.  Columns: day_label, lang, posts, share.
     """
-    from pyspark.sql import Window
-    from wordtide.operators.materialize import compute_once as _once
-    from wordtide.sources.posts import post_fields
-    df = _once(lines.select("line"), _f=post_fields("line"))
+    df = compute_once(lines.select("line"), _f=post_fields("line"))
     df = df.select(F.get("_f", 8).alias("day_label"), F.get("_f", 4).alias("lang"))
     counts = count_by(df.where(F.col("day_label").isNotNull() & F.col("lang").isNotNull()),
                       "day_label", "lang", name="posts")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wordtide.operators.counting import count_by, rank_by_count, top_k_per_group
 from wordtide.operators.joins import MAX_BROADCAST_ROWS, is_small
 from wordtide.operators.materialize import compute_once
-from wordtide.functions.times import written_day, utc_date, utc_hour_start, post_event_time
+from wordtide.functions.times import post_event_time, utc_hour_start, written_day, written_hour
+from wordtide.operators.dedup import first_delivery
 from wordtide.plans.postprep import explode_tags, hashtag_records, post_hashtags
 from wordtide.sources.posts import with_post_fields
 
@@ -218,12 +219,10 @@ def deduplicated_hashtag_ranking(lines: DataFrame) -> DataFrame:
     array are shuffled for the de-duplication, never the raw lines.
     """
     recs = with_post_fields(lines, text=True, created_at=True)
-    from wordtide.functions.times import written_hour
     hour = written_hour("created_at")
     valid = F.col("text").isNotNull() & F.col("created_at").isNotNull() & hour.between(0, 23)
     narrow = recs.select("source_file", "line_no", "arrived_at", "line_id",
                          F.when(valid, post_hashtags("text")).alias("tags"))
-    from wordtide.operators.dedup import first_delivery
     firsts = first_delivery(narrow).where(F.col("tags").isNotNull())
     counts = count_by(explode_tags(firsts.select("tags")), "hashtag")
     return rank_by_count(counts, "hashtag")

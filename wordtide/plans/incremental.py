@@ -28,19 +28,6 @@ from wordtide.plans.activity import hour_day_records
 from wordtide.plans.postprep import explode_tags, hashtag_records
 
 
-def arrival_days(lines: DataFrame) -> list[dt.date]:
-    """The UTC arrival dates present, in order (one small row per day)."""
-    days = lines.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days]
-
-
-def lines_of_day(lines: DataFrame, day: dt.date) -> DataFrame:
-    """The lines that arrived on UTC date ``day``."""
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
-
-
 class CountStore:
     """A stored count table with one version per committed batch."""
 
