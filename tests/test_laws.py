@@ -325,3 +325,20 @@ def test_topic_model_assigns_every_review(spark, sf001):
     assert out.where("topic < 0 OR topic >= 8 OR weight <= 0 OR weight > 1").count() == 0
     assert out.where("topic IS NULL").count() <= 0.01 * objects
     assert out.where("(topic IS NULL) != (weight IS NULL)").count() == 0
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    from wordtide.streaming.sinks import (AppendSink, BatchVersionedSink, read_appended,
+                                          read_latest)
+    path = str(tmp_path / "sink")
+    sink = BatchVersionedSink(path)
+    sink(spark.createDataFrame([("#a", 1), ("#b", 2)], "hashtag string, n bigint"), 0)
+    sink(spark.createDataFrame([("#a", 3)], "hashtag string, n bigint"), 1)
+    sink(spark.createDataFrame([("#a", 3)], "hashtag string, n bigint"), 1)
+    got = {r["hashtag"]: r["n"] for r in read_latest(spark, path, ["hashtag"]).collect()}
+    assert got == {"#a": 3, "#b": 2}
+    apath = str(tmp_path / "append")
+    app = AppendSink(apath)
+    for batch_id in (0, 0, 1):
+        app(spark.createDataFrame([(batch_id,)], "x int"), batch_id)
+    assert sorted(r["x"] for r in read_appended(spark, apath).collect()) == [0, 1]

@@ -311,11 +311,12 @@ def hashtag_pagerank(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------
 
 def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out rating predictions of a text model; the model is saved under
-    the checkpoint folder."""
+    """Held-out rating predictions of a text model; the model is saved in a
+    new folder under the checkpoint folder."""
+    import uuid
     from wordtide.session import job_folder
-    return models.review_rating_model(review_lines(spark, root),
-                                      model_path=job_folder(spark, "models", "review_rating"))
+    path = job_folder(spark, "models", f"review_rating-{uuid.uuid4().hex}")
+    return models.review_rating_model(review_lines(spark, root), model_path=path)
 
 
 def review_topic_model(spark: SparkSession, root: str) -> DataFrame:

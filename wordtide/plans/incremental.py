@@ -3,7 +3,8 @@
 Each UTC arrival day of landed lines is one batch.  A batch's counts are
 merged into the stored table (new keys inserted, existing keys increased)
 and the result is written as a new version named after the batch; a commit
-record is written only after the version is complete.  Rerunning skips
+record is written only after the version is complete.  Nothing is ever
+overwritten or deleted.  Rerunning skips
 committed batches, and a restart after a stop resumes at the first
 uncommitted batch, so no batch is ever counted twice.
 
@@ -29,32 +30,49 @@ from wordtide.plans.postprep import explode_tags, hashtag_records
 
 
 class CountStore:
-    """A stored count table with one version per committed batch."""
+    """A stored count table with one version per committed batch.
+
+    Versions and commit records are written once, into new folders, and never
+    overwritten: a rerun of an uncommitted batch writes a fresh attempt, and
+    only the attempt named by the batch's commit record is read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self.spark, self.folder, self.keys = spark, folder.rstrip("/"), list(keys)
 
-    def committed(self) -> list[str]:
-        """Committed batch names, oldest first."""
+    def _commits(self) -> dict[str, str]:
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
-                    .schema("batch string").json(f"{self.folder}/_commits").collect())
+                    .schema("batch string, attempt string")
+                    .json(f"{self.folder}/_commits").collect())
         except AnalysisException:
-            return []
-        return sorted(r["batch"] for r in rows if r["batch"] is not None)
+            return {}
+        out: dict[str, str] = {}
+        for r in rows:
+            if r["batch"] is not None and (r["batch"] not in out or r["attempt"] < out[r["batch"]]):
+                out[r["batch"]] = r["attempt"]
+        return out
+
+    def committed(self) -> list[str]:
+        """Committed batch names, oldest first."""
+        return sorted(self._commits())
+
+    def _version(self, batch: str, attempt: str) -> str:
+        return f"{self.folder}/versions/batch={batch}/attempt={attempt}"
 
     def current(self) -> DataFrame | None:
         """The table as of the last committed batch, or None before the first."""
-        done = self.committed()
-        if not done:
+        commits = self._commits()
+        if not commits:
             return None
-        return self.spark.read.parquet(f"{self.folder}/versions/batch={done[-1]}")
+        last = max(commits)
+        return self.spark.read.parquet(self._version(last, commits[last]))
 
     def merge(self, batch: str, counts: DataFrame, previous: str | None) -> None:
         """Write ``previous`` + ``counts`` as batch's version, then commit it.
 
         ``counts`` holds the keys and ``n`` for this batch only.  The stored
-        rows record in ``last_batch`` the latest batch that added to them.
+        rows record in ``last_batch`` the latest batch that added to it.
         """
         tag = dt.date.fromisoformat(batch)
         add = counts.select(*self.keys, F.col("n").alias("add_n"))
@@ -62,16 +80,17 @@ class CountStore:
             merged = add.select(*self.keys, F.col("add_n").alias("n"),
                                 F.lit(tag).alias("last_batch"))
         else:
-            old = self.spark.read.parquet(f"{self.folder}/versions/batch={previous}")
+            old = self.spark.read.parquet(self._version(previous, self._commits()[previous]))
             joined = old.join(add, self.keys, "full_outer")
             merged = joined.select(
                 *self.keys,
                 (F.coalesce("n", F.lit(0)) + F.coalesce("add_n", F.lit(0))).alias("n"),
                 F.when(F.col("add_n").isNotNull(), F.lit(tag)).otherwise(F.col("last_batch"))
                 .alias("last_batch"))
-        merged.write.mode("overwrite").parquet(f"{self.folder}/versions/batch={batch}")
-        (self.spark.createDataFrame([(batch,)], "batch string")
-         .write.mode("overwrite").json(f"{self.folder}/_commits/{batch}"))
+        attempt = uuid.uuid4().hex
+        merged.write.parquet(self._version(batch, attempt))
+        (self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")
+         .write.json(f"{self.folder}/_commits/{batch}-{attempt}"))
 
 
 def run_incremental(lines: DataFrame, store: CountStore,

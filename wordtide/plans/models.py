@@ -47,15 +47,15 @@ def review_rating_model(lines: DataFrame, model_path: str | None = None) -> Data
     """Predict each held-out review's rating (1-5) from its text alone.
 
     Reviews with ``line_id % 5 == 0`` are held out; the model learns from
-    the others' text and label only.  With ``model_path`` the fitted
-    pipeline is saved there.  Columns: line_id, label, predicted.
+    the others' text and label only.  With ``model_path`` (a folder that
+    must not exist yet) the fitted pipeline is saved there.  Columns: line_id, label, predicted.
     """
     data = rated_reviews(lines)
     held = F.col("line_id") % HOLD_OUT_MODULUS == 0
     train, test = data.where(~held), data.where(held)
     model = rating_pipeline().fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(test)
     predicted = F.least(F.lit(5), F.greatest(F.lit(1), F.round("raw").cast("int")))
     return scored.select("line_id", "label", predicted.alias("predicted"))
