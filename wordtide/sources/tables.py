@@ -23,8 +23,13 @@ def read_table(spark: SparkSession, path: str, spread_by: str | None = None) ->
     df = spark.read.parquet(path)
     if spread_by is None:
         return df
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < target:
         df = df.repartition(target, F.col(spread_by))
     return df
 
