@@ -41,6 +41,7 @@ class CountStore:
         self.spark, self.folder, self.keys = spark, folder.rstrip("/"), list(keys)
 
     def _commits(self) -> dict[str, str]:
+        """Committed batch -> attempt of its version."""
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
                     .schema("batch string, attempt string")
@@ -68,11 +69,14 @@ class CountStore:
         last = max(commits)
         return self.spark.read.parquet(self._version(last, commits[last]))
 
-    def merge(self, batch: str, counts: DataFrame, previous: str | None) -> None:
-        """Write ``previous`` + ``counts`` as batch's version, then commit it.
+    def merge(self, batch: str, counts: DataFrame,
+              previous: tuple[str, str] | None) -> tuple[str, str]:
+        """Write the ``previous`` version + ``counts`` as batch's version and commit it.
 
+        ``previous`` is the (batch, attempt) of the last committed version;
         ``counts`` holds the keys and ``n`` for this batch only.  The stored
         rows record in ``last_batch`` the latest batch that added to it.
+        Returns the new version's (batch, attempt).
         """
         tag = dt.date.fromisoformat(batch)
         add = counts.select(*self.keys, F.col("n").alias("add_n"))
@@ -80,7 +84,7 @@ class CountStore:
             merged = add.select(*self.keys, F.col("add_n").alias("n"),
                                 F.lit(tag).alias("last_batch"))
         else:
-            old = self.spark.read.parquet(self._version(previous, self._commits()[previous]))
+            old = self.spark.read.parquet(self._version(*previous))
             joined = old.join(add, self.keys, "full_outer")
             merged = joined.select(
                 *self.keys,
@@ -91,6 +95,7 @@ class CountStore:
         merged.write.parquet(self._version(batch, attempt))
         (self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")
          .write.json(f"{self.folder}/_commits/{batch}-{attempt}"))
+        return batch, attempt
 
 
 def run_incremental(lines: DataFrame, store: CountStore,
@@ -104,7 +109,8 @@ def run_incremental(lines: DataFrame, store: CountStore,
     its own day's counts.  ``stop_after`` stops after that many merges (to
     resume later).  Returns the stored table after the last committed batch.
     """
-    done = store.committed()
+    commits = store._commits()
+    done = sorted(commits)
     pending = lines.withColumn("batch", utc_date("arrived_at"))
     if done:
         pending = pending.where(F.col("arrived_at") >= F.lit(
@@ -117,7 +123,7 @@ def run_incremental(lines: DataFrame, store: CountStore,
     except AnalysisException:
         return store.current()
     days = [r["batch"] for r in staged.select("batch").distinct().orderBy("batch").collect()]
-    previous = done[-1] if done else None
+    previous = (done[-1], commits[done[-1]]) if done else None
     merged = 0
     for day in days:
         batch = day.isoformat()
@@ -125,8 +131,8 @@ def run_incremental(lines: DataFrame, store: CountStore,
             continue
         if stop_after is not None and merged >= stop_after:
             break
-        store.merge(batch, staged.where(F.col("batch") == F.lit(day)).drop("batch"), previous)
-        previous = batch
+        previous = store.merge(batch, staged.where(F.col("batch") == F.lit(day)).drop("batch"),
+                               previous)
         merged += 1
     return store.current()
 
