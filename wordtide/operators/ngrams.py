@@ -24,3 +24,8 @@ def explode_ngrams(df: DataFrame, tokens: str, n: int, keep: Column | None = Non
     out = out.where(cond)
     return (out.withColumn(phrase, F.array_join(F.slice(tokens, F.col("_pos") + 1, n), " "))
             .drop("_pos"))
+
+
+def explode_tokens(df: DataFrame, tokens: str, token: str = "token") -> DataFrame:
+    """One row per token of the ``tokens`` array, empty tokens included."""
+    return df.select("*", F.explode(tokens).alias(token)).drop(tokens)

@@ -18,7 +18,7 @@ from wordtide.functions.times import (four_digit_year, review_date, written_mont
 from wordtide.operators.counting import count_by, top_k_per_group
 from wordtide.operators.filters import keep_alphabetic
 from wordtide.operators.materialize import compute_once
-from wordtide.operators.ngrams import explode_ngrams
+from wordtide.operators.ngrams import explode_ngrams, explode_tokens
 from wordtide.plans.phrases import review_terms, term_positions
 from wordtide.sources.reviews import with_review_fields
 
@@ -75,7 +75,8 @@ def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False) ->
     if hotel:
         df = df.where(F.col("hotel_id").isNotNull())
         keep.append("hotel_id")
-    words = df.select(*keep, F.explode(tokens(F.lower("title"))).alias("word"))
+    words = explode_tokens(df.select(*keep, tokens(F.lower("title")).alias("tokens")), "tokens",
+                           "word")
     return keep_alphabetic(words, "word")
 
 
