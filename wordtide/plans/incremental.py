@@ -58,6 +58,11 @@ class CountStore:
         """Committed batch names, oldest first."""
         return sorted(self._commits())
 
+    def _schema(self, add: DataFrame) -> str:
+        fields = {f.name: f.dataType.simpleString() for f in add.schema.fields}
+        keys = ", ".join(f"`{k}` {fields[k]}" for k in self.keys)
+        return f"{keys}, n bigint, last_batch date"
+
     def _version(self, batch: str, attempt: str) -> str:
         return f"{self.folder}/versions/batch={batch}/attempt={attempt}"
 
@@ -84,7 +89,9 @@ class CountStore:
             merged = add.select(*self.keys, F.col("add_n").alias("n"),
                                 F.lit(tag).alias("last_batch"))
         else:
-            old = self.spark.read.parquet(self._version(*previous))
+            # The previous version was written by this store: its schema is
+            # the merged one, so no footer needs reading to infer it.
+            old = self.spark.read.schema(self._schema(add)).parquet(self._version(*previous))
             joined = old.join(add, self.keys, "full_outer")
             merged = joined.select(
                 *self.keys,
