@@ -359,3 +359,8 @@ def review_rating_by_hotel_month(spark: SparkSession, root: str) -> DataFrame:
 def post_language_share(spark: SparkSession, root: str) -> DataFrame:
     """Posts per language and day label, with the day's share."""
     return activity.post_language_share(post_lines(spark, root))
+
+
+def client_hour_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per client application and written hour."""
+    return activity.client_hour_activity(post_lines(spark, root))

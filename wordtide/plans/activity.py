@@ -150,3 +150,17 @@ def post_language_share(lines: DataFrame) -> DataFrame:
                       "day_label", "lang", name="posts")
     day_total = F.sum("posts").over(Window.partitionBy("day_label"))
     return counts.withColumn("share", F.col("posts") / day_total)
+
+
+def client_hour_activity(lines: DataFrame) -> DataFrame:
+    """Posts per client application (field 6, verbatim) and written hour 0-23.
+
+    Records need fields 6 and 7; the hour is read as in the other hour
+    counts (trimmed, spaces collapsed, token 3 before ':').
+    Columns: client, hour, n.
+    """
+    df = compute_once(lines.select("line"), _f=post_fields("line"))
+    df = df.select(F.get("_f", 6).alias("client"), F.get("_f", 7).alias("created_at"))
+    df = df.where(F.col("client").isNotNull() & F.col("created_at").isNotNull())
+    df = compute_once(df, hour=written_hour("created_at")).where(F.col("hour").between(0, 23))
+    return count_by(df.select("client", "hour"), "client", "hour")
