@@ -1,8 +1,7 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each round is one distributed join and aggregation.  The round's state is
-written with a reliable ``checkpoint()`` into the shared folder named by
-``spark.checkpoint.dir``: that cuts both the lineage (a lost executor costs
+Each round is a few distributed joins and aggregations.  The round's state is
+written into the shared folder named by ``spark.checkpoint.dir``: that cuts both the lineage (a lost executor costs
 one round) and the logical plan, which would otherwise double every round
 because the state is read twice.
 """
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.materialize import written
 from wordtide.session import checkpoint_root
 
 
@@ -21,30 +21,35 @@ def _keep(df: DataFrame, round_no: int) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
-    ``vertices`` has a column ``v``; ``edges`` has ``src`` and ``dst``
-    (either direction is enough).  Rounds of min-label propagation repeat
-    until no label changes.  Returns (v, component).
+    ``vertices`` has a column ``v``; ``edges`` has ``src`` and ``dst`` (either direction
+    is enough). Each round links every vertex's larger neighbours, then its smaller ones,
+    to the smallest vertex that it knows. This halves distances, so the number of rounds
+    grows with the logarithm of a component's width. Returns (v, component).
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                        F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct()
-    und = _keep(und, 0)
-    labels = _keep(vertices.select("v", F.col("v").alias("label")).distinct(), 0)
-    for round_no in range(1, max_rounds + 1):
-        offers = (und.join(labels, und.src == labels.v)
-                  .select(F.col("dst").alias("v"), "label", F.lit(None).cast("string").alias("old")))
-        mine = labels.select("v", "label", F.col("label").alias("old"))
-        new = (mine.unionByName(offers).groupBy("v")
-               .agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        new = _keep(new, round_no)
-        changed = new.agg(F.count_if(F.col("label") < F.col("old"))).first()[0]
-        labels = new.drop("old")
-        if changed == 0:
-            return labels.select("v", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    links, before = written(links), None
+    for _ in range(max_rounds):
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before or not now[0]:
+            break
+        before = now
+        both = links.union(links.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m"))
+        larger = (both.where(F.col("b") > F.col("a")).join(lowest, "a")
+                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        linked = larger.join(lowest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("link"))
+        links = written(linked.select("link.*").where("a != b").distinct())
+    else:
+        raise RuntimeError("connected components did not converge")
+    found = links.select(F.col("a").alias("v"), F.col("b").alias("component"))
+    return (vertices.select("v").distinct().join(found, "v", "left")
+            .select("v", F.coalesce("component", "v").alias("component")))
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -85,5 +90,5 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("v", "score")
+            return ranks.select("v", "score")
+    raise RuntimeError("PageRank did not converge")

@@ -1,4 +1,4 @@
-"""Computing parsed columns once per row.
+"""Computing parsed columns once per row, and whole tables once per job.
 
 Catalyst substitutes a projected expression into every filter that uses it,
 so a column parsed from a raw line (split fields, a parsed hour, a JSON
@@ -11,9 +11,13 @@ filter that would evaluate the expressions yet again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.session import job_folder
+
 
 def compute_once(df: DataFrame, **cols: Column) -> DataFrame:
     """Add ``cols`` so that each is evaluated exactly once per row."""
@@ -21,3 +25,14 @@ def compute_once(df: DataFrame, **cols: Column) -> DataFrame:
         return df
     packed = F.struct(*[c.alias(name) for name, c in cols.items()])
     return df.select("*", F.inline_outer(F.array(packed)))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder, read back.
+
+    Later steps start from the table: they neither repeat the work nor depend on the
+    executors that did it.
+    """
+    folder = job_folder(df.sparkSession, "tables", uuid.uuid4().hex)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

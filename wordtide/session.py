@@ -40,16 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep restartable state write under it, so on a
-    cluster it must be visible to every executor (HDFS, S3, a shared mount).
-    When the setting is absent, a folder inside the SQL warehouse (itself a
-    shared location on a cluster) is used and recorded in the session.
+    cluster it must be visible to every executor (HDFS, S3, a shared mount) and
+    has to be set. A local session without it uses a folder in its warehouse.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = warehouse.rstrip("/") + "/_wordtide_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_wordtide_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
