@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer
 from wordtide.llm.words import by_size, split_words, spread
 
 #: Words whose ids a task keeps from earlier batches; beyond it the store starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @lru_cache(maxsize=2)
@@ -37,10 +39,18 @@ def _word_ids(spec: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if len(known) > KEPT_WORDS:
         known.clear()
     missing = [word for word in words if word not in known]
-    for first in range(0, len(missing), 20_000):
-        part = missing[first:first + 20_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, np.uint32).tobytes()
+    # Letters and punctuation never share a token, so a word and the marks after it are coded apart.
+    stems = {word: stem for word in missing
+             if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha() and "<|" not in word}
+    parts = {part for word in missing for part in
+             ((stems[word], word[len(stems[word]):]) if word in stems else (word,))}
+    parts = [part for part in parts if part not in known]
+    for first in range(0, len(parts), 20_000):
+        some = parts[first:first + 20_000]
+        for part, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[part] = np.array(coded.ids, np.uint32).tobytes()
+    for word, stem in stems.items():
+        known[word] = known[stem] + known[word[len(stem):]]
     ids = [known[word] for word in words]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     return np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(ids), np.uint32)
@@ -62,7 +72,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = 20
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            words = split_words(batch["text"], lower=False)
+            # The tokenizer lowers case itself, but names of special tokens keep theirs.
+            special = pc.any(pc.match_substring(batch["text"], "<|")).as_py()
+            words = split_words(batch["text"], lower=not special)
             word_offsets, word_ids = _word_ids(spec, words.dictionary.to_pylist())
             where, ends = spread(word_offsets, words.codes)
             ids, ends = word_ids[where], ends[words.offsets]

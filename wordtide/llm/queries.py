@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.llm import packing, sentencepieces
+from wordtide.llm import packing, quality, sentencepieces, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,13 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 2048."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good text, learned from two thirds of the labels."""
+    return quality.held_out_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
