@@ -139,10 +139,13 @@ def pack(pieces: DataFrame, groups: int, sequence_length: int = 2048) -> DataFra
     return dealt.groupBy("_group").applyInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_id: int = 1,
-                   group_documents: int = 4096) -> DataFrame:
+def group_count(docs: DataFrame, group_documents: int = 4096) -> int:
+    """How many groups give about ``group_documents`` documents each."""
+    return -(-docs.count() // group_documents) or 1
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_id: int = 1) -> DataFrame:
     """Documents (doc_id, text) as pieces of packed sequences, with a checksum of each piece's ids."""
-    groups = -(-docs.count() // group_documents) or 1
     pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_file, sequence_length, end_id)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces, groups, sequence_length)
+    return pack(pieces, group_count(docs), sequence_length)

@@ -1,9 +1,10 @@
 """A text quality classifier: naive Bayes support vectors over character n-grams.
 
 A text is the set of its hashed byte n-grams. Each n-gram is scaled by the log of how much
-likelier it is in good than in bad texts, and a linear model is fitted on the scaled
-indicators with the hinge loss, by dual coordinate descent. A logistic curve, fitted on
-texts that the model has not seen, turns margins into probabilities.
+likelier it is in good than in bad texts. So are two features of the whole text that say how
+many of its n-grams are new for its length, which tells endless repetition. A linear model is
+fitted on the scaled indicators with the hinge loss, by dual coordinate descent. A logistic
+curve, fitted on texts that the model has not seen, turns margins into probabilities.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from wordtide.llm.words import by_size, text_bytes
 
 FEATURES = 1 << 16
 SIZES = (2, 3, 4)
+_LEVELS = 16  # of repetition, for each of 32 lengths and for all of them
+ALL_FEATURES = FEATURES + 33 * _LEVELS
 
 
 class Model(NamedTuple):
-    """A margin is bias + weights over the text's n-grams / root of their number."""
+    """A margin is bias plus the weights of the text's features, each times its strength."""
 
     weights: np.ndarray
     bias: float
@@ -33,7 +36,10 @@ class Model(NamedTuple):
 
 
 def ngrams(data: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The distinct features of one text's bytes. ``seen`` is scratch space of FEATURES numbers."""
+    """The distinct features of one text's bytes: n-grams, then two for its repetition.
+
+    ``seen`` is scratch space of FEATURES numbers.
+    """
     codes = data.astype(np.uint32)
     found, rolled = [], codes
     for size in range(2, max(SIZES) + 1):
@@ -45,7 +51,17 @@ def ngrams(data: np.ndarray, seen: np.ndarray) -> np.ndarray:
     features = np.concatenate(found) if found else np.empty(0, np.uint32)
     order = np.arange(len(features), dtype=np.uint32)
     seen[features] = order
-    return features[seen[features] == order]
+    distinct = features[seen[features] == order]
+    if not len(features):
+        return distinct
+    level = min(_LEVELS - 1, int(2 * np.log2(len(features) / len(distinct))))
+    length = min(31, len(features).bit_length())
+    return np.append(distinct, np.uint32(FEATURES) + np.array([level, (length + 1) * _LEVELS + level], np.uint32))
+
+
+def strengths(features: np.ndarray) -> np.ndarray:
+    """1 for features of the whole text; n-grams share 1 by the root of their number."""
+    return np.where(features < FEATURES, 1 / max(1, len(features)) ** 0.5, 1.0)
 
 
 def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -59,11 +75,11 @@ def hinge_fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
               seed: int = 7) -> np.ndarray:
     """Weights of a linear hinge-loss model by dual coordinate descent; the last one is the bias.
 
-    Row i has the value scale[j] / root(len(row)) at each j of its indices, and 1 for the bias.
+    Row i has the value scale[j] times its strength at each j of its indices, and 1 for the bias.
     """
     weights = np.zeros(len(scale) + 1)
     dual = np.zeros(len(rows))
-    values = [scale[row] / max(1, len(row)) ** 0.5 for row in rows]
+    values = [scale[row] * strengths(row) for row in rows]
     norms = [float(value @ value) + 1 for value in values]
     signs = np.where(labels > 0, 1.0, -1.0)
     random = np.random.default_rng(seed)
@@ -102,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and the label. The sample is the ids
     with the smallest hashes, so it is the same on every run. A text reaches the driver as
-    a bit for each of FEATURES n-grams, 8 KB whatever its length. Rows without id or label
+    a bit for each feature, 8 KB whatever its length. Rows without id or label
     are left out. Without texts of both classes, every text scores 0.5.
     """
     ids = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
@@ -114,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
         for batch in by_size(batches, "text"):
             flags = []
             for found in features_of(batch["text"]):
-                has = np.zeros(FEATURES, bool)
+                has = np.zeros(ALL_FEATURES, bool)
                 has[found] = True
                 flags.append(np.packbits(has).tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(flags, pa.binary())],
@@ -125,9 +141,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
     rows.sort(key=lambda row: (row["doc_id"], row["bits"]))
     target = np.array([row["label"] for row in rows])
     if len(set(target.tolist())) < 2:
-        return Model(np.zeros(FEATURES), 0.0, 1.0, 0.0)
+        return Model(np.zeros(ALL_FEATURES), 0.0, 1.0, 0.0)
     found = [np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8))) for row in rows]
-    counts = [np.bincount(np.concatenate([f for f, y in zip(found, target) if y == value]), minlength=FEATURES) + 1.0
+    counts = [np.bincount(np.concatenate([f for f, y in zip(found, target) if y == value]), minlength=ALL_FEATURES)[:ALL_FEATURES] + 1.0
               for value in (0, 1)]
     scale = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     unseen = np.random.default_rng(11).random(len(found)) < 0.2
@@ -137,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
     if not unseen.any():
         unseen[:] = True
     scaled, bias = weights[:-1] * scale, weights[-1]
-    margins = np.array([scaled[f].sum() / max(1, len(f)) ** 0.5 + bias for f, u in zip(found, unseen) if u])
+    margins = np.array([scaled[f] @ strengths(f) + bias for f, u in zip(found, unseen) if u])
     return Model(scaled, float(bias), *_logistic(margins, target[unseen]))
 
 
@@ -147,7 +163,7 @@ def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            margins = np.array([model.weights[f].sum() / max(1, len(f)) ** 0.5 for f in features_of(batch["text"])])
+            margins = np.array([model.weights[f] @ strengths(f) for f in features_of(batch["text"])])
             curve = np.clip(model.slope * (margins + model.bias) + model.shift, -500, 500)
             columns = [batch[f.name] for f in kept] + [pa.array(1 / (1 + np.exp(-curve)))]
             yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), name])

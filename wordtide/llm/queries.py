@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.llm import packing, quality, sentencepieces, simhash
+from wordtide.llm import identifiers, line_chunks, packing, quality, sentencepieces, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one has, and their number."""
+    return line_chunks.drop_repeated_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in every document."""
+    return identifiers.identifier_report(_table(spark, folder, "documents"))

@@ -137,21 +137,34 @@ def link_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     return stars.union(others.join(cell, close).select("src", "dst")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, fingerprint and component_id.
-
-    Documents whose fingerprints differ in at most ``distance`` bits are linked;
-    component_id is the smallest doc_id that links reach. Rows without id get a component
-    too, named by its smallest id or null if it has none.
-    """
-    marked = written(with_fingerprint(docs.select("doc_id", "text"), shingle))
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """Per row: doc_id, _row (a hash of id and text), fingerprint, component and component_id."""
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
+    marked = written(with_fingerprint(rows, shingle))
     prints = marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("lowest"))
     links = written(link_fingerprints(prints, distance))
     ends = links.select(F.explode(F.array("src", "dst")).alias("v"))
     linked = written(connected_components(ends, links).select(F.col("v").alias("fingerprint"), "component"))
-    grouped = prints.join(linked, "fingerprint", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
-    lowest = grouped.where("component is not null").groupBy("component").agg(F.min("lowest").alias("component_id"))
-    names = grouped.select("fingerprint", "component").join(lowest, "component").drop("component")
-    return marked.join(names, "fingerprint").select(
+    grouped = (prints.join(linked, "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    return marked.join(grouped.select("fingerprint", "component").join(lowest, "component"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hex digits) and component_id.
+
+    Documents whose fingerprints differ in at most ``distance`` bits are linked;
+    component_id is the smallest doc_id that links reach, null if none there has an id.
+    Null texts count as empty, and empty texts are linked like others.
+    """
+    return _grouped(docs, shingle, distance).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest doc_id."""
+    chosen = (_grouped(docs, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .groupBy("component").agg(F.min("_row").alias("_row")).select("_row"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(chosen, "_row", "left_semi")
+    return rows.dropDuplicates(["_row"]).select(*docs.columns)
