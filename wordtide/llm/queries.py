@@ -9,8 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordtide.llm import identifiers, line_chunks, packing, quality, sentencepieces, simhash
+from wordtide.llm import (
+    identifiers,
+    licenses,
+    line_chunks,
+    neighbours,
+    packing,
+    quality,
+    sentencepieces,
+    simhash,
+    vector_links,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +60,19 @@ def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Personal identifiers in every document."""
     return identifiers.identifier_report(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth id."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return vector_links.link_vectors(_table(spark, folder, "embeddings"))
