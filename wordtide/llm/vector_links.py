@@ -167,6 +167,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 1500
     nodes = placed.join(graph, "vec_id").withColumn("asks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     asked = (placed.withColumnRenamed("part", "asks")
              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    asked = asked.toDF(*asked.columns)  # columns of its own, although it comes from the same table
     keys = ["size", "shard", "part", "asks"]
 
     def walk(key: tuple, nodes: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
