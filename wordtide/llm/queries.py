@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import (
     identifiers,
+    language_model,
     licenses,
     line_chunks,
     neighbours,
@@ -76,3 +77,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.95."""
     return vector_links.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents, learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    return language_model.score_texts(docs.withColumn("held_out", quality.id_share(10) == 0))
