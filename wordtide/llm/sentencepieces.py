@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from wordtide.llm.words import by_size, spread, strings, text_bytes
+from wordtide.llm.words import BATCH_BYTES, by_size, spread, strings, text_bytes
 
 SPACE_MARK = "▁"
 #: After so many rounds, the few words still open (very long ones) are merged one by one.
@@ -237,7 +237,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
         proto = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text):
+        for batch in by_size(batches, text, 4 * BATCH_BYTES):
             found = _model(proto).encode(batch[text])
             batch = batch.drop_columns([ids]) if ids in batch.schema.names else batch
             yield batch.append_column(ids, found)
