@@ -69,10 +69,9 @@ def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> Da
                 .where("texts = 1 and first < last").select("hash", "first"))
     gone = (found.select("_owner", "_row", "_place", "hash").join(repeated, "hash").where("_owner != first")
             .groupBy("_row").agg(F.collect_set("_place").alias("_gone")))
-    rest = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "_gone")
-    kept = F.array_join(F.transform(rest, lambda i: F.get("chunks", i)["text"]), "\n")
-    cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    others = [F.col(name) for name in docs.columns if name != "text"]
-    whole = rows.join(gone, "_row", "left")
-    out = whole.select(*others, cleaned.alias("text"), F.coalesce(F.size("_gone"), F.lit(0)).alias(removed))
-    return out.select(*docs.columns, removed)
+    rest = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")
+    kept = F.when(F.col("_gone").isNull(), F.col("_parts")).otherwise(F.transform(rest, lambda i: F.get("_parts", i)))
+    # Only the chunks move, as they are the whole text.
+    parts = rows.withColumn("_parts", F.col("chunks.text")).drop("text", "chunks", "_owner")
+    return parts.join(gone, "_row", "left").withColumns({
+        "text": F.array_join(kept, "\n"), removed: F.coalesce(F.size("_gone"), F.lit(0))}).select(*docs.columns, removed)
