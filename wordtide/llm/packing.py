@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from wordtide.llm.words import by_size, split_words, spread
 
 #: Words whose ids a task keeps from earlier batches; beyond it the store starts anew.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 

@@ -142,7 +142,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: i
     target = np.array([row["label"] for row in rows])
     if len(set(target.tolist())) < 2:
         return Model(np.zeros(ALL_FEATURES), 0.0, 1.0, 0.0)
-    found = [np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8))) for row in rows]
+    found = [np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8))).astype(np.int32) for row in rows]
+    del rows
     counts = [np.bincount(np.concatenate([f for f, y in zip(found, target) if y == value]), minlength=ALL_FEATURES)[:ALL_FEATURES] + 1.0
               for value in (0, 1)]
     scale = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
