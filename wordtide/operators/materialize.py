@@ -34,5 +34,5 @@ def written(df: DataFrame) -> DataFrame:
     executors that did it.
     """
     folder = job_folder(df.sparkSession, "tables", uuid.uuid4().hex)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
