@@ -42,7 +42,10 @@ def count_file_totals(count_lines: DataFrame, observation=None) -> DataFrame:
         pairs = pairs.observe(observation, F.count_if(~F.col("valid")).alias("rejected"))
     totals = (pairs.where("valid")
               .groupBy("analysis", "key")
-              .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("pairs")))
+              .agg(F.sum(F.col("count").cast("decimal(20,0)")).alias("n"), F.count(F.lit(1)).alias("pairs")))
+    fits = F.col("n").between(F.lit(-2**63), F.lit(2**63 - 1))
+    totals = totals.withColumn("n", F.when(fits, F.col("n").cast("long")).otherwise(
+        F.raise_error(F.concat(F.lit("count beyond 64 bits for key "), "key")).cast("long")))
     return totals.orderBy("analysis", F.col("n").desc(), "key")
 
 

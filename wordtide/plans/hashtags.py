@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_by, rank_by_count, top_k_per_group
-from wordtide.operators.joins import MAX_BROADCAST_ROWS, is_small
 from wordtide.operators.materialize import compute_once
 from wordtide.functions.times import post_event_time, utc_hour_start, written_day, written_hour
 from wordtide.operators.dedup import first_delivery
@@ -52,28 +51,17 @@ def folded_hashtag_ranking(lines: DataFrame) -> DataFrame:
 def day_part_hashtag_ranking(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Hashtags ranked separately for each named part of the day.
 
-    Occurrences are first counted per (hour, hashtag); only that small table
-    meets the hour ranges, so the range join never touches raw posts.  The
-    parts table is broadcast after a size check; beyond it the ranges are
-    expanded to their hours and joined on equality.
+    Occurrences are first counted per (hour, hashtag).  The few distinct hours
+    are matched with the parts' ranges, and the counts then join on the hour,
+    so the range join never touches posts or counts.
     Columns: part_name, hashtag, n; by part, n descending, hashtag.
     """
     occ = explode_tags(hashtag_records(lines, hours=None).select("hour", "tags"))
     per_hour = count_by(occ, "hour", "hashtag")
-    parts = parts.select("part_name", "first_hour", "last_hour")
-    if is_small(parts, MAX_BROADCAST_ROWS):
-        joined = per_hour.join(
-            F.broadcast(parts),
-            (per_hour.hour >= parts.first_hour) & (per_hour.hour <= parts.last_hour))
-    else:
-        hours = per_hour.select("hour").distinct()
-        bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
-        lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (0, -1)
-        expanded = parts.select(
-            "part_name",
-            F.explode(F.sequence(F.greatest("first_hour", F.lit(lo)),
-                                 F.least("last_hour", F.lit(hi)))).alias("hour"))
-        joined = per_hour.join(expanded.where(F.col("hour").between(lo, hi)), "hour")
+    hours = per_hour.select(F.col("hour").alias("part_hour")).distinct()  # 24 at most
+    within = parts.select("part_name", "first_hour", "last_hour").join(
+        F.broadcast(hours), F.col("part_hour").between(F.col("first_hour"), F.col("last_hour")))
+    joined = per_hour.join(within, F.col("hour") == F.col("part_hour"))
     counts = joined.groupBy("part_name", "hashtag").agg(F.sum("n").alias("n"))
     return counts.orderBy("part_name", F.col("n").desc(), "hashtag")
 
@@ -240,8 +228,8 @@ def late_tolerant_hourly_hashtag_windows(lines: DataFrame, max_delay_hours: int
     recs = compute_once(recs.where(F.col("created_at").isNotNull()),
                         event_time=post_event_time("created_at"))
     recs = recs.where(F.col("event_time").isNotNull())
-    lag_s = F.unix_seconds("arrived_at") - F.unix_seconds("event_time")
-    recs = compute_once(recs, late=lag_s > max_delay_hours * 3600)
+    lag = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+    recs = compute_once(recs, late=lag > max_delay_hours * 3_600_000_000)
     if observation is not None:
         recs = recs.observe(observation, F.count_if("late").alias("late"))
     ontime = recs.where(~F.col("late"))

@@ -5,10 +5,11 @@ merged into the stored table (new keys inserted, existing keys increased)
 and the result is written as a new version named after the batch; a commit
 record is written only after the version is complete.  Nothing is ever
 overwritten or deleted.  Rerunning skips
-committed batches, and a restart after a stop resumes at the first
-uncommitted batch, so no batch is ever counted twice.
+committed lines, and a restart after a stop resumes at the first
+uncommitted batch, so no line is counted twice.  A day that was committed
+before it was over continues in a further batch of the same day.
 
-After a stop, only lines that arrived after the last committed day are
+After a stop, only lines that arrived after the last committed line are
 read: the range filter on ``arrived_at`` is pruned by Parquet row-group
 statistics, so a table landed in arrival order is not re-read in full.
 """
@@ -40,18 +41,18 @@ class CountStore:
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self.spark, self.folder, self.keys = spark, folder.rstrip("/"), list(keys)
 
-    def _commits(self) -> dict[str, str]:
-        """Committed batch -> attempt of its version."""
+    def _commits(self) -> dict[str, tuple[str, int, int]]:
+        """Committed batch -> attempt of its version, and arrival (microseconds) and id of its last line."""
         try:
             rows = (self.spark.read.option("recursiveFileLookup", "true")
-                    .schema("batch string, attempt string")
+                    .schema("batch string, attempt string, last_arrival long, last_line long")
                     .json(f"{self.folder}/_commits").collect())
         except AnalysisException:
             return {}
-        out: dict[str, str] = {}
+        out: dict[str, tuple[str, int, int]] = {}
         for r in rows:
-            if r["batch"] is not None and (r["batch"] not in out or r["attempt"] < out[r["batch"]]):
-                out[r["batch"]] = r["attempt"]
+            if r["batch"] is not None and (r["batch"] not in out or r["attempt"] < out[r["batch"]][0]):
+                out[r["batch"]] = (r["attempt"], r["last_arrival"], r["last_line"])
         return out
 
     def committed(self) -> list[str]:
@@ -72,10 +73,10 @@ class CountStore:
         if not commits:
             return None
         last = max(commits)
-        return self.spark.read.parquet(self._version(last, commits[last]))
+        return self.spark.read.parquet(self._version(last, commits[last][0]))
 
-    def merge(self, batch: str, counts: DataFrame,
-              previous: tuple[str, str] | None) -> tuple[str, str]:
+    def merge(self, batch: str, counts: DataFrame, previous: tuple[str, str] | None,
+              last_arrival: int, last_line: int) -> tuple[str, str]:
         """Write the ``previous`` version + ``counts`` as batch's version and commit it.
 
         ``previous`` is the (batch, attempt) of the last committed version;
@@ -83,7 +84,7 @@ class CountStore:
         rows record in ``last_batch`` the latest batch that added to it.
         Returns the new version's (batch, attempt).
         """
-        tag = dt.date.fromisoformat(batch)
+        tag = dt.date.fromisoformat(batch[:10])
         add = counts.select(*self.keys, F.col("n").alias("add_n"))
         if previous is None:
             merged = add.select(*self.keys, F.col("add_n").alias("n"),
@@ -100,7 +101,8 @@ class CountStore:
                 .alias("last_batch"))
         attempt = uuid.uuid4().hex
         merged.write.parquet(self._version(batch, attempt))
-        (self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string")
+        (self.spark.createDataFrame([(batch, attempt, last_arrival, last_line)],
+                                    "batch string, attempt string, last_arrival long, last_line long")
          .write.json(f"{self.folder}/_commits/{batch}-{attempt}"))
         return batch, attempt
 
@@ -108,7 +110,7 @@ class CountStore:
 def run_incremental(lines: DataFrame, store: CountStore,
                     batch_counts: Callable[[DataFrame], DataFrame],
                     stop_after: int | None = None) -> DataFrame | None:
-    """Merge every uncommitted arrival day into ``store``, oldest first.
+    """Merge all lines after the last committed one into ``store``, day by day.
 
     ``batch_counts`` counts lines carrying a ``batch`` column (their UTC
     arrival date) per batch and key.  The pending days are counted in one
@@ -120,9 +122,12 @@ def run_incremental(lines: DataFrame, store: CountStore,
     done = sorted(commits)
     pending = lines.withColumn("batch", utc_date("arrived_at"))
     if done:
-        pending = pending.where(F.col("arrived_at") >= F.lit(
-            dt.datetime.combine(dt.date.fromisoformat(done[-1]) + dt.timedelta(days=1),
-                                dt.time(), tzinfo=dt.timezone.utc)))
+        _, arrival, line = commits[done[-1]]
+        last = F.timestamp_micros(F.lit(arrival))
+        pending = pending.where((F.col("arrived_at") >= last)
+                                & ((F.col("arrived_at") > last) | (F.col("line_id") > line)))
+    ends = {r["batch"]: r["last"] for r in pending.groupBy("batch").agg(
+        F.max(F.struct(F.unix_micros("arrived_at").alias("arrival"), "line_id")).alias("last")).collect()}
     staged_path = f"{store.folder}/_staged/{uuid.uuid4().hex}"
     batch_counts(pending).write.partitionBy("batch").parquet(staged_path)
     try:
@@ -130,16 +135,15 @@ def run_incremental(lines: DataFrame, store: CountStore,
     except AnalysisException:
         return store.current()
     days = [r["batch"] for r in staged.select("batch").distinct().orderBy("batch").collect()]
-    previous = (done[-1], commits[done[-1]]) if done else None
+    previous = (done[-1], commits[done[-1]][0]) if done else None
     merged = 0
     for day in days:
-        batch = day.isoformat()
-        if batch in done:
-            continue
+        earlier = sum(name.startswith(day.isoformat()) for name in done)
+        batch = day.isoformat() + (f".{earlier:06d}" if earlier else "")
         if stop_after is not None and merged >= stop_after:
             break
         previous = store.merge(batch, staged.where(F.col("batch") == F.lit(day)).drop("batch"),
-                               previous)
+                               previous, *ends[day])
         merged += 1
     return store.current()
 

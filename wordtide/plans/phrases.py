@@ -68,8 +68,7 @@ def review_terms(terms: DataFrame) -> DataFrame:
 def _terms(terms: DataFrame, which: Column) -> DataFrame:
     return (terms.where(which)
             .select("term", F.coalesce("fold", F.lit(False)).alias("fold"),
-                    F.coalesce("phrase_len", F.lit(4)).alias("L"))
-            .where(F.col("L") >= 1))
+                    F.coalesce("phrase_len", F.lit(4)).alias("L")))
 
 
 def term_positions(records: DataFrame, terms: DataFrame, text_tokens) -> DataFrame:
@@ -96,7 +95,7 @@ def watch_term_phrase_ranking(lines: DataFrame, terms: DataFrame) -> DataFrame:
     recs = with_post_fields(lines, text=True, created_at=False).where(F.col("text").isNotNull())
     hits = term_positions(recs.select("text"), post_terms(terms),
                           lambda fold: post_tokens("text", fold))
-    hits = hits.where(F.col("_pos") + F.col("L") <= F.size("tokens"))
+    hits = hits.where((F.col("L") >= 1) & (F.col("_pos") + F.col("L") <= F.size("tokens")))
     phrases = hits.select("term", F.array_join(F.slice("tokens", F.col("_pos") + 1, F.col("L")),
                                                " ").alias("phrase"))
     return count_by(phrases, "term", "phrase").orderBy("term", F.col("n").desc(), "phrase")

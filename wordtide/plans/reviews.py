@@ -154,7 +154,7 @@ def review_keyword_phrases(lines: DataFrame, terms: DataFrame) -> DataFrame:
         return tokens(fold_ascii(low) if fold else low)
 
     hits = term_positions(recs, review_terms(terms), text_tokens)
-    hits = hits.where(F.col("_pos") + F.col("L") <= F.size("tokens"))
+    hits = hits.where((F.col("L") >= 1) & (F.col("_pos") + F.col("L") <= F.size("tokens")))
     phrases = hits.select("term", F.array_join(F.slice("tokens", F.col("_pos") + 1, F.col("L")),
                                                " ").alias("phrase"))
     return count_by(phrases, "term", "phrase").orderBy("term", F.col("n").desc(), "phrase")

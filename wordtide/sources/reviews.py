@@ -24,7 +24,10 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_review(line: Column | str = "line") -> Column:
     """The line as a variant when it is one strict JSON object, else null."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.when(c.rlike(_OBJECT_SHAPE), F.try_parse_json(c))
+    # Inside an array, text after the object makes the line invalid or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(c.rlike(_OBJECT_SHAPE) & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_type(doc: Column | str, key: str) -> Column:
@@ -73,7 +76,9 @@ def with_review_fields(df: DataFrame, line: str = "line", *, title: bool = False
     if created_at:
         cols["created_at"] = json_string("_doc", "createdAt")
     if hotel_id:
-        cols["hotel_id"] = json_integer("_doc", "hotelId")
+        # The parser reads 4242.0 as an integer, so the number is checked as written too.
+        written = F.col(line).rlike(r'"hotelId"[ \t\n\r]*:[ \t\n\r]*-?[0-9]+[ \t\n\r]*[,}]')
+        cols["hotel_id"] = F.when(written, json_integer("_doc", "hotelId"))
     if rating:
         cols["rating"] = json_number("_doc", "ratings.overall")
     return compute_once(df, **cols).drop("_doc")
