@@ -237,7 +237,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str
         proto = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text, 4 * BATCH_BYTES):
+        for batch in by_size(batches, text, 2 * BATCH_BYTES):
             found = _model(proto).encode(batch[text])
             batch = batch.drop_columns([ids]) if ids in batch.schema.names else batch
             yield batch.append_column(ids, found)
