@@ -23,27 +23,30 @@ from tokenizers import Tokenizer
 
 from wordtide.llm.words import by_size, split_words, spread
 
-#: Words whose ids a task keeps from earlier batches; beyond it the store starts anew.
-KEPT_WORDS = 300_000
+#: A task keeps the ids of words from earlier batches. After so many, those not used since go.
+KEPT_WORDS = 250_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(spec: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_str(spec), {}
+def _tokenizer(spec: str) -> tuple[Tokenizer, list[dict[str, bytes]]]:
+    return Tokenizer.from_str(spec), [{}, {}]
 
 
 def _word_ids(spec: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and ids of the words, each tokenised once and then remembered."""
-    tokenizer, known = _tokenizer(spec)
-    if len(known) > KEPT_WORDS:
-        known.clear()
+    tokenizer, kept = _tokenizer(spec)
+    if len(kept[0]) > KEPT_WORDS:
+        kept[:] = {}, kept[0]
+    known, older = kept
+    known.update({word: older[word] for word in words if word in older})
     missing = [word for word in words if word not in known]
     # Letters and punctuation never share a token, so a word and the marks after it are coded apart.
     stems = {word: stem for word in missing
              if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha() and "<|" not in word}
     parts = {part for word in missing for part in
              ((stems[word], word[len(stems[word]):]) if word in stems else (word,))}
+    known.update({part: older[part] for part in parts if part in older})
     parts = [part for part in parts if part not in known]
     for first in range(0, len(parts), 20_000):
         some = parts[first:first + 20_000]
