@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import (activity, approx, countfiles, graphs, hashtags, incremental, landing,
-                            models, phrases,
-                            reviews)
+from wordtide.plans import (activity, approx, archive, audit, authors, countfiles, graphs, hashtags,
+                            incremental, landing, models, phrases, replies, reviews, wordscores)
 from wordtide.sources.tables import (day_parts, post_lines, review_lines, saved_count_lines,
-                                     watch_terms)
+                                     thread_lines, watch_terms)
 
 
 # Hashtags -------------------------------------------------------------------
@@ -364,3 +363,47 @@ def post_language_share(spark: SparkSession, root: str) -> DataFrame:
 def client_hour_activity(spark: SparkSession, root: str) -> DataFrame:
     """Posts per client application and written hour."""
     return activity.client_hour_activity(post_lines(spark, root))
+
+
+# Authors, replies and words ---------------------------------------------------
+
+def author_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's posts split into sessions by pauses of over 30 minutes."""
+    return authors.author_sessions(post_lines(spark, root))
+
+
+def author_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors who joined in a week post in each later week."""
+    return authors.author_weekly_retention(post_lines(spark, root))
+
+
+def hashtag_author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each hashtag's occurrences from its ten busiest authors."""
+    return authors.hashtag_author_concentration(post_lines(spark, root))
+
+
+def reply_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Depth, root and direct replies of every post in a reply chain."""
+    columns = ("arrived_at", "line")
+    return replies.reply_chain_depth(
+        post_lines(spark, root).select(*columns).union(thread_lines(spark, root).select(*columns)))
+
+
+def keyword_distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set posts mentioning each followed name apart."""
+    return wordscores.keyword_distinctive_words(post_lines(spark, root), watch_terms(spark, root))
+
+
+def review_word_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating of reviews with and without each word."""
+    return wordscores.review_word_ratings(review_lines(spark, root))
+
+
+def clean_post_archive(spark: SparkSession, root: str) -> DataFrame:
+    """One clean, typed row per post."""
+    return archive.clean_post_archive(post_lines(spark, root))
+
+
+def saved_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Saved count files next to fresh counts of the raw lines."""
+    return audit.saved_count_audit(saved_count_lines(spark, root), post_lines(spark, root), review_lines(spark, root))

@@ -44,6 +44,11 @@ def post_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, f"{root}/post_lines.parquet", spread_by="line_id")
 
 
+def thread_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed lines of followed reply threads under ``root``."""
+    return read_table(spark, f"{root}/thread_lines.parquet", spread_by="line_id")
+
+
 def review_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landed review lines table under ``root``."""
     return read_table(spark, f"{root}/review_lines.parquet", spread_by="line_id")
