@@ -1,10 +1,12 @@
 """Removing passages of several lines that repeat across documents.
 
-A text is cut into chunks of lines where its content says so: after a line if the hash of
-the last two lines' hashes falls on one value in four, and around every long line. Cuts
-move with the text, so a passage is cut alike wherever it stands. A chunk that other
-documents have too stays in the first of them only. Everything runs in Spark's own
-functions. Chunks are grouped by their text, and a hash that two texts share removes neither.
+A text is cut into chunks of lines where its content says so: on both sides of every other
+line by hash, after a line if the rolling hash of the last two lines' hashes falls on one value
+in four, and around every long line. Cuts move with the text, so a passage is cut alike
+wherever it stands. Chunks that other documents have too are joined where they lie side by
+side. Passages that are then long enough stay in the first document only. Everything runs in
+Spark's own functions. Chunks are grouped by their text, and a hash that two texts share
+removes neither.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from wordtide.operators.materialize import compute_once
 #: A chunk ends after a line on one value of the rolling hash in so many.
 CUT_EVERY = 4
 LONG_LINE = 50  # words; such a line is a chunk of its own
-LEAST_WORDS = 20  # of a chunk; shorter ones repeat by chance
+LEAST_WORDS = 50  # of a repeated passage; shorter ones repeat by chance
 
 
 def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``chunks``: the text's chunks in order, each with text, lines, words and hash.
+    """Adds ``chunks``: the text's chunks in order, each with text, words and hash.
 
     Joined by line feeds they give the text again. A null text has null chunks.
     """
@@ -33,8 +35,8 @@ def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
     def ends(i: Column) -> Column:
         at = lambda name, j: F.get(F.col(name), j)
         rolled = F.pmod(F.xxhash64(at("_hashes", i - 1), at("_hashes", i)), F.lit(CUT_EVERY)) == 0
-        return ((i == F.size("_lines") - 1) | (at("_words", i) >= LONG_LINE)
-                | (at("_words", i + 1) >= LONG_LINE) | ((i > 0) & rolled))
+        alone = lambda j: (at("_words", j) >= LONG_LINE) | (F.pmod(at("_hashes", j), F.lit(2)) == 0)
+        return (i == F.size("_lines") - 1) | alone(i) | alone(i + 1) | ((i > 0) & rolled)
 
     docs = compute_once(docs, _ends=F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), ends))
 
@@ -42,33 +44,37 @@ def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
         start = F.when(k == 0, 0).otherwise(F.get("_ends", k - 1) + 1)
         part = lambda name: F.slice(name, start + 1, end - start + 1)
         joined = F.array_join(part("_lines"), "\n")
-        return F.struct(joined.alias("text"), (end - start + 1).alias("lines"),
-                        F.aggregate(part("_words"), F.lit(0), lambda a, b: a + b).alias("words"),
+        return F.struct(joined.alias("text"), F.aggregate(part("_words"), F.lit(0), lambda a, b: a + b).alias("words"),
                         F.xxhash64(part("_hashes")).alias("hash"))
 
     return compute_once(docs, chunks=F.transform("_ends", chunk)).select(*columns, "chunks")
 
 
 def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> DataFrame:
-    """Documents (doc_id, text and others) without the chunks that an earlier document has.
+    """Documents (doc_id, text and others) without the passages that earlier documents have.
 
     "Earlier" goes by doc_id; rows with one id count as one document, and a row without id
-    is named by its text's hash. Only chunks of several lines or one long line are removed,
-    from LEAST_WORDS words on. Adds ``removed``, the number of chunks taken out. Where it
-    is 0 the text is unchanged; a text may become empty; a null text stays null.
+    is named by its text's hash. A passage is a run of repeated chunks with LEAST_WORDS words
+    or more. Adds ``removed``, the number of chunks taken out. Where it is 0 the text is
+    unchanged; a text may become empty; a null text stays null.
     """
     docs = docs.drop(removed)
     rows = with_chunks(docs).withColumns({
         "_owner": F.coalesce("doc_id", F.xxhash64("text")), "_row": F.xxhash64("doc_id", "text")})
     found = (rows.select("_owner", "_row", F.posexplode("chunks").alias("_place", "chunk"))
-             .select("_owner", "_row", "_place", "chunk.*")
-             .where((F.col("words") >= LEAST_WORDS) & ((F.col("lines") > 1) | (F.col("words") >= LONG_LINE))))
+             .select("_owner", "_row", "_place", "chunk.*"))
     texts = found.groupBy("hash", "text").agg(F.min("_owner").alias("first"), F.max("_owner").alias("last"))
     repeated = (texts.groupBy("hash").agg(F.count(F.lit(1)).alias("texts"), F.min("first").alias("first"),
                                           F.max("last").alias("last"))
                 .where("texts = 1 and first < last").select("hash", "first"))
-    gone = (found.select("_owner", "_row", "_place", "hash").join(repeated, "hash").where("_owner != first")
-            .groupBy("_row").agg(F.collect_set("_place").alias("_gone")))
+    again = found.select("_owner", "_row", "_place", "words", "hash").join(repeated, "hash").where("_owner != first")
+    # Places side by side are equally far ahead of their position in the sorted list.
+    passages = (again.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_place", "words"))).alias("again"))
+                .select("_row", F.posexplode("again").alias("position", "chunk"))
+                .groupBy("_row", (F.col("chunk._place") - F.col("position")).alias("passage"))
+                .agg(F.sum("chunk.words").alias("words"), F.collect_list("chunk._place").alias("places"))
+                .where(F.col("words") >= LEAST_WORDS))
+    gone = passages.groupBy("_row").agg(F.flatten(F.collect_list("places")).alias("_gone"))
     rest = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")
     kept = F.when(F.col("_gone").isNull(), F.col("_parts")).otherwise(F.transform(rest, lambda i: F.get("_parts", i)))
     # Only the chunks move, as they are the whole text.
