@@ -100,6 +100,20 @@ def test_repeated_passages_go(spark, odd_docs, no_docs):
     assert line_chunks.drop_repeated_chunks(no_docs).count() == 0
 
 
+def test_short_passages_go_and_repeated_lines_stay(spark):
+    random.seed(9)
+    line = lambda n: " ".join(str(random.random())[2:8] for _ in range(n))
+    around = lambda lines: "\n".join([line(12) for _ in range(4)] + lines + [line(12) for _ in range(4)])
+    passages = [[line(15) for _ in range(6)] for _ in range(60)]
+    common = line(30)
+    texts = [around(p) for p in passages] + [around(p) for p in passages] + [around([common]) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()]
+    assert got[:60] == texts[:60] and got[120:] == texts[120:]
+    gone = [sum(l not in text.split("\n") for l in p) >= 4 for p, text in zip(passages, got[60:120])]
+    assert sum(gone) > 50
+
+
 def test_identifiers_by_form_and_by_context(spark, odd_docs, no_docs):
     # Made-up names and numbers.
     texts = [f"Order {'abcdefgh'[i]} customer phone +1 (555) 010-20{i:02d} thanks" for i in range(8)]
