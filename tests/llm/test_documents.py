@@ -142,6 +142,18 @@ def test_license_notices(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
 
 
+def test_each_copy_of_a_license_counts(spark):
+    mit, short = licenses.TEMPLATES["MIT"][2], "Released under the MIT License."
+    worse = mit.replace("free of charge", "free of any charge")
+    texts = [f"{worse} Copyright Example Works {mit} and {mit}", f"{mit} {mit}", " ".join([short] * 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.find_licenses(docs).orderBy("doc_id", "first_word").collect()
+    size = len(mit.split())
+    assert [(r.doc_id, r.license, r.first_word) for r in rows] == [
+        (0, "MIT", 0), (0, "MIT", size + 4), (0, "MIT", 2 * size + 5), (1, "MIT", 0), (1, "MIT", size),
+        *((2, "MIT", 5 * i) for i in range(4))]
+
+
 def test_language_model(spark, odd_docs, no_docs):
     docs = odd_docs.withColumn("held_out", F.col("doc_id") % 5 == 0)
     rows = language_model.score_texts(docs).collect()

@@ -3,12 +3,14 @@
 Texts and templates are normalised to lower-case words without punctuation. A passage can
 only match a template if it shares most of its bigrams, so it has one of any few of them.
 Looking for each template's rarest bigrams leaves few places. There, the size that a match
-can have bounds the search, and one pass finds the stretch of words that fits best.
+can have bounds the search for the stretch of words that fits best. A stretch gains by each
+bigram only as often as the template has it, so it ends where another copy starts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from math import ceil, floor
@@ -42,7 +44,8 @@ class Templates:
         self.ids = {w: i for i, w in enumerate(sorted({w for _, some in words for w in some}))}
         self.names = [name for name, _ in words]
         coded = [[self.ids[w] for w in some] for _, some in words]
-        self.bigrams = [{a * len(self.ids) + b for a, b in zip(some, some[1:])} for some in coded]
+        self.counts = [Counter(a * len(self.ids) + b for a, b in zip(some, some[1:])) for some in coded]
+        self.bigrams = [set(some) for some in self.counts]
         uses = {b: sum(b in some for some in self.bigrams) for some in self.bigrams for b in some}
         length = {i: len(w) for w, i in self.ids.items()}
         self.anchors = np.zeros(len(self.ids) ** 2, bool)
@@ -55,30 +58,43 @@ class Templates:
                 self.by_anchor.setdefault(b, []).append(t)
 
     def matches(self, words: np.ndarray, pairs: np.ndarray) -> list[tuple[float, int, int, int]]:
-        """(dice, template, first word, end) of the best passages of one text that do not overlap."""
+        """(dice, template, first word, end) of the best passages of one text that do not overlap.
+
+        Of templates that fit the same words, the one counts that explains most of them; what it
+        lacks there weighs half. So a licence wins over a shorter one whose text it contains.
+        """
         found = []
         for t, places in self._places(pairs).items():
-            some = self.bigrams[t]
-            reach = floor(len(some) * (2 - self.least) / self.least) + 1
-            done = -1
-            for place in places:
-                if place < done:
-                    continue
-                low, high = max(0, place - reach), min(len(pairs), place + reach)
-                first, end = self._best(pairs[low:high].tolist(), some)
-                first, end = first + low, end + low
-                score = dice({(a, b) for a, b in zip(words[first:end].tolist(), words[first + 1:end + 1].tolist())},
-                             {divmod(b, len(self.ids)) for b in some})
-                if score >= self.least:
-                    found.append((score, t, first, end + 1))
-                    done = end
-        found.sort(key=lambda m: (-m[0], m[2] - m[3], m[1]))
+            size = len(self.bigrams[t])
+            for first, end, shared, score in self._stretches(words, pairs, t, places):
+                found.append((3 * shared - size, score, t, first, end + 1))
+        found.sort(key=lambda m: (-m[0], -m[1], m[3] - m[4], m[2]))
         kept: list[tuple[float, int, int, int]] = []
-        for match in found:
+        for _, *match in found:
             if all(match[3] <= k[2] or match[2] >= k[3] for k in kept):
-                kept.append(match)
+                kept.append(tuple(match))
         return sorted(kept, key=lambda m: m[2])
 
+    def _stretches(self, words: np.ndarray, pairs: np.ndarray, t: int,
+                   places: list[int]) -> Iterator[tuple[int, int, int, float]]:
+        """(first bigram, end, shared bigrams, dice) of what matches template ``t`` around its rare bigrams."""
+        some = {divmod(b, len(self.ids)) for b in self.bigrams[t]}
+        reach = floor(len(some) * (2 - self.least) / self.least) + 1
+        areas = [(0, len(pairs), places)]
+        while areas:
+            low, high, places = areas.pop()
+            for i, place in enumerate(places):
+                start = max(low, place - reach)
+                first, end = self._best(pairs[start:min(high, place + reach)].tolist(), t)
+                first, end = first + start, end + start
+                here = set(zip(words[first:end].tolist(), words[first + 1:end + 1].tolist()))
+                score = dice(here, some)
+                if score >= self.least:
+                    yield first, end, len(here & some), score
+                    # The best copy may not be the first one within reach.
+                    areas += [(low, first, [p for p in places[i:] if p < first]), (end, high, [p for p in places[i:] if p >= end])]
+                    break
+
     def _places(self, pairs: np.ndarray) -> dict[int, list[int]]:
         places: dict[int, list[int]] = {}
         for place in np.flatnonzero((pairs >= 0) & self.anchors[pairs]).tolist():
@@ -86,15 +102,27 @@ class Templates:
                 places.setdefault(t, []).append(place)
         return places
 
-    def _best(self, pairs: list[int], some: set[int]) -> tuple[int, int]:
+    def _best(self, pairs: list[int], t: int) -> tuple[int, int]:
         """The stretch with the largest 2 * shared - least * size, which fits a match best."""
-        best, span, total, start = 0.0, (0, 0), 0.0, 0
+        counts = self.counts[t]
+        if len(self.bigrams[t].intersection(pairs)) * (2 - self.least) < self.least * len(counts) - 1e-9:
+            return 0, 0
+        best, span = 0.0, (0, 0)
+        totals = np.zeros(len(pairs))  # of the stretches from each start to the present bigram
+        seen: dict[int, list[int]] = defaultdict(list)
         for i, pair in enumerate(pairs):
-            if total <= 0:
-                total, start = 0.0, i
-            total += 2 - self.least if pair in some else -self.least
-            if total > best:
-                best, span = total, (start, i + 1)
+            often = counts.get(pair, 0)
+            if not often:
+                totals[:i + 1] -= self.least
+                continue
+            before = seen[pair]
+            totals[before[-1] + 1 if before else 0:i + 1] += 2 - self.least
+            if len(before) >= often:  # from these starts on, the template's own number is used up
+                totals[:before[-often] + 1] -= self.least
+            before.append(i)
+            top = int(totals[:i + 1].argmax())
+            if totals[top] > best + 1e-9:
+                best, span = totals[top], (top, i + 1)
         return span
 
 
