@@ -142,6 +142,26 @@ def test_license_notices(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
 
 
+def test_license_variants_are_told_apart(spark):
+    bsd = licenses.TEMPLATES["BSD-3-Clause"][2]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International": "CC-BY-ND-4.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+        "Creative Commons Attribution 3.0 Unported": "CC-BY-3.0",
+        bsd.replace("the copyright holder nor", "Example Works Ltd. nor"): "BSD-3-Clause",
+        licenses.TEMPLATES["BSD-2-Clause"][2]: "BSD-2-Clause",
+    }
+    texts |= {text: name for name, some in licenses.TEMPLATES.items() for text in some}
+    docs = spark.createDataFrame([(name, text) for text, name in texts.items()], "doc_id string, text string")
+    rows = licenses.find_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == sorted((name, name) for name in texts.values())
+
+
 def test_each_copy_of_a_license_counts(spark):
     mit, short = licenses.TEMPLATES["MIT"][2], "Released under the MIT License."
     worse = mit.replace("free of charge", "free of any charge")

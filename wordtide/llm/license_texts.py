@@ -1,4 +1,52 @@
-"""Licence templates: the short notices and the full or standard texts that files carry."""
+"""Licence templates: the short notices and the full or standard texts that files carry.
+
+Versions and variants of a licence each have their own templates, as they differ in a few
+words only and a text would otherwise pass for its nearest relative.
+"""
+
+AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
+    other materials provided with the distribution."""
+BSD_3 = BSD_2 + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+
+
+def _gnu(name: str, version: str, program: str = "program") -> list[str]:
+    """Notices of one version of a GNU licence, short and as files carry them."""
+    number = version.removesuffix(".0")
+    standard = f"""you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
+        Software Foundation; either version {number} of the License, or (at your option) any later version.
+        This {program} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+    return [f"This work is licensed under the GNU {name}, version {number}.",
+            f"Licensed under the GNU {name}, version {number}.", f"Licensed under the GNU {name} v{number}.",
+            f"Licensed under the GNU {name} v{version}.", f"This {program} is free software: {standard}"]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the six licences in all versions."""
+    names = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    regions = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    notices = {}
+    for short, name in names.items():
+        for version, region in regions.items():
+            old = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            notices[f"CC-{short}-{version}"] = [
+                f"Licensed under CC {short} {version}.", f"Creative Commons {old} {version} {region}",
+                f"This work is licensed under a Creative Commons {old} {version} {region} License."]
+    return notices
+
 
 TEMPLATES = {
     "MIT": [
@@ -24,30 +72,40 @@ TEMPLATES = {
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
-        GNU General Public License for more details.""",
+    "GPL": ["This work is licensed under the GNU General Public License."],  # of no stated version
+    "GPL-2.0": _gnu("General Public License", "2.0"),
+    "GPL-3.0": _gnu("General Public License", "3.0"),
+    "LGPL-2.0": _gnu("Library General Public License", "2.0", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3.0", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3.0"),
+    "MPL-1.1": [
+        "Licensed under the Mozilla Public License, version 1.1.",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.mozilla.org/MPL/""",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ],
+    "EPL-1.0": ["Licensed under the Eclipse Public License, version 1.0."],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0."],
+    "Unlicense": [
+        "This project is released under the Unlicense.",
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
     ],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ],
-    "BSD-2-Clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-        the following conditions are met: Redistributions of source code must retain the above copyright notice,
-        this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
-        above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
-        other materials provided with the distribution.""",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_2, f"{BSD_2} {AS_IS}"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", BSD_3, f"{BSD_3} {AS_IS}"],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons Zero 1.0 Universal",
+                "This work is dedicated to the public domain under CC0 1.0 Universal."],
+    **_creative_commons(),
     "proprietary": ["All rights reserved."],
 }
