@@ -131,6 +131,22 @@ def test_identifiers_by_form_and_by_context(spark, odd_docs, no_docs):
     assert identifiers.identifier_report(no_docs).count() == 0
 
 
+def test_identifiers_of_several_tokens_and_local_addresses(spark):
+    # Made-up names and numbers.
+    names = "abcdefghijklmnopqrst"
+    texts = [f"Order {c} customer phone +1 (555) 010-20{i:02d} thanks" for i, c in enumerate(names)]
+    texts += [f"Order {c} please write to {c}.doe@example.org today" for c in names]
+    numbers = ["555 010 3344", "(555) 010-3345", "555.010.3346", "555 0103347"]
+    texts += [f"Order z customer phone {number} thanks" for number in numbers]
+    texts += ["Order z please write to jane.doe@intranet today", "Scores of 555 010 3344 points", "see you @ noon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in identifiers.mask_identifiers(docs).orderBy("doc_id").collect()]
+    assert masked[40:44] == ["Order z customer phone <phone> thanks"] * 4
+    assert masked[44] == "Order z please write to <email> today" and masked[45:] == texts[45:]
+    spans = [r.spans for r in identifiers.identifier_report(docs).orderBy("doc_id").collect()]
+    assert spans[40:44] == [f"phone:23:{23 + len(number)}" for number in numbers]
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     body = licenses.TEMPLATES["MIT"][2].replace("free of charge", "free of any charge").upper()
     texts = [f"Some code of the\nfirst kind\n{body}\nand more text", "Released under the MIT License.",

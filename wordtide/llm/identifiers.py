@@ -32,7 +32,9 @@ FORMS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-LEAST_DIGITS = 6  # of a token that may be an identifier of unknown form
+LEAST_DIGITS = 6  # of a number that may be an identifier of unknown form
+#: Groups of digits that may be one number, as in (555) 010-3344.
+GROUPS = re.compile(r"(?<![^\W_])\(?[0-9]++(?:[). -][ .-]{0,3}\(?[0-9]{2,}+)+(?![^\W_])")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 MENTION = "struct<kind: string, start: int, end: int, value: bigint, patterns: array<string>>"
 
@@ -73,11 +75,14 @@ def seeds(text: str) -> list[tuple[str, int, int]]:
 
 
 def _mentions(text: str) -> list[dict]:
-    """Seeds, and other tokens with many digits (kind null), with the patterns they stand in."""
+    """Seeds and possible identifiers (kind null), with the patterns they stand in.
+
+    Possible ones are tokens with many digits or an @ inside, and numbers of several tokens.
+    """
     known = seeds(text)
     taken = sorted((start, end) for _, start, end in known)
     spans, at, done = list(known), 0, 0
-    for match in re.finditer(r"[0-9]", text):
+    for match in re.finditer(r"[0-9@]", text):
         if match.start() < done:
             continue
         start = done = match.start()
@@ -92,8 +97,12 @@ def _mentions(text: str) -> list[dict]:
         token = text[start:done]
         token = token.rstrip("".join({c for c in token if not c.isalnum()}))
         lead = len(token) - len(token.lstrip("".join({c for c in token if not c.isalnum()})))
-        if len(_digits(token)) >= LEAST_DIGITS:
+        if len(_digits(token)) >= LEAST_DIGITS or "@" in token[lead:]:
             spans.append((None, start + lead, start + len(token)))
+    for after, before in zip([0, *(end for _, end in taken)], [*(start for start, _ in taken), len(text)]):
+        for match in GROUPS.finditer(text, after, max(after, before)):
+            if " " in match.group() and len(_digits(match.group())) >= LEAST_DIGITS:
+                spans.append((None, *match.span()))
     return [{"kind": kind, "start": start, "end": end, "patterns": _patterns(text, start, end),
              "value": xxhash.xxh64_intdigest(text[start:end]) - 2**63} for kind, start, end in spans]
 
@@ -158,7 +167,8 @@ def find_identifiers(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     added = (mentions.where("kind is null").select("_row", "start", "end", F.explode("patterns").alias("pattern"))
              .join(trusted, "pattern").groupBy("_row", "start", "end")
              .agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
-             .groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_added")))
+             .groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_added"))
+             .withColumn("_added", F.filter("_added", lambda s: ~F.exists("_added", lambda whole: _holds(whole, s)))))
     as_spans = lambda mentions: F.transform(mentions, lambda m: F.struct(m["kind"], m["start"], m["end"])).cast(SPANS)
     base = as_spans(F.filter("_mentions", lambda m: m["kind"].isNotNull()))
     is_open = F.exists("_mentions", lambda m: m["kind"].isNull())
@@ -169,6 +179,12 @@ def find_identifiers(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             .drop("_row", "_mentions", "_added"))
 
 
+def _holds(whole: Column, part: Column) -> Column:
+    """Whether a span is a part of another, longer one."""
+    return ((whole["start"] <= part["start"]) & (whole["end"] >= part["end"])
+            & (whole["end"] - whole["start"] > part["end"] - part["start"]))
+
+
 def _in_order(spans: Column) -> Column:
     place = F.create_map(*[F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)])
     keyed = F.transform(spans, lambda s: F.struct(place[s["kind"]].alias("i"), s["start"].alias("start"),
