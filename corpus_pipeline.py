@@ -28,7 +28,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of lines that an earlier document has."""
+    """Documents without the passages that an earlier document has."""
     return _with_lengths(line_chunks.drop_repeated_chunks(docs, "_removed").drop("_removed"))
 
 

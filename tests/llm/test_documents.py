@@ -114,6 +114,18 @@ def test_short_passages_go_and_repeated_lines_stay(spark):
     assert sum(gone) > 50
 
 
+def test_passages_inside_lines_go(spark):
+    random.seed(11)
+    words = lambda n: " ".join(str(random.random())[2:8] for _ in range(n))
+    passage = f"{words(9)}. {words(20)}. {words(18)}.\n{words(9)}"  # its ends are parts of sentences
+    short = f"{words(9)}. {words(20)}. {words(9)}"
+    around = [(f"{words(12)}. {words(5)} ", f" {words(6)}. {words(12)}.") for _ in range(4)]
+    texts = [passage.join(around[0]), passage.join(around[1]), short.join(around[2]), short.join(around[3])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0], around[1][0] + around[1][1].lstrip(), *texts[2:]]
+
+
 def test_identifiers_by_form_and_by_context(spark, odd_docs, no_docs):
     # Made-up names and numbers.
     texts = [f"Order {'abcdefgh'[i]} customer phone +1 (555) 010-20{i:02d} thanks" for i in range(8)]

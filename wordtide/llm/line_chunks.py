@@ -1,12 +1,10 @@
-"""Removing passages of several lines that repeat across documents.
-
-A text is cut into chunks of lines where its content says so: on both sides of every other
-line by hash, after a line if the rolling hash of the last two lines' hashes falls on one value
-in four, and around every long line. Cuts move with the text, so a passage is cut alike
-wherever it stands. Chunks that other documents have too are joined where they lie side by
-side. Passages that are then long enough stay in the first document only. Everything runs in
-Spark's own functions. Chunks are grouped by their text, and a hash that two texts share
-removes neither.
+"""Removing passages that repeat across documents.
+
+A text is cut into pieces after every line and sentence, so a passage is cut alike wherever
+it stands. Pieces that an earlier document has too are joined where they lie side by side, and
+such a run is extended word by word into the pieces around it, as far as they equal those
+around its first occurrence. Passages that are then long enough stay in the first document
+only. Everything runs in Spark's own functions. Pieces are told apart by 96 bits of hash.
 """
 
 from __future__ import annotations
@@ -16,68 +14,99 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.materialize import compute_once
 
-#: A chunk ends after a line on one value of the rolling hash in so many.
-CUT_EVERY = 4
-LONG_LINE = 50  # words; such a line is a chunk of its own
+#: After line feeds, and after the space behind a sentence.
+CUTS = r"(?<=\n)(?!\n)|(?<=[.!?] )(?![ \n])"
 LEAST_WORDS = 50  # of a repeated passage; shorter ones repeat by chance
 
 
-def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``chunks``: the text's chunks in order, each with text, words and hash.
+def pieces(text: str = "text") -> Column:
+    """The lines and sentences of a text with the white space after them; joined they give it again."""
+    return F.split(text, CUTS, -1)
 
-    Joined by line feeds they give the text again. A null text has null chunks.
-    """
-    columns = docs.columns
-    docs = compute_once(docs, _lines=F.split(text, "\n", -1))
-    docs = compute_once(docs, _hashes=F.transform("_lines", lambda line: F.xxhash64(line)),
-                        _words=F.transform("_lines", lambda line: F.size(F.split(line, " "))))
 
-    def ends(i: Column) -> Column:
-        at = lambda name, j: F.get(F.col(name), j)
-        rolled = F.pmod(F.xxhash64(at("_hashes", i - 1), at("_hashes", i)), F.lit(CUT_EVERY)) == 0
-        alone = lambda j: (at("_words", j) >= LONG_LINE) | (F.pmod(at("_hashes", j), F.lit(2)) == 0)
-        return (i == F.size("_lines") - 1) | alone(i) | alone(i + 1) | ((i > 0) & rolled)
+def _owner() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def _words(piece: Column) -> Column:
+    return F.split(F.rtrim(F.translate(piece, "\n", " ")), " ")
+
 
-    docs = compute_once(docs, _ends=F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), ends))
+def _shared(a: Column, b: Column) -> Column:
+    """How many words two lists have in common from the start."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
 
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.when(k == 0, 0).otherwise(F.get("_ends", k - 1) + 1)
-        part = lambda name: F.slice(name, start + 1, end - start + 1)
-        joined = F.array_join(part("_lines"), "\n")
-        return F.struct(joined.alias("text"), F.aggregate(part("_words"), F.lit(0), lambda a, b: a + b).alias("words"),
-                        F.xxhash64(part("_hashes")).alias("hash"))
 
-    return compute_once(docs, chunks=F.transform("_ends", chunk)).select(*columns, "chunks")
+def _first_neighbours(repeated: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each repeated piece: the owner of its first occurrence and the pieces before and after it."""
+    wanted = repeated.groupBy(F.col("first._row").alias("_row")).agg(
+        F.collect_list(F.struct("hash", "check", F.col("first._place").alias("at"))).alias("wanted"))
+    found = compute_once(texts.join(wanted, "_row"), _pieces=pieces())
+    near = lambda i: F.when(i >= 0, F.get("_pieces", i))
+    return found.select(_owner().alias("first"), "_pieces", F.explode("wanted").alias("w")).select(
+        "w.hash", "w.check", "first", near(F.col("w.at") - 1).alias("before"),
+        near(F.col("w.at") + 1).alias("after"))
 
 
 def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> DataFrame:
     """Documents (doc_id, text and others) without the passages that earlier documents have.
 
     "Earlier" goes by doc_id; rows with one id count as one document, and a row without id
-    is named by its text's hash. A passage is a run of repeated chunks with LEAST_WORDS words
-    or more. Adds ``removed``, the number of chunks taken out. Where it is 0 the text is
-    unchanged; a text may become empty; a null text stays null.
+    is named by its text's hash. A passage has LEAST_WORDS words or more, among them a whole
+    line or sentence. Adds ``removed``, the number of lines and sentences taken out whole. Where
+    it is 0 the text is unchanged; a text may become empty; a null text stays null.
     """
     docs = docs.drop(removed)
-    rows = with_chunks(docs).withColumns({
-        "_owner": F.coalesce("doc_id", F.xxhash64("text")), "_row": F.xxhash64("doc_id", "text")})
-    found = (rows.select("_owner", "_row", F.posexplode("chunks").alias("_place", "chunk"))
-             .select("_owner", "_row", "_place", "chunk.*"))
-    texts = found.groupBy("hash", "text").agg(F.min("_owner").alias("first"), F.max("_owner").alias("last"))
-    repeated = (texts.groupBy("hash").agg(F.count(F.lit(1)).alias("texts"), F.min("first").alias("first"),
-                                          F.max("last").alias("last"))
-                .where("texts = 1 and first < last").select("hash", "first"))
-    again = found.select("_owner", "_row", "_place", "words", "hash").join(repeated, "hash").where("_owner != first")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = (rows.select(_owner().alias("_owner"), "_row",
+                         F.posexplode(pieces()).alias("_place", "piece")))
+    plain = F.rtrim(F.translate("piece", "\n", " "))
+    found = compute_once(found, _plain=plain).select(
+        "_owner", "_row", "_place", F.size(F.split("_plain", " ")).alias("words"),
+        F.xxhash64("_plain").alias("hash"), F.hash("_plain").alias("check")).where("_plain != ''")
+    repeated = (found.groupBy("hash", "check")
+                .agg(F.min(F.struct("_owner", "_row", "_place")).alias("first"), F.max("_owner").alias("last"))
+                .where("first._owner < last"))
+    # The texts are dealt out by row once, for this join and the last one.
+    again = (found.join(_first_neighbours(repeated, rows.select("doc_id", "text", "_row")), ["hash", "check"])
+             .where("_owner != first"))
     # Places side by side are equally far ahead of their position in the sorted list.
-    passages = (again.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_place", "words"))).alias("again"))
-                .select("_row", F.posexplode("again").alias("position", "chunk"))
-                .groupBy("_row", (F.col("chunk._place") - F.col("position")).alias("passage"))
-                .agg(F.sum("chunk.words").alias("words"), F.collect_list("chunk._place").alias("places"))
-                .where(F.col("words") >= LEAST_WORDS))
-    gone = passages.groupBy("_row").agg(F.flatten(F.collect_list("places")).alias("_gone"))
-    rest = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), "_gone")
-    kept = F.when(F.col("_gone").isNull(), F.col("_parts")).otherwise(F.transform(rest, lambda i: F.get("_parts", i)))
-    # Only the chunks move, as they are the whole text.
-    parts = rows.withColumn("_parts", F.col("chunks.text")).drop("text", "chunks", "_owner")
-    return parts.join(gone, "_row", "left").withColumns({
-        "text": F.array_join(kept, "\n"), removed: F.coalesce(F.size("_gone"), F.lit(0))}).select(*docs.columns, removed)
+    runs = (again.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_place", "words", "before", "after"))).alias("again"))
+            .select("_row", F.posexplode("again").alias("position", "piece"))
+            .groupBy("_row", (F.col("piece._place") - F.col("position")).alias("run"))
+            .agg(F.min("piece._place").alias("start"), F.max("piece._place").alias("end"), F.sum("piece.words").alias("words"),
+                 F.min_by("piece.before", "piece._place").alias("before"), F.max_by("piece.after", "piece._place").alias("after"))
+            .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "words", "before", "after"))).alias("_runs")))
+    joined = compute_once(rows.join(runs, "_row", "left"), _pieces=F.when(F.col("_runs").isNotNull(), pieces()))
+    joined = compute_once(joined, _gone=F.filter(F.transform("_runs", _extended), lambda r: r["words"] >= LEAST_WORDS))
+    count = F.aggregate("_gone", F.lit(0), lambda n, r: n + r["end"] - r["start"] + 1)
+    return joined.withColumns({"text": F.when(F.size("_gone") > 0, _rest()).otherwise(F.col("text")),
+                               removed: F.coalesce(count, F.lit(0))}).select(*docs.columns, removed)
+
+
+def _extended(run: Column) -> Column:
+    """A run with the characters that belong to it in the pieces before and after, and all its words."""
+    piece = lambda i: F.coalesce(F.when(i >= 0, F.get("_pieces", i)), F.lit(""))
+    left, right = piece(run["start"] - 1), piece(run["end"] + 1)
+    own_left, own_right = F.reverse(_words(left)), _words(right)
+    before = F.when((left == "") | run["before"].isNull(), 0).otherwise(_shared(own_left, F.reverse(_words(run["before"]))))
+    after = F.when((right == "") | run["after"].isNull(), 0).otherwise(_shared(own_right, _words(run["after"])))
+    size = lambda words, n: F.length(F.array_join(F.slice(words, 1, n), " "))
+    blank = F.length(left) - F.length(F.rtrim(F.translate(left, "\n", " ")))
+    return F.struct(
+        run["start"].alias("start"), run["end"].alias("end"), (run["words"] + before + after).alias("words"),
+        F.when(before > 0, size(own_left, before) + blank).otherwise(0).alias("before"),
+        F.when(after == 0, 0).when(after == F.size(own_right), F.length(right)).otherwise(size(own_right, after) + 1).alias("after"))
+
+
+def _rest() -> Column:
+    """What lies between the passages that go."""
+    def between(i: Column) -> Column:
+        last, next_ = F.get("_gone", i - 1), F.get("_gone", i)
+        start = F.when(i > 0, last["end"] + 1).otherwise(0)
+        end = F.coalesce(next_["start"], F.size("_pieces"))
+        text = F.array_join(F.slice("_pieces", start + 1, end - start), "")
+        skip = F.when(i > 0, last["after"]).otherwise(0)
+        return F.substring(text, skip + 1, F.greatest(F.length(text) - skip - F.coalesce(next_["before"], F.lit(0)), F.lit(0)))
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size("_gone")), between), "")
