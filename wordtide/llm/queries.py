@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import (
+    bytepairs,
     identifiers,
     language_model,
     licenses,
@@ -38,6 +39,11 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.piece_digests(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
 
 
+def token_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-pair token ids of every document and the text they decode to, as digests."""
+    return bytepairs.token_digests(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 2048."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))

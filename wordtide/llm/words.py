@@ -58,12 +58,18 @@ def strings(offsets: np.ndarray, data: np.ndarray) -> pa.StringArray:
                                  [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Words between runs of ASCII white space (U+0020, U+0009 to U+000D), A-Z lowered if asked."""
+def split_words(texts: pa.Array, lower: bool = True, kinds: np.ndarray | None = None) -> Words:
+    """Words between runs of ASCII white space (U+0020, U+0009 to U+000D), A-Z lowered if asked.
+
+    With ``kinds``, a number for each of the 256 bytes, words are also cut between bytes of kinds 1 and 2.
+    """
     offsets, data = text_bytes(texts)
     inside = ~SPACE[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
+    if kinds is not None:
+        kind = kinds[data]
+        opens[1:] |= kind[1:] + kind[:-1] == 3
     starts = offsets[:-1][np.diff(offsets) > 0]
     opens[starts] = inside[starts]
     kept = data[inside]
