@@ -10,79 +10,35 @@ group is packed by itself, so no task sees more than its group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
-from tokenizers import Tokenizer
-
-from wordtide.llm.words import by_size, split_words, spread
-
-#: A task keeps the ids of words from earlier batches. After so many, those not used since go.
-KEPT_WORDS = 250_000
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(spec: str) -> tuple[Tokenizer, list[dict[str, bytes]]]:
-    return Tokenizer.from_str(spec), [{}, {}]
-
-
-def _word_ids(spec: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and ids of the words, each tokenised once and then remembered."""
-    tokenizer, kept = _tokenizer(spec)
-    if len(kept[0]) > KEPT_WORDS:
-        kept[:] = {}, kept[0]
-    known, older = kept
-    known.update({word: older[word] for word in words if word in older})
-    missing = [word for word in words if word not in known]
-    # Letters and punctuation never share a token, so a word and the marks after it are coded apart.
-    stems = {word: stem for word in missing
-             if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha() and "<|" not in word}
-    parts = {part for word in missing for part in
-             ((stems[word], word[len(stems[word]):]) if word in stems else (word,))}
-    known.update({part: older[part] for part in parts if part in older})
-    parts = [part for part in parts if part not in known]
-    for first in range(0, len(parts), 20_000):
-        some = parts[first:first + 20_000]
-        for part, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[part] = np.array(coded.ids, np.uint32).tobytes()
-    for word, stem in stems.items():
-        known[word] = known[stem] + known[word[len(stem):]]
-    ids = [known[word] for word in words]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    return np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(ids), np.uint32)
 
+from wordtide.llm.bytepairs import pair_model, read_tokenizer
+from wordtide.llm.words import BATCH_BYTES, by_size
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_length: int = 2048, end_id: int = 1) -> DataFrame:
     """One row per piece of a document: its columns but ``text``, and start, length, doc_tokens, ids.
 
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit numbers. The tokenizer
-    must drop white space, so that words can be tokenised one by one. A null or empty text
+    must be one that ``bytepairs`` can read. A null or empty text
     is the end id alone. ``docs`` columns named like the new ones are replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = file.read()
+    spec = read_tokenizer(tokenizer_file)
     added = [StructField(name, LongType()) for name in ("start", "length", "doc_tokens")]
     added.append(StructField("ids", BinaryType()))
     names = {"text", *(field.name for field in added)}
     kept = [field.name for field in docs.schema.fields if field.name not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
-            # The tokenizer lowers case itself, but names of special tokens keep theirs.
-            special = pc.any(pc.match_substring(batch["text"], "<|")).as_py()
-            words = split_words(batch["text"], lower=not special)
-            word_offsets, word_ids = _word_ids(spec, words.dictionary.to_pylist())
-            where, ends = spread(word_offsets, words.codes)
-            ids, ends = word_ids[where], ends[words.offsets]
+        for batch in by_size(batches, "text", 2 * BATCH_BYTES):
+            ends, ids = pair_model(spec).encode(batch["text"])
             tokens = np.diff(ends) + 1
-            ids = np.insert(ids, ends[1:], np.uint32(end_id))
+            ids = np.insert(ids.astype(np.uint32), ends[1:], np.uint32(end_id))
             begin = np.concatenate([[0], np.cumsum(tokens)[:-1]])
             cuts = -(-tokens // sequence_length)
             row = np.repeat(np.arange(len(tokens)), cuts)
