@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import (
     bytepairs,
+    centroids,
     identifiers,
     language_model,
     licenses,
@@ -85,6 +86,11 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_links.link_vectors(_table(spark, folder, "embeddings"))
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster after three rounds of exact k-means with 16 centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learned from nine tenths of them."""
     docs = _table(spark, folder, "documents")
