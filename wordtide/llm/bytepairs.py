@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from wordtide.llm.words import BATCH_BYTES, by_size, split_words, spread, text_bytes
+from wordtide.llm.words import by_size, split_words, spread, text_bytes
 
 _NO_PAIR = np.iinfo(np.int64).max
 #: Letters and marks that never share a token or change each other: text is cut between them.
@@ -268,24 +268,27 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _with(docs: DataFrame, name: str, kind) -> StructType:
-    return StructType([f for f in docs.schema.fields if f.name != name] + [StructField(name, kind)])
-
-
-def encode_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids",
+                  decoded: str | None = None) -> DataFrame:
     """Adds (or replaces) the column ``ids``: each text's token ids, without any added at the ends.
 
     A null or empty text has an empty list. The file is read where this is called and sent to the tasks.
+    With ``decoded``, a column of that name holds what the ids decode to, as ``decode_tokens`` gives it.
     """
     spec = read_tokenizer(tokenizer_file)
+    new = [ids, decoded] if decoded else [ids]
+    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+    schema = StructType([f for f in docs.schema.fields if f.name not in new] + added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, text, 2 * BATCH_BYTES):
+        for batch in by_size(batches, text):
             offsets, found = pair_model(spec).encode(batch[text])
-            batch = batch.drop_columns([ids]) if ids in batch.schema.names else batch
-            yield batch.append_column(ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found)))
+            found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found))
+            batch = batch.drop_columns([name for name in new if name in batch.schema.names])
+            batch = batch.append_column(ids, found)
+            yield batch.append_column(decoded, pair_model(spec).decode(found)) if decoded else batch
 
-    return docs.mapInArrow(run, _with(docs, ids, ArrayType(IntegerType())))
+    return docs.mapInArrow(run, schema)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -303,13 +306,12 @@ def decode_tokens(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
                 part = part.drop_columns([text]) if text in part.schema.names else part
                 yield part.append_column(text, found)
 
-    return docs.mapInArrow(run, _with(docs, text, StringType()))
+    return docs.mapInArrow(run, StructType([f for f in docs.schema.fields if f.name != text] + [StructField(text, StringType())]))
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document: number of ids, and SHA-256 digests of the ids and of the text they decode to."""
-    coded = encode_tokens(docs.select("doc_id", "text"), tokenizer_file).drop("text")
-    coded = decode_tokens(coded, tokenizer_file)
+    coded = encode_tokens(docs.select("doc_id", "text"), tokenizer_file, decoded="decoded")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

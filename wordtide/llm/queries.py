@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordtide.llm import (
     bytepairs,
     centroids,
+    collocations,
     identifiers,
     language_model,
     licenses,
@@ -91,6 +92,11 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
 
 
+def distinctive_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.phrase_collocations(_table(spark, folder, "documents"))
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learned from nine tenths of them."""
     docs = _table(spark, folder, "documents")
