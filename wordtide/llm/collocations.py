@@ -25,6 +25,7 @@ from wordtide.operators.materialize import written
 
 SHARD_BYTES = 8 << 20
 RANGE_TOKENS = 2_000_000  # whose phrases one task merges
+SLICES = 64  # of a language's phrases, which are ranked apart
 LANGUAGE = "und"  # of texts without one
 _BLANK = np.isin(np.arange(256), [0x20, 0x09])
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -302,7 +303,10 @@ def phrase_collocations(docs: DataFrame, least: int = 30, longest: int = 4, shar
     rows = kept[0]
     for more in kept[1:]:
         rows = rows.union(more)
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("cut.score"), F.desc("a"), F.col("phrase")
+    # One language may have most phrases, so its best are found in slices first.
+    in_slice = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))).orderBy(*order)
+    best = rows.withColumn("rank", F.row_number().over(in_slice)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
