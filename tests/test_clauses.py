@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import lines_df
-from wordtide.plans import countfiles, hashtags, incremental
+from wordtide.plans import countfiles, hashtags, incremental, reviews
 from wordtide.sources.reviews import with_review_fields
 from wordtide.streaming import sinks
 
@@ -20,6 +20,32 @@ def test_review_lines_are_one_object_each(spark):
     assert [r.hotel_id for r in rows] == [4242, None, None, None, None, None, None]
 
 
+def test_nested_keys_may_repeat(spark):
+    lines = ['{"title":"a","x":{"k":1,"k":{"j":2,"j":3}},"hotelId":7,"ratings":{"overall":4.5,"overall":4.5}}',
+             '{"title":"a","x":{"k":1,"k":2},"title":"b"}', '{"x":[{"k":1,"k":2}],"text":"\\u00e9 {\\"a\\":1}","title":5}',
+             '{"x":{"k":1,"k":2}} {"b":1}', '{"x":{"k":1,"k":2},"title":\'a\'}', '{"x":{"k":1,"k":NaN}}',
+             '{"text":{"k":1,"k":2},"createdAt":"May 5, 2016"}', '{"x":{"hotelId":5},"hotelId":4242.0}',
+             '{"x":{"hotelId":5.0,"hotelId":5.0},"hotelId":4242}', '{"x":{"k":1,"k":2}']
+    rows = with_review_fields(lines_df(spark, lines), title=True, text=True, created_at=True, hotel_id=True,
+                              rating=True).orderBy("line_id").collect()
+    assert [r.is_object for r in rows] == [True, False, True, False, False, False, True, True, True, False]
+    assert tuple(rows[0])[-5:] == ("a", None, None, 7, 4.5)
+    assert tuple(rows[2])[-5:] == (None, 'é {"a":1}', None, None, None)
+    assert (rows[6].text, rows[6].created_at) == (None, "May 5, 2016")
+    assert [rows[i].hotel_id for i in (7, 8)] == [None, 4242]
+
+
+@pytest.mark.parametrize("build, key, want", [
+    (lambda df: reviews.review_phrase_ranking(df), "phrase", [("so very good here", 1)]),
+    (lambda df: reviews.title_word_ranking(df), "word", [("fine", 1)]),
+    (lambda df: reviews.reviews_per_month(df), "month", [("May", 1)]),
+])
+def test_reviews_with_repeated_nested_keys_count(spark, build, key, want):
+    line = '{"title":"Fine","text":"So very good here","createdAt":"May 5, 2016","author":{"location":"a","location":"b"}}'
+    repeated = line.replace('"title"', '"text":"x","title"')
+    assert [(r[key], r.n) for r in build(lines_df(spark, [line, repeated])).collect()] == want
+
+
 def test_day_parts_hold_their_hours_only(spark):
     lines = lines_df(spark, [POST.format(text=f"#t{h}", hour=h) for h in (18, 20, 23)])
     parts = spark.createDataFrame([("late", 20, 23), ("never", 24, 30), ("turned", 20, 5)],

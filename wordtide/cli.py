@@ -17,90 +17,104 @@ import json
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.times import written_hour
-from wordtide.operators.counting import count_by
-from wordtide.operators.materialize import compute_once
-from wordtide.plans import activity, countfiles, hashtags, landing, phrases, reviews
-from wordtide.plans.postprep import explode_tags, post_hashtags
-from wordtide.sources.posts import with_post_fields
-from wordtide.sources.sinks import write_counts, write_table
-from wordtide.sources.tables import read_lines, read_table
+from wordtide.operators.counting import order_by_key, rank_by_count
+from wordtide.plans import activity, countfiles, hashtags, landing, models, phrases, reviews
+from wordtide.sources.sinks import render_key, write_counts, write_table
+from wordtide.sources.tables import read_table
 
 
 def load_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed lines from Parquet (with a ``line`` column) or from text files."""
-    if path.endswith(".parquet"):
-        return read_table(spark, path, spread_by="line_id")
-    df = read_lines(spark, path)
-    return df.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def run_ranked(counts: DataFrame, key, key_order, counts_dir: str | None, ranked_dir: str,
-               rank_order) -> None:
-    """Write the counts in key order (optional) and the ranking."""
-    counts = counts.persist()
-    if counts_dir:
-        write_counts(counts.orderBy(*key_order), counts_dir, key)
-    write_counts(counts.orderBy(*rank_order), ranked_dir, key)
-    counts.unpersist()
+    """Landed lines from Parquet (whatever the folder's name) or from text files.
 
+    Lines of text files get the columns of landed ones: their file, a position that
+    rises within it, and the time of the file's last change.
+    """
+    start = spark.read.text(path).first()
+    if start and start[0].startswith("PAR1"):  # as every Parquet file does
+        return read_table(spark, path, spread_by="line_id")
+    file = F.col("_metadata")
+    df = spark.read.text(path).select(F.col("value").alias("line"), file["file_path"].alias("source_file"),
+                                      file["file_modification_time"].alias("arrived_at"))
+    position = F.monotonically_increasing_id()
+    return df.withColumns({"line_id": position, "line_no": position})
 
-def night_hashtags(spark: SparkSession, args) -> dict:
-    """Night-time hashtag counts and ranking, with the skipped record count.
 
-    A record is skipped when it lacks the text or time field or its written
-    hour is not an integer; the count is gathered while the files are written.
-    """
-    obs = Observation("night")
-    df = with_post_fields(load_lines(spark, args.input), text=True, created_at=True)
-    df = compute_once(df, hour=written_hour("created_at"))
-    valid = F.col("text").isNotNull() & F.col("created_at").isNotNull() & F.col("hour").isNotNull()
-    df = df.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(~valid).alias("skipped"))
-    night = df.where(valid & F.col("hour").between(*hashtags.NIGHT))
-    counts = count_by(explode_tags(night.select(post_hashtags("text").alias("tags"))), "hashtag")
-    run_ranked(counts, "hashtag", ["hashtag"], args.counts, args.ranked,
-               [F.col("n").desc(), "hashtag"])
-    return dict(obs.get)
+def report(observation: Observation) -> dict:
+    """How many records an analysis read, and how many it skipped for want of a field."""
+    seen = observation.get
+    return {"read": seen["rows"], "skipped": seen["malformed"]}
 
 
-def _simple(build, key: str | tuple[str, ...]):
-    """A job counting with ``build`` and ranking on a (possibly rendered) key.
+def _ranked(build, key: str | tuple[str, ...]):
+    """A job that writes the counts of ``build`` in key order (optional) and ranked.
 
-    ``key`` is a column name or a (template, *columns) tuple rendered with
-    ``format_string``.
+    ``key`` is a column name or a (template, *columns) tuple. Skipped records
+    are counted while the counts are made.
     """
     def job(spark: SparkSession, args) -> dict:
-        k = F.col(key) if isinstance(key, str) else F.format_string(key[0], *key[1:])
-        counts = build(load_lines(spark, args.input), args)
-        run_ranked(counts, k, [k], args.counts, args.ranked, [F.col("n").desc(), k])
-        return {"keys": counts.count()}
+        k = F.col(key) if isinstance(key, str) else render_key(*key)
+        seen = Observation(args.job)
+        counts = build(load_lines(spark, args.input), args, seen).persist()
+        if args.counts:
+            write_counts(order_by_key(counts, k), args.counts, k)
+        write_counts(rank_by_count(counts, k), args.ranked, k)
+        counts.unpersist()
+        return report(seen)
     return job
 
 
 JOBS = {
-    "night-hashtags": night_hashtags,
-    "daily-hashtags": _simple(lambda df, a: hashtags.daily_hashtag_ranking(df),
-                              ("%d %s", "day", "hashtag")),
-    "keyword-phrases": _simple(lambda df, a: phrases.keyword_phrase_counts(df, a.keyword or "ravena"),
-                               "phrase"),
-    "folded-keyword-phrases": _simple(
-        lambda df, a: phrases.keyword_phrase_counts(df, a.keyword or "otavio", fold=True), "phrase"),
-    "title-words": _simple(lambda df, a: reviews.title_word_ranking(df), "word"),
-    "posts-per-hour-day": _simple(lambda df, a: activity.posts_per_hour_day(df),
+    "night-hashtags": _ranked(lambda df, a, seen: hashtags.hashtag_counts(df, hashtags.NIGHT, observation=seen), "hashtag"),
+    "daily-hashtags": _ranked(lambda df, a, seen: hashtags.daily_hashtag_ranking(df, seen),
+                              (hashtags.DAY_KEY, "day", "hashtag")),
+    "keyword-phrases": _ranked(lambda df, a, seen: phrases.keyword_phrase_counts(
+        df, a.keyword or "ravena", observation=seen), "phrase"),
+    "folded-keyword-phrases": _ranked(lambda df, a, seen: phrases.keyword_phrase_counts(
+        df, a.keyword or "otavio", fold=True, observation=seen), "phrase"),
+    "title-words": _ranked(lambda df, a, seen: reviews.title_word_ranking(df, seen), "word"),
+    "posts-per-hour-day": _ranked(lambda df, a, seen: activity.posts_per_hour_day(df, observation=seen),
                                   (activity.HOUR_DAY_KEY, "hour", "day_label")),
-    "reviews-per-month": _simple(lambda df, a: reviews.reviews_per_month(df),
-                                 ("%d %s", "year", "month")),
+    "reviews-per-month": _ranked(lambda df, a, seen: reviews.reviews_per_month(df, observation=seen),
+                                 (reviews.MONTH_KEY, "year", "month")),
 }
 
 
+def day_part_hashtags(spark: SparkSession, args) -> dict:
+    """One ranking for each part of the day, in a folder named for it; ``--parts`` is the table of parts."""
+    seen = Observation(args.job)
+    parts = spark.read.parquet(args.parts)
+    counts = hashtags.day_part_hashtag_ranking(load_lines(spark, args.input), parts, seen).persist()
+    for part in [row["part_name"] for row in parts.select("part_name").distinct().collect()]:
+        own = counts.where(F.col("part_name") == part)
+        write_counts(rank_by_count(own, "hashtag"), f"{args.ranked.rstrip('/')}/{part}", "hashtag")
+    counts.unpersist()
+    return report(seen)
+
+
 def review_phrases(spark: SparkSession, args) -> dict:
     """Review phrases may hold TABs and line breaks, so they are written as Parquet."""
-    ranked = reviews.review_phrase_ranking(load_lines(spark, args.input))
-    write_table(ranked, args.ranked)
-    return {"written": args.ranked}
+    seen = Observation(args.job)
+    write_table(reviews.review_phrase_ranking(load_lines(spark, args.input), seen), args.ranked)
+    return report(seen)
+
+
+def hashtag_windows(spark: SparkSession, args) -> dict:
+    """Hashtags per hour of creation, with the number of posts dropped as late."""
+    seen = Observation(args.job)
+    lines = load_lines(spark, args.input)
+    write_table(hashtags.late_tolerant_hourly_hashtag_windows(lines, observation=seen), args.ranked)
+    return dict(seen.get)
+
+
+def rating_model(spark: SparkSession, args) -> dict:
+    """Predicted ratings of held-out reviews, with their error and that of always guessing the median."""
+    lines = load_lines(spark, args.input)
+    write_table(models.review_rating_model(lines, args.counts), args.ranked)
+    return models.rating_errors(spark.read.parquet(args.ranked), lines)
 
 
-JOBS["review-phrases"] = review_phrases
+JOBS.update({"day-part-hashtags": day_part_hashtags, "review-phrases": review_phrases,
+             "hashtag-windows": hashtag_windows, "rating-model": rating_model})
 
 
 def _landing(split):
@@ -151,8 +165,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wordtide")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input")
-    parser.add_argument("counts", nargs="?", help="folder for counts in key order")
+    parser.add_argument("counts", nargs="?", help="folder for counts in key order (rating-model: for the model)")
     parser.add_argument("ranked", help="folder for the ranking")
+    parser.add_argument("--parts", help="table of day parts for day-part-hashtags")
     parser.add_argument("--keyword", help="keyword, or count folder for count-table-ranking")
     args = parser.parse_args(argv)
     from wordtide.session import build_session

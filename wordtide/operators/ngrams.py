@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def explode_ngrams(df: DataFrame, tokens: str, n: int, keep: Column | None = None,
+def explode_ngrams(df: DataFrame, tokens: str, n: int, keep: Callable[[DataFrame], DataFrame] | None = None,
                    first: str = "first_token", phrase: str = "phrase") -> DataFrame:
     """One row per complete run of ``n`` tokens, overlaps included.
 
-    ``keep`` is a predicate on the ``first`` column (the run's first token),
-    applied before the phrase is built so rejected positions cost nothing.
+    ``keep`` filters on the ``first`` column (the run's first token) before the
+    phrase is built, so rejected positions cost nothing.
     Phrases are tokens joined by single spaces, never trimmed, so empty tokens
     show as doubled spaces.
     """
     if n < 1:
         raise ValueError("phrase length must be at least 1")
     out = df.select("*", F.posexplode_outer(tokens).alias("_pos", first))
-    cond = F.col("_pos") + n <= F.size(tokens)
+    out = out.where(F.col("_pos") + n <= F.size(tokens))
     if keep is not None:
-        cond = cond & keep
-    out = out.where(cond)
+        out = keep(out)
     return (out.withColumn(phrase, F.array_join(F.slice(tokens, F.col("_pos") + 1, n), " "))
             .drop("_pos"))
 

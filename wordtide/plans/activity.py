@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import (post_event_parts, utc_date, utc_hour_start,
                                       written_hour, written_weekday)
 from wordtide.operators.counting import count_by, order_by_key, rank_by_count
+from wordtide.operators.filters import drop_malformed, filter_hours
 from wordtide.operators.materialize import compute_once
 from wordtide.sources.posts import post_fields, with_post_fields
+from wordtide.sources.sinks import render_key
 
 HOUR_DAY_KEY = "%d hora(s) do dia %s"
 
 
-def hour_day_records(lines: DataFrame, squeeze: bool = False) -> DataFrame:
+def hour_day_records(lines: DataFrame, squeeze: bool = False,
+                     observation: Observation | None = None) -> DataFrame:
     """Records with fields 7 and 8 and a written hour 0-23, as (hour, day_label).
 
     Without ``squeeze`` the time is only trimmed, so a space-padded day
     (``Oct  5``) makes token 3 the day; that is the historical behaviour.
     """
     df = with_post_fields(lines, text=False, created_at=True, day_label=True)
-    df = df.where(F.col("created_at").isNotNull() & F.col("day_label").isNotNull())
-    df = compute_once(df, hour=written_hour("created_at", squeeze=squeeze))
-    return df.where(F.col("hour").between(0, 23))
+    df = drop_malformed(df, ["created_at", "day_label"], observation)
+    return filter_hours(compute_once(df, hour=written_hour("created_at", squeeze=squeeze)), 0, 23)
 
 
-def posts_per_hour_day(lines: DataFrame, squeeze: bool = False, ranked: bool = False) -> DataFrame:
+def posts_per_hour_day(lines: DataFrame, squeeze: bool = False, ranked: bool = False,
+                       observation: Observation | None = None) -> DataFrame:
     """Posts per (written hour, day label), in the byte order of the key
     'H hora(s) do dia LABEL' (so hour 11 precedes 5), or by descending count
     with ``ranked``.
 
     Columns: hour, day_label, n.
     """
-    counts = count_by(hour_day_records(lines, squeeze).select("hour", "day_label"),
+    counts = count_by(hour_day_records(lines, squeeze, observation).select("hour", "day_label"),
                       "hour", "day_label")
-    key = F.format_string(HOUR_DAY_KEY, "hour", "day_label")
+    key = render_key(HOUR_DAY_KEY, "hour", "day_label")
     return rank_by_count(counts, key) if ranked else order_by_key(counts, key)
 
 

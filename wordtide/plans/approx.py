@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import is_alphabetic, tokens
+from wordtide.functions.text import tokens
 from wordtide.functions.times import four_digit_year
+from wordtide.operators.filters import keep_alphabetic
 from wordtide.operators.materialize import compute_once
 from wordtide.operators.ngrams import explode_ngrams
 from wordtide.operators.sketches import count_min_candidates, distinct_estimate, heavy_hitters
@@ -46,7 +47,7 @@ def approx_review_phrase_counts(lines: DataFrame, threshold: int = 20) -> DataFr
     """
     df = with_review_fields(lines, text=True).where(F.col("text").isNotNull())
     df = df.select(tokens(F.lower("text")).alias("tokens"))
-    phrases = explode_ngrams(df, "tokens", 4, keep=is_alphabetic("first_token")).select("phrase")
+    phrases = explode_ngrams(df, "tokens", 4, keep=lambda runs: keep_alphabetic(runs, "first_token")).select("phrase")
     return count_min_candidates(phrases, "phrase", threshold).orderBy(F.col("n").desc(), "phrase")
 
 

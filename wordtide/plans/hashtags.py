@@ -8,24 +8,28 @@ within a post included.  ``'#Eleição'`` therefore gives ``'#elei'`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.counting import count_by, rank_by_count, top_k_per_group
+from wordtide.operators.filters import drop_malformed, filter_days
+from wordtide.operators.joins import join_dimension
 from wordtide.operators.materialize import compute_once
 from wordtide.functions.times import post_event_time, utc_hour_start, written_day, written_hour
 from wordtide.operators.dedup import first_delivery
 from wordtide.plans.postprep import explode_tags, hashtag_records, post_hashtags
 from wordtide.sources.posts import with_post_fields
+from wordtide.sources.sinks import render_key
 
 NIGHT = (18, 23)
 ALL_HOURS = (0, 23)
+DAY_KEY = "%d %s"
 
 
 def hashtag_counts(lines: DataFrame, hours: tuple[int, int] | None = ALL_HOURS,
-                   fold: bool = False) -> DataFrame:
+                   fold: bool = False, observation: Observation | None = None) -> DataFrame:
     """(hashtag, n) for records with a written hour in ``hours`` (unsorted)."""
-    occ = explode_tags(hashtag_records(lines, hours=hours, fold=fold).select("tags"))
+    occ = explode_tags(hashtag_records(lines, hours=hours, fold=fold, observation=observation).select("tags"))
     return count_by(occ, "hashtag")
 
 
@@ -48,48 +52,37 @@ def folded_hashtag_ranking(lines: DataFrame) -> DataFrame:
     return rank_by_count(hashtag_counts(lines, ALL_HOURS, fold=True), "hashtag")
 
 
-def day_part_hashtag_ranking(lines: DataFrame, parts: DataFrame) -> DataFrame:
+def day_part_hashtag_ranking(lines: DataFrame, parts: DataFrame,
+                             observation: Observation | None = None) -> DataFrame:
     """Hashtags ranked separately for each named part of the day.
 
-    Occurrences are first counted per (hour, hashtag).  The few distinct hours
-    are matched with the parts' ranges, and the counts then join on the hour,
-    so the range join never touches posts or counts.
+    Occurrences are first counted per (hour, hashtag), and only these counts are
+    matched with the few parts.  ``observation`` reports skipped records.
     Columns: part_name, hashtag, n; by part, n descending, hashtag.
     """
-    occ = explode_tags(hashtag_records(lines, hours=None).select("hour", "tags"))
+    occ = explode_tags(hashtag_records(lines, hours=None, observation=observation).select("hour", "tags"))
     per_hour = count_by(occ, "hour", "hashtag")
-    hours = per_hour.select(F.col("hour").alias("part_hour")).distinct()  # 24 at most
-    within = parts.select("part_name", "first_hour", "last_hour").join(
-        F.broadcast(hours), F.col("part_hour").between(F.col("first_hour"), F.col("last_hour")))
-    joined = per_hour.join(within, F.col("hour") == F.col("part_hour"))
+    joined = join_dimension(per_hour, parts.select("part_name", "first_hour", "last_hour"),
+                            F.col("hour").between(F.col("first_hour"), F.col("last_hour")))
     counts = joined.groupBy("part_name", "hashtag").agg(F.sum("n").alias("n"))
     return counts.orderBy("part_name", F.col("n").desc(), "hashtag")
 
 
-def _daily(lines: DataFrame, all_days: bool) -> DataFrame:
-    df = with_post_fields(lines, text=True, created_at=True)
-    df = df.where(F.col("text").isNotNull() & F.col("created_at").isNotNull())
-    day_tok = written_day("created_at")
-    if all_days:
-        num = F.when(day_tok.rlike(r"\A[0-9]+\z"), day_tok.try_cast("int"))
-        day = F.when(num.between(1, 31), num)
-    else:
-        # The day token must equal one of the strings '1' to '30'.
-        day = F.when(day_tok.isin(*[str(d) for d in range(1, 31)]), day_tok.cast("int"))
-    df = compute_once(df, day=day).where(F.col("day").isNotNull())
-    occ = explode_tags(df.select("day", post_hashtags("text").alias("tags")))
-    counts = count_by(occ, "day", "hashtag")
-    return counts.orderBy(F.col("n").desc(), F.format_string("%d %s", "day", "hashtag"))
+def _daily(lines: DataFrame, all_days: bool, observation: Observation | None = None) -> DataFrame:
+    df = drop_malformed(with_post_fields(lines, text=True, created_at=True), ["text", "created_at"], observation)
+    df = filter_days(compute_once(df, day=written_day("created_at")), all_days=all_days)
+    occ = explode_tags(df.select(F.col("day").cast("int").alias("day"), post_hashtags("text").alias("tags")))
+    return rank_by_count(count_by(occ, "day", "hashtag"), render_key(DAY_KEY, "day", "hashtag"))
 
 
-def daily_hashtag_ranking(lines: DataFrame) -> DataFrame:
+def daily_hashtag_ranking(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """(day of month, hashtag) occurrences in one global ranking.
 
     The day is token 2 of the written time compared as a string with '1' to
     '30', so '01'-'09' and '31' are dropped; months and years merge.
     Columns: day, hashtag, n; n descending, then the key 'day hashtag'.
     """
-    return _daily(lines, all_days=False)
+    return _daily(lines, all_days=False, observation=observation)
 
 
 def daily_hashtag_ranking_all_days(lines: DataFrame) -> DataFrame:

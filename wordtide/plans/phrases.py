@@ -8,11 +8,12 @@ spaces or folded-away characters) still fill phrase slots.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import tokens
 from wordtide.operators.counting import count_by
+from wordtide.operators.filters import drop_malformed, keep_keyword
 from wordtide.operators.joins import join_dimension
 from wordtide.operators.ngrams import explode_ngrams
 from wordtide.plans.postprep import clean_text, folded_text, post_hashtags
@@ -25,14 +26,12 @@ def post_tokens(text: Column | str, fold: bool = False) -> Column:
 
 
 def keyword_phrase_counts(lines: DataFrame, keyword: str, n: int = 4, fold: bool = False,
-                          by: tuple[str, ...] = ()) -> DataFrame:
+                          by: tuple[str, ...] = (), observation: Observation | None = None) -> DataFrame:
     """(by..., phrase, n) counts of phrases led by ``keyword`` (unsorted)."""
     df = with_post_fields(lines, text=True, created_at=False, day_label="day_label" in by)
-    df = df.where(F.col("text").isNotNull())
-    for c in by:
-        df = df.where(F.col(c).isNotNull())
+    df = drop_malformed(df, ["text", *by], observation)
     df = df.select(*by, post_tokens("text", fold).alias("tokens"))
-    phrases = explode_ngrams(df, "tokens", n, keep=F.col("first_token") == F.lit(keyword))
+    phrases = explode_ngrams(df, "tokens", n, keep=lambda runs: keep_keyword(runs, "first_token", keyword))
     return count_by(phrases.select(*by, "phrase"), *by, "phrase")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import fold_ascii, hashtags, normalize_spaces
 from wordtide.functions.times import written_hour
+from wordtide.operators.filters import drop_malformed, filter_hours
 from wordtide.operators.materialize import compute_once
 from wordtide.sources.posts import with_post_fields
 
@@ -33,6 +34,7 @@ def post_hashtags(text: Column | str, fold: bool = False) -> Column:
 
 def hashtag_records(lines: DataFrame, *, hours: tuple[int, int] | None = (0, 23),
                     need_time: bool = True, fold: bool = False,
+                    observation: Observation | None = None,
                     **fields: bool) -> DataFrame:
     """Post records with their hashtags as the array column ``tags``.
 
@@ -40,16 +42,17 @@ def hashtag_records(lines: DataFrame, *, hours: tuple[int, int] | None = (0, 23)
     (token 3 before ':' of the trimmed, collapsed time) that is an integer,
     kept as ``hour``; ``hours`` then restricts it to an inclusive range.
     Extra post fields (``day_label``, ``author``, ``handle``) are added on
-    request; other input columns are kept.
+    request; other input columns are kept. ``observation`` reports skipped records.
     """
     keep_time = need_time or fields.pop("created_at", False)
     df = with_post_fields(lines, text=True, created_at=keep_time, **fields)
-    df = df.where(F.col("text").isNotNull())
     if need_time:
-        df = df.where(F.col("created_at").isNotNull())
-        df = compute_once(df, hour=written_hour("created_at")).where(F.col("hour").isNotNull())
+        df = compute_once(df, hour=written_hour("created_at"))
+        df = drop_malformed(df, ["text", "created_at", "hour"], observation)
         if hours is not None:
-            df = df.where(F.col("hour").between(*hours))
+            df = filter_hours(df, *hours)
+    else:
+        df = drop_malformed(df, ["text"], observation)
     return df.withColumn("tags", post_hashtags("text", fold=fold))
 
 

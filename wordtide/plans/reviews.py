@@ -9,46 +9,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import fold_ascii, is_alphabetic, tokens
+from wordtide.functions.text import fold_ascii, tokens
 from wordtide.functions.times import (four_digit_year, review_date, written_month,
                                       written_year)
-from wordtide.operators.counting import count_by, top_k_per_group
-from wordtide.operators.filters import keep_alphabetic
+from wordtide.operators.counting import count_by, order_by_key, top_k_per_group
+from wordtide.operators.filters import drop_malformed, filter_years, keep_alphabetic
 from wordtide.operators.materialize import compute_once
 from wordtide.operators.ngrams import explode_ngrams, explode_tokens
 from wordtide.plans.phrases import review_terms, term_positions
 from wordtide.sources.reviews import with_review_fields
+from wordtide.sources.sinks import render_key
 
 DEFAULT_YEARS = (2015, 2016, 2017)
+MONTH_KEY = "%d %s"
 
 
-def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False) -> DataFrame:
+def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False,
+                         observation: Observation | None = None) -> DataFrame:
     """(year?, phrase, n): runs of ``n`` tokens whose first token is alphabetic.
 
     The text is lower-cased and split on single spaces only, so line breaks
     and TABs stay inside tokens and 'view!' is a token of its own.
     """
-    df = with_review_fields(lines, text=True, created_at=by_year)
-    df = df.where(F.col("text").isNotNull())
+    df = drop_malformed(with_review_fields(lines, text=True, created_at=by_year), ["text"], observation)
     by: tuple[str, ...] = ()
     if by_year:
         df = compute_once(df, year=four_digit_year("created_at")).where(F.col("year").isNotNull())
         by = ("year",)
     df = df.select(*by, tokens(F.lower("text")).alias("tokens"))
-    phrases = explode_ngrams(df, "tokens", n, keep=is_alphabetic("first_token"))
+    phrases = explode_ngrams(df, "tokens", n, keep=lambda runs: keep_alphabetic(runs, "first_token"))
     return count_by(phrases.select(*by, "phrase"), *by, "phrase")
 
 
-def review_phrase_ranking(lines: DataFrame) -> DataFrame:
+def review_phrase_ranking(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Alphabetic-led four-token phrases of review bodies, ranked.
 
     Phrases may hold TABs or line breaks; write them with
     :func:`wordtide.sources.sinks.write_table`, not as count text lines.
     """
-    return review_phrase_counts(lines, 4).orderBy(F.col("n").desc(), "phrase")
+    return review_phrase_counts(lines, 4, observation=observation).orderBy(F.col("n").desc(), "phrase")
 
 
 def review_ngram_ranking(lines: DataFrame, length: int = 2) -> DataFrame:
@@ -64,10 +66,10 @@ def review_phrase_ranking_by_year(lines: DataFrame) -> DataFrame:
             .orderBy("year", F.col("n").desc(), "phrase"))
 
 
-def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False) -> DataFrame:
+def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False,
+                observation: Observation | None = None) -> DataFrame:
     """One row per alphabetic word of each review title (lower-cased)."""
-    df = with_review_fields(lines, title=True, created_at=year, hotel_id=hotel)
-    df = df.where(F.col("title").isNotNull())
+    df = drop_malformed(with_review_fields(lines, title=True, created_at=year, hotel_id=hotel), ["title"], observation)
     keep: list[str] = []
     if year:
         df = compute_once(df, year=four_digit_year("created_at")).where(F.col("year").isNotNull())
@@ -80,10 +82,10 @@ def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False) ->
     return keep_alphabetic(words, "word")
 
 
-def title_word_ranking(lines: DataFrame) -> DataFrame:
+def title_word_ranking(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Alphabetic title words ranked by occurrences; 'view!', 'très' and '10'
     are not words."""
-    return count_by(title_words(lines), "word").orderBy(F.col("n").desc(), "word")
+    return count_by(title_words(lines, observation=observation), "word").orderBy(F.col("n").desc(), "word")
 
 
 def title_words_per_year(lines: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def title_word_top_k_per_hotel(lines: DataFrame, k: int = 10) -> DataFrame:
     return top.select("hotel_id", F.col("rank").cast("int"), "word", "n")
 
 
-def reviews_per_month(lines: DataFrame, years: Sequence[int] | None = DEFAULT_YEARS) -> DataFrame:
+def reviews_per_month(lines: DataFrame, years: Sequence[int] | None = DEFAULT_YEARS,
+                      observation: Observation | None = None) -> DataFrame:
     """Reviews per (year, month token) in the byte order of 'year month'.
 
     The creation date is split on single spaces without trimming; token 2
@@ -107,15 +110,12 @@ def reviews_per_month(lines: DataFrame, years: Sequence[int] | None = DEFAULT_YE
     ``years`` is None) and token 0 is the month verbatim, so 'Jul' and
     'July' differ and 'May  5, 2017' is dropped.
     """
-    df = with_review_fields(lines, created_at=True).where(F.col("created_at").isNotNull())
-    year_tok = written_year("created_at")
-    if years is None:
-        year = four_digit_year("created_at")
-    else:
-        year = F.when(year_tok.isin(*[str(y) for y in years]), year_tok.cast("int"))
+    df = drop_malformed(with_review_fields(lines, created_at=True), ["created_at"], observation)
+    year = four_digit_year("created_at") if years is None else written_year("created_at")
     df = compute_once(df.select("created_at"), year=year, month=written_month("created_at"))
-    counts = count_by(df.where(F.col("year").isNotNull()), "year", "month")
-    return counts.orderBy(F.format_string("%d %s", "year", "month"))
+    df = df.where(F.col("year").isNotNull()) if years is None else filter_years(df, years)
+    counts = count_by(df.select(F.col("year").cast("int").alias("year"), "month"), "year", "month")
+    return order_by_key(counts, render_key(MONTH_KEY, "year", "month"))
 
 
 def reviews_per_month_all_years(lines: DataFrame) -> DataFrame:

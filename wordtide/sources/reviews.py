@@ -1,9 +1,10 @@
 """JSON-lines review records.
 
-A review line counts only when it is one strict JSON object (RFC 8259, no
-repeated key).  Spark's variant parser rejects single quotes, trailing commas,
-NaN and repeated keys; the brace check rejects arrays, scalars and text
-trailing after the object.  Field values are kept only when they have the
+A review line counts only when it is one strict JSON object (RFC 8259) that
+repeats none of its own keys.  Spark's variant parser rejects single quotes,
+trailing commas, NaN and repeated keys at any depth; the few lines it rejects are
+read a second time, where keys may repeat inside nested objects.  The brace check
+rejects arrays, scalars and text trailing after the object.  Field values are kept only when they have the
 JSON type asked for, so ``true``, numbers, arrays and null never turn into
 text that would be counted.
 """
@@ -18,16 +19,36 @@ from wordtide.operators.materialize import compute_once
 _JSON_WS = "[ \\t\\n\\r]*"
 _OBJECT_SHAPE = r"\A" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + r"\z"
 
+#: The top-level keys that the analyses read, for lines with repeated keys further down.
+_FIELDS = ("title variant, text variant, createdAt variant, hotelId variant, "
+           "ratings struct<overall variant>")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_review(line: Column | str = "line") -> Column:
-    """The line as a variant when it is one strict JSON object, else null."""
+    """The line as a variant when it is one strict JSON object, else null.
+
+    Of an object with repeated keys in a nested one, only the fields that the
+    analyses read are kept.
+    """
     c = F.col(line) if isinstance(line, str) else line
     # Inside an array, text after the object makes the line invalid or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(c.rlike(_OBJECT_SHAPE) & alone, F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.concat(F.lit("["), c, F.lit("]"))
+    parsed = F.try_parse_json(listed)
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(c.rlike(_OBJECT_SHAPE), F.when(parsed.isNull(), _with_nested_repeats(listed)).when(
+        alone, F.try_variant_get(parsed, "$[0]", "variant")))
+
+
+def _with_nested_repeats(listed: Column) -> Column:
+    """The fields of a listed object whose own keys are distinct, else null."""
+    keys = F.transform(F.from_json(listed, "array<map<string,string>>", _STRICT), lambda entry: F.map_keys(entry))
+    own = F.get(keys, F.lit(0))
+    distinct = (F.size(keys) == 1) & (F.size(F.array_distinct(own)) == F.size(own))
+    fields = F.get(F.from_json(listed, f"array<struct<{_FIELDS}>>", _STRICT), F.lit(0))
+    return F.when(distinct, F.try_parse_json(F.to_json(fields)))
 
 
 def json_type(doc: Column | str, key: str) -> Column:
@@ -77,7 +98,7 @@ def with_review_fields(df: DataFrame, line: str = "line", *, title: bool = False
         cols["created_at"] = json_string("_doc", "createdAt")
     if hotel_id:
         # The parser reads 4242.0 as an integer, so the number is checked as written too.
-        written = F.col(line).rlike(r'"hotelId"[ \t\n\r]*:[ \t\n\r]*-?[0-9]+[ \t\n\r]*[,}]')
+        written = F.get_json_object(line, "$.hotelId").rlike(r"\A-?[0-9]+\z")
         cols["hotel_id"] = F.when(written, json_integer("_doc", "hotelId"))
     if rating:
         cols["rating"] = json_number("_doc", "ratings.overall")
