@@ -33,7 +33,7 @@ def test_night_hashtags_job(spark, tmp_path):
 def test_every_ranking_reports_what_it_skipped(spark, tmp_path, job, lines, skipped):
     lines_df(spark, lines).write.parquet(str(tmp_path / "landed lines"))  # found without a suffix
     args = SimpleNamespace(job=job, input=str(tmp_path / "landed lines"), counts=None,
-                           ranked=str(tmp_path / "ranked"), keyword=None)
+                           ranked=str(tmp_path / "ranked"), keyword="dilma")
     report = cli.JOBS[job](spark, args)
     assert report["read"] == len(lines) and 0 < report["skipped"] < len(lines)
     assert skipped in (None, report["skipped"])
@@ -46,8 +46,8 @@ def test_day_part_job_writes_one_ranking_each(spark, tmp_path):
     args = SimpleNamespace(job="day-part-hashtags", input=str(tmp_path / "posts.txt"), parts=str(tmp_path / "parts"),
                            ranked=str(tmp_path / "ranked"))
     assert cli.JOBS["day-part-hashtags"](spark, args)["skipped"] >= 3
-    assert _read_counts(spark, f"{args.ranked}/late") == [("#debate", 3), ("#elei", 1), ("#pad", 1)]
-    assert _read_counts(spark, f"{args.ranked}/noon") == [("#debate", 1), ("#fim", 1)]
+    assert _read_counts(spark, f"{args.ranked}/part_name=late") == [("#debate", 3), ("#elei", 1), ("#pad", 1)]
+    assert _read_counts(spark, f"{args.ranked}/part_name=noon") == [("#debate", 1), ("#fim", 1)]
 
 
 def test_text_files_can_be_landed(spark, tmp_path):

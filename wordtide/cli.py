@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import json
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,14 @@ def load_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report(observation: Observation) -> dict:
-    """How many records an analysis read, and how many it skipped for want of a field."""
-    seen = observation.get
+    """How many records an analysis read, and how many it skipped for want of a field.
+
+    Both are None if it counted nothing: Spark then drops the step that observes.
+    """
+    try:
+        seen = observation.get
+    except Py4JJavaError:
+        return {"read": None, "skipped": None}
     return {"read": seen["rows"], "skipped": seen["malformed"]}
 
 
@@ -80,14 +87,10 @@ JOBS = {
 
 
 def day_part_hashtags(spark: SparkSession, args) -> dict:
-    """One ranking for each part of the day, in a folder named for it; ``--parts`` is the table of parts."""
+    """One ranking for each part of the day, in a folder each; ``--parts`` is the table of parts."""
     seen = Observation(args.job)
-    parts = spark.read.parquet(args.parts)
-    counts = hashtags.day_part_hashtag_ranking(load_lines(spark, args.input), parts, seen).persist()
-    for part in [row["part_name"] for row in parts.select("part_name").distinct().collect()]:
-        own = counts.where(F.col("part_name") == part)
-        write_counts(rank_by_count(own, "hashtag"), f"{args.ranked.rstrip('/')}/{part}", "hashtag")
-    counts.unpersist()
+    ranking = hashtags.day_part_hashtag_ranking(load_lines(spark, args.input), spark.read.parquet(args.parts), seen)
+    write_counts(ranking, args.ranked, "hashtag", partition_by=("part_name",))
     return report(seen)
 
 
