@@ -126,6 +126,39 @@ def test_passages_inside_lines_go(spark):
     assert got == [texts[0], around[1][0] + around[1][1].lstrip(), *texts[2:]]
 
 
+def test_only_passages_of_one_document_go(spark):
+    random.seed(31)
+    words = lambda n: " ".join(str(random.random())[2:8] for _ in range(n))
+    one, two = f"{words(30)}. ", f"{words(30)}. "
+    texts = [f"{words(20)}. {one}{words(20)}.", f"{words(20)}. {two}{words(20)}.", f"{words(9)}. {one}{two}{words(9)}.",
+             f"{words(9)}. {two}{one}{words(9)}.", f"{words(9)}. {one}{two}{words(9)}."]
+    docs = spark.createDataFrame([(f"a-{i}", text, 7, "x") for i, text in enumerate(texts)],
+                                 "doc_id string, text string, _row int, `hash` string")
+    got = line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got][:4] == texts[:4] and {(r._row, r.hash) for r in got} == {(7, "x")}
+    # Both stand side by side in document 2, but their first occurrences are elsewhere.
+    assert got[4].text in (texts[4], texts[4].replace(one + two, ""))
+
+
+def test_removed_passages_equal_a_search_of_all_windows(spark):
+    random.seed(32)
+    words = lambda n: [str(random.random())[2:8] + random.choice(["", "", "", "", "", ".", ".\n", "\n"]) for _ in range(n)]
+    passages = [" ".join(words(random.randint(20, 150))) for _ in range(12)]
+    texts = [" ".join(part for passage in random.sample(passages, 4) for part in (" ".join(words(random.randint(5, 30))), passage))
+             for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, want, gone = set(), 0, 0
+    for text, row in zip(texts, line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()):
+        split, left = text.split(), set(row.text.split())  # no word is twice in one text
+        windows = [tuple(split[i:i + 50]) for i in range(len(split) - 49)]
+        repeated = {word for window in windows if window in seen for word in window}
+        assert {word for word in split if word not in left} <= repeated
+        assert [word for word in split if word in left] == row.text.split()
+        want, gone = want + len(repeated), gone + len(split) - len(left)
+        seen.update(windows)
+    assert 5000 < want and gone > 0.95 * want, gone / want
+
+
 def test_identifiers_by_form_and_by_context(spark, odd_docs, no_docs):
     # Made-up names and numbers.
     texts = [f"Order {'abcdefgh'[i]} customer phone +1 (555) 010-20{i:02d} thanks" for i in range(8)]

@@ -1,10 +1,12 @@
-"""Removing passages that repeat across documents.
-
-A text is cut into pieces after every line and sentence, so a passage is cut alike wherever
-it stands. Pieces that an earlier document has too are joined where they lie side by side, and
-such a run is extended word by word into the pieces around it, as far as they equal those
-around its first occurrence. Passages that are then long enough stay in the first document
-only. Everything runs in Spark's own functions. Pieces are told apart by 96 bits of hash.
+"""Removing passages that repeat across documents, in content-defined chunks of lines.
+
+A text is a list of lines, cut after sentences too. It is divided into chunks where its content
+says so: on both sides of every other line by hash, and where the rolling hash of the last two
+lines' hashes falls on one value in four. Cuts move with the text, so a passage is divided alike
+wherever it stands. A chunk that an earlier document has too shows where both texts may run
+side by side. The lines around its first occurrence are fetched and compared as text, word by word
+at both ends. Where 50 words or more agree without a gap, they stay in the earlier document only.
+Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,98 +17,135 @@ from pyspark.sql import functions as F
 from wordtide.operators.materialize import compute_once
 
 #: After line feeds, and after the space behind a sentence.
-CUTS = r"(?<=\n)(?!\n)|(?<=[.!?] )(?![ \n])"
+CUTS = r"(?<=\n)|(?<=[.!?] )"
+CUT_EVERY = 4  # rolling hashes
+LEAST_CHARACTERS = 24  # of a chunk that is looked up; "The end." is in many documents
 LEAST_WORDS = 50  # of a repeated passage; shorter ones repeat by chance
+AROUND = 6  # lines compared before the first and after the last chunk in common
+SLICES = 64  # tasks that may fetch one passage for its copies
 
 
-def pieces(text: str = "text") -> Column:
+def split_lines(text: str = "text") -> Column:
     """The lines and sentences of a text with the white space after them; joined they give it again."""
     return F.split(text, CUTS, -1)
 
 
-def _owner() -> Column:
-    return F.coalesce("doc_id", F.xxhash64("text"))
+def _plain(line: Column) -> Column:
+    return F.rtrim(F.translate(line, "\n", " "))
 
 
-def _words(piece: Column) -> Column:
-    return F.split(F.rtrim(F.translate(piece, "\n", " ")), " ")
+def _chunks(rows: DataFrame) -> DataFrame:
+    """The chunks of all texts that are worth looking up: _owner, _row, hash, start and end."""
+    rows = compute_once(rows.select("_owner", "_row", "text"), _lines=split_lines())
+    rows = compute_once(rows, _hashes=F.transform("_lines", lambda line: F.xxhash64(_plain(line))))
+    at = lambda i: F.get("_hashes", i)
+    odd = lambda h: h.bitwiseAND(F.lit(1)) == 1
 
+    def ends(h: Column, i: Column) -> Column:
+        rolled = F.pmod(F.xxhash64(at(i - 1), h), F.lit(CUT_EVERY)) == 0
+        return F.when(~odd(h) | ~F.coalesce(odd(at(i + 1)), F.lit(False)) | rolled, i)
+
+    rows = compute_once(rows, _ends=F.array_compact(F.transform("_hashes", ends)))
+
+    def chunk(end: Column, k: Column) -> Column:
+        start = F.when(k == 0, 0).otherwise(F.get("_ends", k - 1) + 1)
+        return F.struct(_plain(F.array_join(F.slice("_lines", start + 1, end - start + 1), "")).alias("text"),
+                        start.alias("start"), end.alias("end"))
+
+    found = rows.select("_owner", "_row", F.explode(F.transform("_ends", chunk)).alias("chunk"))
+    return found.where(F.length("chunk.text") >= LEAST_CHARACTERS).select(
+        "_owner", "_row", F.xxhash64("chunk.text").alias("hash"), "chunk.start", "chunk.end")
 
-def _shared(a: Column, b: Column) -> Column:
-    """How many words two lists have in common from the start."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
 
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    """Per row: lines of earlier documents, and where they would stand in its own text (``at``)."""
+    chunks = _chunks(rows)
+    repeated = (chunks.groupBy("hash").agg(F.min(F.struct("_owner", "_row", "start")).alias("first"), F.max("_owner").alias("last"))
+                .where("first._owner < last").select("hash", "first"))
+    # Chunks equally far from their first occurrences belong to one passage.
+    shared = (chunks.join(repeated, "hash").where("_owner != first._owner")
+              .groupBy("_owner", "_row", F.col("first._row").alias("source"), (F.col("first.start") - F.col("start")).alias("shift"))
+              .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    shared = shared.select("_owner", "_row", "source", "shift", F.pmod("_row", F.lit(SLICES)).alias("slice"),
+                           F.greatest(F.col("start") + F.col("shift") - AROUND, F.lit(0)).alias("from"),
+                           (F.col("end") + F.col("shift") + AROUND).alias("to"))
+    place = ["source", "slice", "from", "to"]
+    # With the owner, this join needs the same columns as the last one, so texts are dealt out once for both.
+    texts = rows.select(F.col("_row").alias("source"), F.col("_owner").alias("earlier"), "text")
+    found = shared.select(place).distinct().join(texts, "source").select(
+        *place, "earlier", F.slice(split_lines(), F.col("from") + 1, F.col("to") - F.col("from") + 1).alias("lines"))
+    return shared.join(found, place).where("earlier < _owner").groupBy("_row").agg(
+        F.collect_set(F.struct((F.col("from") - F.col("shift")).alias("at"), "lines")).alias("_others"))
 
-def _first_neighbours(repeated: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each repeated piece: the owner of its first occurrence and the pieces before and after it."""
-    wanted = repeated.groupBy(F.col("first._row").alias("_row")).agg(
-        F.collect_list(F.struct("hash", "check", F.col("first._place").alias("at"))).alias("wanted"))
-    found = compute_once(texts.join(wanted, "_row"), _pieces=pieces())
-    near = lambda i: F.when(i >= 0, F.get("_pieces", i))
-    return found.select(_owner().alias("first"), "_pieces", F.explode("wanted").alias("w")).select(
-        "w.hash", "w.check", "first", near(F.col("w.at") - 1).alias("before"),
-        near(F.col("w.at") + 1).alias("after"))
+
+def _words(line: Column) -> Column:
+    return F.split(_plain(line), " ")
+
+
+def _common(a: Column, b: Column) -> Column:
+    """How many words two lists have in common from the start."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(a.isNull() | b.isNull(), 0).when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
+
+
+def _passages(other: Column) -> Column:
+    """Runs of a text's own lines that equal ``other``, with the characters that also agree beside them."""
+    line = lambda name, i: F.when(i >= 0, F.get(name, i))
+    own = lambda i: line(F.col("_lines"), other["at"] + i)
+    theirs = lambda i: line(other["lines"], i)
+    size = F.size(other["lines"])
+    differs = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~_plain(own(i)).eqNullSafe(_plain(theirs(i))))
+    bounds = F.concat(F.array(F.lit(-1)), differs, F.array(size))
+
+    def run(bound: Column, k: Column) -> Column:
+        next_ = F.get(bounds, k + 1)
+        inside = F.slice("_lines", F.greatest(other["at"] + bound + 2, F.lit(1)), F.greatest(next_ - bound - 1, F.lit(0)))
+        left, right = _words(own(bound)), _words(own(next_))
+        before = _common(F.reverse(left), F.reverse(_words(theirs(bound))))
+        after = _common(right, _words(theirs(next_)))
+        blank = F.length(own(bound)) - F.length(_plain(own(bound)))
+        left, right = F.slice(F.reverse(left), 1, before), F.slice(right, 1, after)
+        count = lambda some: F.coalesce(F.size(F.array_remove(some, "")), F.lit(0))
+        words = F.aggregate(inside, F.lit(0), lambda n, x: n + count(_words(x)))
+        joined = lambda some: F.length(F.array_join(some, " "))
+        return F.struct((other["at"] + bound + 1).alias("start"), (other["at"] + next_ - 1).alias("end"),
+                        (words + count(left) + count(right)).alias("words"),
+                        F.when(before > 0, joined(left) + blank).otherwise(0).alias("before"),
+                        F.when(after > 0, joined(right) + 1).otherwise(0).alias("after"))
+
+    runs = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), run)
+    return F.filter(runs, lambda r: (r["end"] >= r["start"]) & (r["words"] >= LEAST_WORDS))
 
 
 def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> DataFrame:
     """Documents (doc_id, text and others) without the passages that earlier documents have.
 
-    "Earlier" goes by doc_id; rows with one id count as one document, and a row without id
-    is named by its text's hash. A passage has LEAST_WORDS words or more, among them a whole
-    line or sentence. Adds ``removed``, the number of lines and sentences taken out whole. Where
-    it is 0 the text is unchanged; a text may become empty; a null text stays null.
+    "Earlier" goes by doc_id; rows with one id count as one document, and a row without id is
+    named by its text's hash. A passage has LEAST_WORDS words or more and stands in one
+    earlier document in the same order. It is found if it holds a whole chunk whose first occurrence is
+    there too. Adds ``removed``, the number of lines and sentences taken out whole. Where it
+    is 0 the text is unchanged; a text may become empty; a null text stays null. Other columns stay
+    as they are, whatever their names.
     """
     docs = docs.drop(removed)
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = (rows.select(_owner().alias("_owner"), "_row",
-                         F.posexplode(pieces()).alias("_place", "piece")))
-    plain = F.rtrim(F.translate("piece", "\n", " "))
-    found = compute_once(found, _plain=plain).select(
-        "_owner", "_row", "_place", F.size(F.split("_plain", " ")).alias("words"),
-        F.xxhash64("_plain").alias("hash"), F.hash("_plain").alias("check")).where("_plain != ''")
-    repeated = (found.groupBy("hash", "check")
-                .agg(F.min(F.struct("_owner", "_row", "_place")).alias("first"), F.max("_owner").alias("last"))
-                .where("first._owner < last"))
-    # The texts are dealt out by row once, for this join and the last one.
-    again = (found.join(_first_neighbours(repeated, rows.select("doc_id", "text", "_row")), ["hash", "check"])
-             .where("_owner != first"))
-    # Places side by side are equally far ahead of their position in the sorted list.
-    runs = (again.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_place", "words", "before", "after"))).alias("again"))
-            .select("_row", F.posexplode("again").alias("position", "piece"))
-            .groupBy("_row", (F.col("piece._place") - F.col("position")).alias("run"))
-            .agg(F.min("piece._place").alias("start"), F.max("piece._place").alias("end"), F.sum("piece.words").alias("words"),
-                 F.min_by("piece.before", "piece._place").alias("before"), F.max_by("piece.after", "piece._place").alias("after"))
-            .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "words", "before", "after"))).alias("_runs")))
-    joined = compute_once(rows.join(runs, "_row", "left"), _pieces=F.when(F.col("_runs").isNotNull(), pieces()))
-    joined = compute_once(joined, _gone=F.filter(F.transform("_runs", _extended), lambda r: r["words"] >= LEAST_WORDS))
-    count = F.aggregate("_gone", F.lit(0), lambda n, r: n + r["end"] - r["start"] + 1)
-    return joined.withColumns({"text": F.when(F.size("_gone") > 0, _rest()).otherwise(F.col("text")),
-                               removed: F.coalesce(count, F.lit(0))}).select(*docs.columns, removed)
-
-
-def _extended(run: Column) -> Column:
-    """A run with the characters that belong to it in the pieces before and after, and all its words."""
-    piece = lambda i: F.coalesce(F.when(i >= 0, F.get("_pieces", i)), F.lit(""))
-    left, right = piece(run["start"] - 1), piece(run["end"] + 1)
-    own_left, own_right = F.reverse(_words(left)), _words(right)
-    before = F.when((left == "") | run["before"].isNull(), 0).otherwise(_shared(own_left, F.reverse(_words(run["before"]))))
-    after = F.when((right == "") | run["after"].isNull(), 0).otherwise(_shared(own_right, _words(run["after"])))
-    size = lambda words, n: F.length(F.array_join(F.slice(words, 1, n), " "))
-    blank = F.length(left) - F.length(F.rtrim(F.translate(left, "\n", " ")))
-    return F.struct(
-        run["start"].alias("start"), run["end"].alias("end"), (run["words"] + before + after).alias("words"),
-        F.when(before > 0, size(own_left, before) + blank).otherwise(0).alias("before"),
-        F.when(after == 0, 0).when(after == F.size(own_right), F.length(right)).otherwise(size(own_right, after) + 1).alias("after"))
-
-
-def _rest() -> Column:
-    """What lies between the passages that go."""
-    def between(i: Column) -> Column:
-        last, next_ = F.get("_gone", i - 1), F.get("_gone", i)
-        start = F.when(i > 0, last["end"] + 1).otherwise(0)
-        end = F.coalesce(next_["start"], F.size("_pieces"))
-        text = F.array_join(F.slice("_pieces", start + 1, end - start), "")
-        skip = F.when(i > 0, last["after"]).otherwise(0)
-        return F.substring(text, skip + 1, F.greatest(F.length(text) - skip - F.coalesce(next_["before"], F.lit(0)), F.lit(0)))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.size("_gone")), between), "")
+    kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"),
+                       F.coalesce(F.col("doc_id").cast(kind), F.xxhash64("text").cast(kind)).alias("_owner"),
+                       *([F.struct(*[F.col(f"`{name}`") for name in others]).alias("_rest")] if others else []))
+    joined = rows.join(_side_by_side(rows), "_row", "left")
+    joined = compute_once(joined, _lines=F.when(F.col("_others").isNotNull(), split_lines()))
+    joined = compute_once(joined, _gone=F.flatten(F.transform("_others", _passages)))
+    inside = lambda i: F.exists("_gone", lambda r: i.between(r["start"], r["end"]))
+    most = lambda name, fits: F.coalesce(F.array_max(F.transform(F.filter("_gone", fits), lambda r: r[name])), F.lit(0))
+
+    def rest(line: Column, i: Column) -> Column:
+        first, last = most("after", lambda r: r["end"] + 1 == i), most("before", lambda r: r["start"] - 1 == i)
+        return F.when(inside(i), "").otherwise(F.substring(line, first + 1, F.greatest(F.length(line) - first - last, F.lit(0))))
+
+    some = F.coalesce(F.size("_gone") > 0, F.lit(False))
+    joined = compute_once(joined, _text=F.when(some, F.array_join(F.transform("_lines", rest), "")).otherwise(F.col("text")),
+                          _count=F.when(some, F.size(F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), inside))).otherwise(0))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("_text").alias("text")}
+    return joined.select(*[columns.get(name, F.col("_rest")[name].alias(name) if others else None) for name in docs.columns],
+                         F.col("_count").alias(removed))
