@@ -142,7 +142,7 @@ def test_only_passages_of_one_document_go(spark):
 
 def test_removed_passages_equal_a_search_of_all_windows(spark):
     random.seed(32)
-    words = lambda n: [str(random.random())[2:8] + random.choice(["", "", "", "", "", ".", ".\n", "\n"]) for _ in range(n)]
+    words = lambda n: [str(random.random())[2:14] + random.choice(["", "", "", "", "", ".", ".\n", "\n"]) for _ in range(n)]
     passages = [" ".join(words(random.randint(20, 150))) for _ in range(12)]
     texts = [" ".join(part for passage in random.sample(passages, 4) for part in (" ".join(words(random.randint(5, 30))), passage))
              for _ in range(80)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.materialize import compute_once
+from wordtide.operators.materialize import compute_once, written
 
 #: After line feeds, and after the space behind a sentence.
 CUTS = r"(?<=\n)|(?<=[.!?] )"
@@ -31,7 +31,7 @@ def split_lines(text: str = "text") -> Column:
 
 
 def _plain(line: Column) -> Column:
-    return F.rtrim(F.translate(line, "\n", " "))
+    return F.rtrim(line, F.lit(" \n"))
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
@@ -49,17 +49,18 @@ def _chunks(rows: DataFrame) -> DataFrame:
 
     def chunk(end: Column, k: Column) -> Column:
         start = F.when(k == 0, 0).otherwise(F.get("_ends", k - 1) + 1)
-        return F.struct(_plain(F.array_join(F.slice("_lines", start + 1, end - start + 1), "")).alias("text"),
-                        start.alias("start"), end.alias("end"))
+        part = lambda name: F.slice(name, start + 1, end - start + 1)
+        return F.struct(F.xxhash64(part("_hashes")).alias("hash"), start.alias("start"), end.alias("end"),
+                        F.length(F.array_join(part("_lines"), "")).alias("length"))
 
     found = rows.select("_owner", "_row", F.explode(F.transform("_ends", chunk)).alias("chunk"))
-    return found.where(F.length("chunk.text") >= LEAST_CHARACTERS).select(
-        "_owner", "_row", F.xxhash64("chunk.text").alias("hash"), "chunk.start", "chunk.end")
+    return found.where(F.col("chunk.length") >= LEAST_CHARACTERS).select(
+        "_owner", "_row", "chunk.hash", "chunk.start", "chunk.end")
 
 
 def _side_by_side(rows: DataFrame) -> DataFrame:
     """Per row: lines of earlier documents, and where they would stand in its own text (``at``)."""
-    chunks = _chunks(rows)
+    chunks = written(_chunks(rows))
     repeated = (chunks.groupBy("hash").agg(F.min(F.struct("_owner", "_row", "start")).alias("first"), F.max("_owner").alias("last"))
                 .where("first._owner < last").select("hash", "first"))
     # Chunks equally far from their first occurrences belong to one passage.
@@ -88,6 +89,11 @@ def _common(a: Column, b: Column) -> Column:
     return F.when(a.isNull() | b.isNull(), 0).when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` for an expression that takes it many times: computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _passages(other: Column) -> Column:
     """Runs of a text's own lines that equal ``other``, with the characters that also agree beside them."""
     line = lambda name, i: F.when(i >= 0, F.get(name, i))
@@ -95,26 +101,29 @@ def _passages(other: Column) -> Column:
     theirs = lambda i: line(other["lines"], i)
     size = F.size(other["lines"])
     differs = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~_plain(own(i)).eqNullSafe(_plain(theirs(i))))
-    bounds = F.concat(F.array(F.lit(-1)), differs, F.array(size))
-
-    def run(bound: Column, k: Column) -> Column:
-        next_ = F.get(bounds, k + 1)
-        inside = F.slice("_lines", F.greatest(other["at"] + bound + 2, F.lit(1)), F.greatest(next_ - bound - 1, F.lit(0)))
-        left, right = _words(own(bound)), _words(own(next_))
-        before = _common(F.reverse(left), F.reverse(_words(theirs(bound))))
-        after = _common(right, _words(theirs(next_)))
-        blank = F.length(own(bound)) - F.length(_plain(own(bound)))
-        left, right = F.slice(F.reverse(left), 1, before), F.slice(right, 1, after)
-        count = lambda some: F.coalesce(F.size(F.array_remove(some, "")), F.lit(0))
+
+    def run(last: Column, next_: Column) -> Column:
+        """What lies between two lines that differ."""
+        inside = F.slice("_lines", other["at"] + last + 2, next_ - last - 1)
+        count = lambda some: F.size(F.array_remove(some, ""))
         words = F.aggregate(inside, F.lit(0), lambda n, x: n + count(_words(x)))
+        common = lambda a, b: F.coalesce(F.slice(a, 1, _common(a, b)), F.array().cast("array<string>"))
+        left = common(F.reverse(_words(own(last))), F.reverse(_words(theirs(last))))
+        right = common(_words(own(next_)), _words(theirs(next_)))
+        blank = F.length(own(last)) - F.length(_plain(own(last)))
         joined = lambda some: F.length(F.array_join(some, " "))
-        return F.struct((other["at"] + bound + 1).alias("start"), (other["at"] + next_ - 1).alias("end"),
-                        (words + count(left) + count(right)).alias("words"),
-                        F.when(before > 0, joined(left) + blank).otherwise(0).alias("before"),
-                        F.when(after > 0, joined(right) + 1).otherwise(0).alias("after"))
-
-    runs = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), run)
-    return F.filter(runs, lambda r: (r["end"] >= r["start"]) & (r["words"] >= LEAST_WORDS))
+        return _once(F.struct(left.alias("left"), right.alias("right")), lambda beside: F.struct(
+            (other["at"] + last + 1).alias("start"), (other["at"] + next_ - 1).alias("end"),
+            (words + count(beside["left"]) + count(beside["right"])).alias("words"),
+            F.when(F.size(beside["left"]) > 0, joined(beside["left"]) + blank).otherwise(0).alias("before"),
+            F.when(F.size(beside["right"]) > 0, joined(beside["right"]) + 1).otherwise(0).alias("after")))
+
+    def runs(bounds: Column) -> Column:
+        pairs = F.transform(bounds, lambda last, k: F.struct(last.alias("last"), F.get(bounds, k + 1).alias("next")))
+        return F.transform(F.filter(pairs, lambda p: p["next"] - p["last"] > 1), lambda p: run(p["last"], p["next"]))
+
+    found = _once(F.concat(F.array(F.lit(-1)), differs, F.array(size)), runs)
+    return F.filter(found, lambda r: r["words"] >= LEAST_WORDS)
 
 
 def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> DataFrame:
