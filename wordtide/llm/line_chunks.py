@@ -35,8 +35,8 @@ def _plain(line: Column) -> Column:
 
 
 def _chunks(rows: DataFrame) -> DataFrame:
-    """The chunks of all texts that are worth looking up: _owner, _row, hash, start and end."""
-    rows = compute_once(rows.select("_owner", "_row", "text"), _lines=split_lines())
+    """The chunks of all texts that are worth looking up: _owner, hash, start and end."""
+    rows = compute_once(rows.select("_owner", "text"), _lines=split_lines())
     rows = compute_once(rows, _hashes=F.transform("_lines", lambda line: F.xxhash64(_plain(line))))
     at = lambda i: F.get("_hashes", i)
     odd = lambda h: h.bitwiseAND(F.lit(1)) == 1
@@ -53,30 +53,31 @@ def _chunks(rows: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(part("_hashes")).alias("hash"), start.alias("start"), end.alias("end"),
                         F.length(F.array_join(part("_lines"), "")).alias("length"))
 
-    found = rows.select("_owner", "_row", F.explode(F.transform("_ends", chunk)).alias("chunk"))
+    found = rows.select("_owner", F.explode(F.transform("_ends", chunk)).alias("chunk"))
     return found.where(F.col("chunk.length") >= LEAST_CHARACTERS).select(
-        "_owner", "_row", "chunk.hash", "chunk.start", "chunk.end")
+        "_owner", "chunk.hash", "chunk.start", "chunk.end")
 
 
 def _side_by_side(rows: DataFrame) -> DataFrame:
-    """Per row: lines of earlier documents, and where they would stand in its own text (``at``)."""
+    """Per document: lines of earlier ones, and where they would stand in its own text (``at``)."""
     chunks = written(_chunks(rows))
-    repeated = (chunks.groupBy("hash").agg(F.min(F.struct("_owner", "_row", "start")).alias("first"), F.max("_owner").alias("last"))
+    repeated = (chunks.groupBy("hash").agg(F.min(F.struct("_owner", "start")).alias("first"), F.max("_owner").alias("last"))
                 .where("first._owner < last").select("hash", "first"))
     # Chunks equally far from their first occurrences belong to one passage.
+    shift = F.col("first.start") - F.col("start")
     shared = (chunks.join(repeated, "hash").where("_owner != first._owner")
-              .groupBy("_owner", "_row", F.col("first._row").alias("source"), (F.col("first.start") - F.col("start")).alias("shift"))
+              .groupBy("_owner", F.col("first._owner").alias("source"), shift.alias("shift"))
               .agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    shared = shared.select("_owner", "_row", "source", "shift", F.pmod("_row", F.lit(SLICES)).alias("slice"),
-                           F.greatest(F.col("start") + F.col("shift") - AROUND, F.lit(0)).alias("from"),
-                           (F.col("end") + F.col("shift") + AROUND).alias("to"))
+    shared = written(shared.select(
+        F.col("_owner").alias("later"), "source", "shift", F.pmod(F.xxhash64("_owner"), F.lit(SLICES)).alias("slice"),
+        F.greatest(F.col("start") + F.col("shift") - AROUND, F.lit(0)).alias("from"),
+        (F.col("end") + F.col("shift") + AROUND).alias("to")))
     place = ["source", "slice", "from", "to"]
-    # With the owner, this join needs the same columns as the last one, so texts are dealt out once for both.
-    texts = rows.select(F.col("_row").alias("source"), F.col("_owner").alias("earlier"), "text")
-    found = shared.select(place).distinct().join(texts, "source").select(
-        *place, "earlier", F.slice(split_lines(), F.col("from") + 1, F.col("to") - F.col("from") + 1).alias("lines"))
-    return shared.join(found, place).where("earlier < _owner").groupBy("_row").agg(
-        F.collect_set(F.struct((F.col("from") - F.col("shift")).alias("at"), "lines")).alias("_others"))
+    # These are the rows and columns of the last join too, so the texts are dealt out once for both.
+    found = rows.join(shared.select(place).distinct(), F.col("_owner") == F.col("source")).select(
+        *place, "doc_id", F.slice(split_lines(), F.col("from") + 1, F.col("to") - F.col("from") + 1).alias("lines"))
+    return shared.join(found, place).groupBy(F.col("later").alias("_owner")).agg(
+        F.collect_set(F.struct((F.col("from") - F.col("shift")).alias("at"), "lines", "doc_id")).alias("_others"))
 
 
 def _words(line: Column) -> Column:
@@ -139,10 +140,9 @@ def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> Da
     docs = docs.drop(removed)
     kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"),
-                       F.coalesce(F.col("doc_id").cast(kind), F.xxhash64("text").cast(kind)).alias("_owner"),
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast(kind), F.xxhash64("text").cast(kind)).alias("_owner"),
                        *([F.struct(*[F.col(f"`{name}`") for name in others]).alias("_rest")] if others else []))
-    joined = rows.join(_side_by_side(rows), "_row", "left")
+    joined = rows.join(_side_by_side(rows), "_owner", "left")
     joined = compute_once(joined, _lines=F.when(F.col("_others").isNotNull(), split_lines()))
     joined = compute_once(joined, _gone=F.flatten(F.transform("_others", _passages)))
     inside = lambda i: F.exists("_gone", lambda r: i.between(r["start"], r["end"]))
