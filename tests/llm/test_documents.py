@@ -176,6 +176,15 @@ def test_identifiers_by_form_and_by_context(spark, odd_docs, no_docs):
     assert identifiers.identifier_report(no_docs).count() == 0
 
 
+def test_other_columns_stay_whatever_their_names(spark):
+    # The text's address is made up.
+    docs = spark.createDataFrame([(1, "mail a.b@example.org", 7, "b", [1], "r"), (2, "", None, None, None, None)],
+                                 "doc_id long, text string, _row int, base string, spans array<int>, `_owner` string")
+    for stage in (identifiers.mask_identifiers, simhash.one_of_each, line_chunks.drop_repeated_chunks):
+        rows = stage(docs).orderBy("doc_id").collect()
+        assert [tuple(r)[2:6] for r in rows] == [(7, "b", [1], "r"), (None,) * 4] and rows[0].__fields__[:6] == docs.columns
+
+
 def test_identifiers_of_several_tokens_and_local_addresses(spark):
     # Made-up names and numbers.
     names = "abcdefghijklmnopqrst"

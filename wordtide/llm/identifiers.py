@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from wordtide.llm.columns import restored, set_aside
 from wordtide.llm.words import by_size, text_bytes
 from wordtide.operators.materialize import written
 
@@ -195,7 +196,7 @@ def _in_order(spans: Column) -> Column:
 
 def mask_identifiers(docs: DataFrame) -> DataFrame:
     """Documents whose identifiers are replaced by their kind in angle brackets, as in ``<email>``."""
-    found = find_identifiers(docs).drop("base")
+    found = find_identifiers(set_aside(docs, "text")).drop("base")
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -208,8 +209,9 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
             return "".join(parts) + text[at:]
         return pd.Series([one(*row) for row in zip(texts, spans)], dtype=object)
 
-    clean = found.where(F.size("spans") == 0).select(*docs.columns)
-    return clean.union(found.where(F.size("spans") > 0).withColumn("text", masked("text", "spans")).select(*docs.columns))
+    clean = restored(found.where(F.size("spans") == 0), docs, "text")
+    changed = found.where(F.size("spans") > 0).withColumn("text", masked("text", "spans"))
+    return clean.union(restored(changed, docs, "text"))
 
 
 def identifier_report(docs: DataFrame) -> DataFrame:

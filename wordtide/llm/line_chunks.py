@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.llm.columns import restored, set_aside
 from wordtide.operators.materialize import compute_once, written
 
 #: After line feeds, and after the space behind a sentence.
@@ -139,9 +140,8 @@ def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> Da
     """
     docs = docs.drop(removed)
     kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast(kind), F.xxhash64("text").cast(kind)).alias("_owner"),
-                       *([F.struct(*[F.col(f"`{name}`") for name in others]).alias("_rest")] if others else []))
+    rows = set_aside(docs, "doc_id", "text").withColumn(
+        "_owner", F.coalesce(F.col("doc_id").cast(kind), F.xxhash64("text").cast(kind)))
     joined = rows.join(_side_by_side(rows), "_owner", "left")
     joined = compute_once(joined, _lines=F.when(F.col("_others").isNotNull(), split_lines()))
     joined = compute_once(joined, _gone=F.flatten(F.transform("_others", _passages)))
@@ -155,6 +155,6 @@ def drop_repeated_chunks(docs: DataFrame, removed: str = "removed_chunks") -> Da
     some = F.coalesce(F.size("_gone") > 0, F.lit(False))
     joined = compute_once(joined, _text=F.when(some, F.array_join(F.transform("_lines", rest), "")).otherwise(F.col("text")),
                           _count=F.when(some, F.size(F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), inside))).otherwise(0))
-    columns = {"doc_id": F.col("doc_id"), "text": F.col("_text").alias("text")}
-    return joined.select(*[columns.get(name, F.col("_rest")[name].alias(name) if others else None) for name in docs.columns],
-                         F.col("_count").alias(removed))
+    joined = joined.withColumns({"text": F.col("_text"), "_rest": F.struct(
+        *([F.col("_rest.*")] if "_rest" in joined.columns else []), F.col("_count").alias(removed))})
+    return restored(joined, docs.withColumn(removed, F.lit(0)), "doc_id", "text")

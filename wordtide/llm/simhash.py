@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wordtide.llm.columns import restored, set_aside
 from wordtide.llm.words import LOWER, SPACE, by_size, text_bytes
 from wordtide.operators.graph import connected_components
 from wordtide.operators.materialize import written
@@ -166,5 +167,5 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFra
     """One row of each group of near duplicates: the one with the smallest doc_id."""
     chosen = (_grouped(docs, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
               .groupBy("component").agg(F.min("_row").alias("_row")).select("_row"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(chosen, "_row", "left_semi")
-    return rows.dropDuplicates(["_row"]).select(*docs.columns)
+    rows = set_aside(docs, "doc_id", "text").withColumn("_row", F.xxhash64("doc_id", "text")).join(chosen, "_row", "left_semi")
+    return restored(rows.dropDuplicates(["_row"]), docs, "doc_id", "text")
