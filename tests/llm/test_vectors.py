@@ -3,7 +3,7 @@
 import numpy as np
 
 from wordtide.llm.neighbours import nearest
-from wordtide.llm.vector_links import link_vectors
+from wordtide.llm.vector_links import link_recall, link_vectors
 
 KIND = "vec_id long, embedding array<float>"
 
@@ -46,3 +46,18 @@ def test_links(spark):
     assert {got[i].component_id for i in range(100, 200)} == {100} and got[300].n_links == 19
     assert all(got[i].n_links == 0 and got[i].kept for i in range(9001, 9008)) and len(got) == len(rows) + 8
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_links_of_pairs_between_many_shards(spark):
+    random = np.random.default_rng(5)
+    first, away = (x / np.linalg.norm(x, axis=1)[:, None] for x in random.standard_normal((2, 10_000, 64)))
+    away -= (away * first).sum(1)[:, None] * first
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    second = 0.955 * first + np.sqrt(1 - 0.955 ** 2) * away
+    rows = [(i, r.tolist()) for i, r in enumerate(np.vstack([first, second]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = link_vectors(table, shard_rows=150)  # 400 centres
+    found = found.cache()
+    assert link_recall(found) == 1 and found.where("audited_links is not null").count() == 4000
+    assert found.where("n_links = 1 and component_id = vec_id % 10000").count() >= 19_998
+    found.unpersist()

@@ -1,6 +1,8 @@
 """Near-duplicate vectors by cosine, found by walking a graph of near neighbours.
 
-Vectors are put in the shards of their nearest centres, so shards overlap. In each shard
+Vectors are put in the shards of their nearest centres, so shards overlap. By how much
+is measured: a set of vectors is compared with all rows, and every vector goes to as many
+shards as it takes for their links to meet in one. In each shard
 every vector is joined to near ones and a few random ones, less those that another
 neighbour leads to (robust pruning). The lists that a vector has in its shards are united.
 The searches start at a shard's medoids, follow the best neighbours found so far, and
@@ -10,6 +12,8 @@ precision. A shard with too many vectors is split, and each part is searched for
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +23,8 @@ from wordtide.llm.neighbours import usable
 from wordtide.operators.graph import connected_components
 from wordtide.operators.materialize import written
 
-OVERLAP = 3  # shards that each vector is put in
+OVERLAP, MOST_OVERLAP = 3, 64  # shards that each vector is put in
+AUDITED = 4000  # vectors that are compared with all others
 CANDIDATES = 40
 DEGREE = 20
 SLACK = 1.2  # how much longer a way around may be for a neighbour to be pruned
@@ -119,35 +124,110 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def _shards(vectors: DataFrame, shard_rows: int, most_centres: int) -> DataFrame:
-    """Each vector in its nearest shards, with the parts that a large shard is split into."""
-    count = vectors.count()
-    centres = min(most_centres, -(-OVERLAP * count // shard_rows) or 1)
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(centres).toPandas()
-    by_size = {size: _matrix(some["unit"]) for size, some in picked.groupby(picked["unit"].map(len))}
+def _by_size(picked: pd.DataFrame) -> dict[int, pd.DataFrame]:
+    return {size: some.reset_index(drop=True) for size, some in picked.groupby(picked["unit"].map(len))}
+
+
+def closest(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the ``count`` nearest centres of each unit vector, nearest first."""
+    count = min(count, len(centres))
+    out = [np.empty((0, count), np.int64)]
+    for some in np.array_split(units, -(-len(units) * len(centres) // 4_000_000) or 1):
+        likeness = some @ centres.T
+        top = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
+        order = np.argsort(-np.take_along_axis(likeness, top, 1), axis=1, kind="stable")
+        out.append(np.take_along_axis(top, order, 1))
+    return np.concatenate(out)
+
+
+def meeting_rank(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of its nearest centres each side of a pair needs until they share one."""
+    needed, left = np.full(len(a), a.shape[1]), np.arange(len(a))
+    for k in range(a.shape[1]):
+        met = (a[left, :k + 1] == b[left, k:k + 1]).any(1) | (b[left, :k + 1] == a[left, k:k + 1]).any(1)
+        needed[left[met]] = k + 1
+        left = left[~met]
+    return needed
+
+
+def _audit(units: DataFrame, centres: dict[int, np.ndarray], least: float) -> pd.DataFrame:
+    """The links of AUDITED vectors to all rows: vec_id, needed (see ``meeting_rank``) and links."""
+    picked = units.orderBy(F.xxhash64("vec_id", F.lit("audit")), "vec_id").limit(AUDITED).select("vec_id", "unit").toPandas()
+    asked = {}
+    for size, some in _by_size(picked).items():
+        if size in centres:
+            matrix = _matrix(some["unit"])
+            asked[size] = some["vec_id"].to_numpy(), matrix, closest(matrix, centres[size], MOST_OVERLAP)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, some in _by_size(batch).items():
+                if size not in asked:
+                    continue
+                names, matrix, near = asked[size]
+                for start in range(0, len(some), BLOCK):
+                    block = some.iloc[start:start + BLOCK]
+                    own = _matrix(block["unit"])
+                    row, query = np.nonzero(own @ matrix.T >= least)
+                    other = block["vec_id"].to_numpy()[row] != names[query]
+                    row, query = row[other], query[other]
+                    met, place = np.unique(row, return_inverse=True)
+                    needed = meeting_rank(closest(own[met], centres[size], MOST_OVERLAP)[place], near[query])
+                    found = pd.DataFrame({"vec_id": names[query], "needed": needed, "links": block["n"].to_numpy()[row]})
+                    yield found.groupby(["vec_id", "needed"], as_index=False).sum()
+
+    found = units.select("vec_id", "n", "unit").mapInPandas(compare, "vec_id long, needed long, links long")
+    # At most MOST_OVERLAP rows for each audited vector.
+    links = found.groupBy("vec_id", "needed").agg(F.sum("links").alias("links")).toPandas()
+    return picked[["vec_id"]].merge(links, "left", "vec_id").fillna({"needed": 0, "links": 0}).astype("int64")
+
+
+def overlap_for(audit: pd.DataFrame, recall: float) -> int:
+    """The fewest shards for each vector at which the audited vectors find ``recall`` of their links on average."""
+    linked = audit[audit["links"] > 0]
+    share = linked["links"] / linked.groupby("vec_id")["links"].transform("sum")
+    met = share.groupby(linked["needed"]).sum().sort_index().cumsum()
+    enough = met.index[met >= recall * linked["vec_id"].nunique() - 1e-9]
+    return max(OVERLAP, int(enough[0])) if len(enough) else OVERLAP
+
+
+def _shards(units: DataFrame, least: float, recall: float, shard_rows: int,
+            most_centres: int) -> tuple[DataFrame, pd.DataFrame]:
+    """Each vector in its nearest shards, with the parts that a large shard is split into; and the audit."""
+    count = units.count()
+    picked = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(most_centres, -(-OVERLAP * count // shard_rows) or 1))
+    centres = {size: _matrix(some["unit"]) for size, some in _by_size(picked.toPandas()).items()}
+    audit = _audit(units, centres, least)
+    overlap = overlap_for(audit, recall)
 
     @F.pandas_udf("array<long>")
     def nearest(units: pd.Series) -> pd.Series:
-        out = []
-        for unit in units:
-            some = by_size.get(len(unit))
-            out.append([0] if some is None else np.sort(np.argsort(-(some @ unit), kind="stable")[:OVERLAP]))
-        return pd.Series(out)
+        out = [pd.Series([], dtype=object)]
+        for size, some in units.groupby(units.map(len)):
+            near = np.sort(closest(_matrix(some), centres[size], overlap), 1) if size in centres else np.zeros((len(some), 1), int)
+            out.append(pd.Series(list(near), some.index))
+        return pd.concat(out).reindex(units.index)
 
     # Kept as a table: a vector must not change shards when a task runs again.
-    placed = written(vectors.withColumn("shards", nearest("unit")).withColumn("size", F.size("unit")))
+    placed = written(units.withColumn("shards", nearest("unit")).withColumn("size", F.size("unit")))
     placed = placed.withColumn("shard", F.explode("shards"))
     parts = placed.groupBy("size", "shard").agg(F.ceil(F.count(F.lit(1)) / (4 * shard_rows)).cast("long").alias("parts"))
-    return placed.join(F.broadcast(parts), ["size", "shard"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    placed = placed.join(F.broadcast(parts), ["size", "shard"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    return placed, audit.groupby("vec_id", as_index=False)["links"].sum()
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 1500, most_centres: int = 4096) -> DataFrame:
-    """Per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id and kept.
+def link_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 1500, most_centres: int = 32_768,
+                 recall: float = 0.9999) -> DataFrame:
+    """Per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id, kept and audited_links.
 
     Vectors with a cosine of at least ``least`` are linked; component_id is the smallest
     vec_id that links reach, and ``kept`` says that it is the row's own. Vectors that are
     null, zero or hold null or non-finite components, and rows without id, have no links.
     Equal vectors are searched for once. At most ``most_centres`` centres reach all tasks.
+
+    AUDITED vectors, chosen by a hash of their ids, are compared with all rows. Shards overlap
+    until that set can meet ``recall`` of its links. ``audited_links`` holds the exact number of
+    links of these vectors, to set against n_links (see ``link_recall``), and is null for all others.
     """
     fit = usable() & F.col("vec_id").isNotNull()
     rows = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("same"))
@@ -155,7 +235,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 1500
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     units = classes.withColumn("norm", norm).select(
         "vec_id", "n", F.transform("embedding", lambda x: x.cast("double") / F.col("norm")).alias("unit"))
-    placed = _shards(written(units), shard_rows, most_centres)
+    placed, audit = _shards(written(units), least, recall, shard_rows, most_centres)
 
     def build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         ids = group["vec_id"].to_numpy()
@@ -208,9 +288,17 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, shard_rows: int = 1500
     joined = found.select(F.col("vec_id").alias("src"), F.col("lowest").alias("dst"))
     components = connected_components(found.select(F.col("vec_id").alias("v")), joined).withColumnRenamed("v", "vec_id")
     totals = found.groupBy("vec_id").agg(F.sum("links").alias("links")).join(components, "vec_id")
-    named = classes.join(totals, "vec_id", "left").select(
+    exact = vectors.sparkSession.createDataFrame(audit, "vec_id long, audited long")
+    named = classes.join(totals, "vec_id", "left").join(F.broadcast(exact), "vec_id", "left").select(
         "same", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"))
-    linked = rows.where(fit).join(named, ["same", "embedding"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~fit).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+        F.coalesce("component", "vec_id").alias("component_id"), (F.col("audited") + F.col("n") - 1).alias("audited_links"))
+    linked = rows.where(fit).join(named, ["same", "embedding"]).select("vec_id", "n_links", "component_id", "audited_links")
+    alone = rows.where(~fit).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"), F.lit(None).cast("long"))
+    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+    return linked.union(alone).select("vec_id", "n_links", "component_id", kept.alias("kept"), "audited_links")
+
+
+def link_recall(links: DataFrame) -> float:
+    """The share of the audited vectors' links that were found; 1 if they have none."""
+    row = links.where("audited_links > 0").agg(F.sum("n_links"), F.sum("audited_links")).first()
+    return row[0] / row[1] if row[1] else 1.0
