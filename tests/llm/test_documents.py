@@ -232,6 +232,32 @@ def test_license_variants_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in rows) == sorted((name, name) for name in texts.values())
 
 
+def test_rights_notices_are_no_license_and_short_forms_are(spark):
+    """The texts are made up for the test, but for the licences' own words."""
+    bsd = licenses.TEMPLATES["BSD-3-Clause"][2]
+    gpl = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation; version 2 of the License."""
+    texts = {
+        f"Copyright (c) 2020, A. Person. All rights reserved. {bsd}": ["BSD-3-Clause"],
+        "the hotel manager said all rights reserved seats were gone": [],
+        "All rights reserved.": [],
+        gpl: ["GPL-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only\nint x;": ["GPL-2.0"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        """GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.
+        <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but
+        changing it is not allowed.\n\n Preamble\n\n The GNU General Public License is a free, copyleft license for
+        software and other kinds of works.""": ["GPL-3.0"],
+        """Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n--------------\n\n
+        1.1. "Contributor"\n    means each individual or legal entity that creates, contributes to\n    the creation of,
+        or owns Covered Software.""": ["MPL-2.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_each_copy_of_a_license_counts(spark):
     mit, short = licenses.TEMPLATES["MIT"][2], "Released under the MIT License."
     worse = mit.replace("free of charge", "free of any charge")

@@ -1,6 +1,6 @@
 """Licence templates: the short notices and the full or standard texts that files carry.
 
-Versions and variants of a licence each have their own templates, as they differ in a few
+Long licences are known by how their full text begins. Versions and variants of a licence each have their own templates, as they differ in a few
 words only and a text would otherwise pass for its nearest relative.
 """
 
@@ -20,16 +20,22 @@ BSD_3 = BSD_2 + """ Neither the name of the copyright holder nor the names of it
     promote products derived from this software without specific prior written permission."""
 
 
-def _gnu(name: str, version: str, program: str = "program") -> list[str]:
-    """Notices of one version of a GNU licence, short and as files carry them."""
+def _gnu(name: str, version: str, date: str, program: str = "program") -> list[str]:
+    """Notices of one version of a GNU licence, short and as files carry them, and the head of its text."""
     number = version.removesuffix(".0")
-    standard = f"""you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
-        Software Foundation; either version {number} of the License, or (at your option) any later version.
-        This {program} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    grant = f"you can redistribute it and/or modify it under the terms of the GNU {name}"
+    by = "as published by the Free Software Foundation"
+    warranty = f"""This {program} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
         implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
     return [f"This work is licensed under the GNU {name}, version {number}.",
             f"Licensed under the GNU {name}, version {number}.", f"Licensed under the GNU {name} v{number}.",
-            f"Licensed under the GNU {name} v{version}.", f"This {program} is free software: {standard}"]
+            f"Licensed under the GNU {name} v{version}.", f"This {program} is free software: {grant} version {number} {by}.",
+            *(f"This {program} is free software: {grant} {terms} {warranty}" for terms in (
+                f"{by}; either version {number} of the License, or (at your option) any later version.",
+                f"{by}; version {number} of the License.", f"version {number} only, {by}.")),
+            f"""GNU {name} Version {number}, {date} Copyright (C) {date[-4:]} Free Software Foundation, Inc.
+                Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is
+                not allowed."""]
 
 
 def _creative_commons() -> dict[str, list[str]]:
@@ -71,14 +77,17 @@ TEMPLATES = {
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
+        """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,
+        REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use,
+        reproduction, and distribution as defined by Sections 1 through 9 of this document.""",
     ],
     "GPL": ["This work is licensed under the GNU General Public License."],  # of no stated version
-    "GPL-2.0": _gnu("General Public License", "2.0"),
-    "GPL-3.0": _gnu("General Public License", "3.0"),
-    "LGPL-2.0": _gnu("Library General Public License", "2.0", "library"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3.0", "library"),
-    "AGPL-3.0": _gnu("Affero General Public License", "3.0"),
+    "GPL-2.0": _gnu("General Public License", "2.0", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3.0", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2.0", "June 1991", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3.0", "29 June 2007", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3.0", "19 November 2007"),
     "MPL-1.1": [
         "Licensed under the Mozilla Public License, version 1.1.",
         """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
@@ -89,6 +98,21 @@ TEMPLATES = {
         "Licensed under the Mozilla Public License, version 2.0.",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that
+        creates, contributes to the creation of, or owns Covered Software.""",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+        http://www.boost.org/LICENSE_1_0.txt)""",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+        execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties
+        to whom the Software is furnished to do so, all subject to the following: The copyright notices in the Software
+        and this entire statement, including the above license grant, this restriction and the following disclaimer,
+        must be included in all copies of the Software, in whole or in part, and all derivative works of the Software,
+        unless such copies or derivative works are solely in the form of machine-executable object code generated by a
+        source language processor.""",
     ],
     "EPL-1.0": ["Licensed under the Eclipse Public License, version 1.0."],
     "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0."],
@@ -107,5 +131,13 @@ TEMPLATES = {
     "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons Zero 1.0 Universal",
                 "This work is dedicated to the public domain under CC0 1.0 Universal."],
     **_creative_commons(),
-    "proprietary": ["All rights reserved."],
+    # "All rights reserved" also heads free licences, so it takes more than that.
+    "proprietary": [
+        "This software is proprietary and confidential.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential.",
+    ],
 }
+for _name, _texts in TEMPLATES.items():
+    if _name != "proprietary":
+        _texts += [f"SPDX-License-Identifier: {_name}{ending}" for ending in (
+            ("-only", "-or-later", "", "+") if "GPL-" in _name else ("",))]
