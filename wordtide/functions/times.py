@@ -72,21 +72,22 @@ def written_weekday(created_at: Column | str) -> Column:
 def post_event_parts(created_at: Column | str) -> Column:
     """Struct (event_time, local_date) of a post time, or null when unreadable.
 
-    The whole string is checked against the expected shape once; the pieces
-    are then taken by position from a plain split.  ``event_time`` is the
+    The string is cleaned once and checked against the expected shape once; the
+    pieces are then taken by position from a plain split.  ``event_time`` is the
     written local time minus its offset, a UTC instant.
     """
-    norm = normalize_spaces(created_at)
-    ok = norm.rlike(_POST_TIME)
-    tok = F.split(norm, " ")
+    clean = F.array(normalize_spaces(created_at))
+    pieces = F.transform(clean, lambda time: F.when(time.rlike(_POST_TIME), F.split(time, " ")))
+    return F.get(F.transform(pieces, _event_parts), 0)
+
+
+def _event_parts(tok: Column) -> Column:
     month = ((F.position(F.get(tok, 1), F.lit(MONTH_ABBREVIATIONS)) + 2) / 3).cast("int")
-    day, year = F.get(tok, 2), F.get(tok, 5)
-    iso_date = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    iso_date = F.concat_ws("-", F.get(tok, 5), F.lpad(month.cast("string"), 2, "0"), F.lpad(F.get(tok, 2), 2, "0"))
     local_text = F.concat(iso_date, F.lit(" "), F.get(tok, 3), F.get(tok, 4))
     instant = F.try_to_timestamp(local_text, F.lit("yyyy-MM-dd HH:mm:ssXX"))
     local_date = F.try_to_date(iso_date, "yyyy-MM-dd")
-    return F.when(ok & instant.isNotNull(),
-                  F.struct(instant.alias("event_time"), local_date.alias("local_date")))
+    return F.when(instant.isNotNull(), F.struct(instant.alias("event_time"), local_date.alias("local_date")))
 
 
 def post_event_time(created_at: Column | str) -> Column:
