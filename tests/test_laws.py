@@ -108,7 +108,7 @@ def test_heavy_hitters_bounds(spark, sf001, any_hour, phi):
         assert abs(n - any_hour[h]) <= phi * total / 2
 
 
-def test_count_min_candidates_exact_for_frequent(spark, sf001):
+def test_hashed_phrase_counts_are_exact_for_frequent_phrases(spark, sf001):
     lines = review_lines(spark, sf001)
     exact = {r["phrase"]: r["n"] for r in jobs.review_phrase_ranking(spark, sf001).collect()}
     t = 3

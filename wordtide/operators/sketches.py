@@ -5,10 +5,6 @@
 * :func:`heavy_hitters` - a Misra-Gries summary per partition (at most k
   counters each), merged by summing and subtracting the (k+1)-th largest
   total, which keeps the error below N / (k + 1).
-* :func:`count_min_candidates` - a count-min sketch of d x w cells built as a
-  plain aggregate; items whose every cell reaches a threshold survive, and
-  only those are counted exactly.  The sketch never under-counts, so no
-  frequent item is lost, and the shuffle carries cells and candidates only.
 """
 
 from __future__ import annotations
@@ -19,8 +15,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import MAX_BROADCAST_ROWS
-
 
 def distinct_estimate(c: Column | str, lg_k: int = 14) -> Column:
     """Estimated number of distinct values of ``c`` in a group.
@@ -68,32 +62,3 @@ def heavy_hitters(items: DataFrame, item: str, phi: float) -> DataFrame:
     est = merged.where(F.col("item").isNotNull()).select(
         F.col("item").alias(item), (F.col("n") - F.lit(cut)).alias("n"))
     return est.where((F.col("n") > 0) & (F.col("n") >= F.lit(floor)))
-
-
-def count_min_candidates(items: DataFrame, item: str, threshold: int,
-                         eps: float = 1e-4, delta: float = 1e-3) -> DataFrame:
-    """Exact counts of the items reaching ``threshold``, found via a sketch.
-
-    A count-min sketch with width e / eps and depth ln(1 / delta) is
-    aggregated from the item hashes; cells below the threshold cannot hold a
-    frequent item.  The heavy cells (at most depth x width rows, a bound set
-    by eps and delta alone) are broadcast and every item must hit a heavy
-    cell in each row.  Survivors are counted exactly.  Returns (item, n).
-    """
-    width = math.ceil(math.e / eps)
-    depth = max(1, math.ceil(math.log(1 / delta)))
-    if depth * width > MAX_BROADCAST_ROWS * 10:
-        raise ValueError("sketch too large to broadcast; raise eps or delta")
-    cells = [F.pmod(F.xxhash64(F.col(item), F.lit(r)), F.lit(width)) for r in range(depth)]
-    hashed = items.select(item, *[c.alias(f"_c{r}") for r, c in enumerate(cells)])
-    sketch = (hashed.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("row"), F.col(f"_c{r}").alias("cell")) for r in range(depth)]))
-        .alias("rc"))
-        .groupBy("rc.row", "rc.cell").agg(F.count(F.lit(1)).alias("n")))
-    heavy = sketch.where(F.col("n") >= threshold).select("row", "cell").cache()
-    survivors = hashed
-    for r in range(depth):
-        hits = F.broadcast(heavy.where(F.col("row") == r).select(F.col("cell").alias(f"_h{r}")))
-        survivors = survivors.join(hits, survivors[f"_c{r}"] == hits[f"_h{r}"], "left_semi")
-    counts = survivors.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= threshold)

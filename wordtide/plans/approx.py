@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import tokens
 from wordtide.functions.times import four_digit_year
 from wordtide.operators.filters import keep_alphabetic
-from wordtide.operators.materialize import compute_once
+from wordtide.operators.materialize import compute_once, written
 from wordtide.operators.ngrams import explode_ngrams
-from wordtide.operators.sketches import count_min_candidates, distinct_estimate, heavy_hitters
+from wordtide.operators.sketches import distinct_estimate, heavy_hitters
 from wordtide.plans.postprep import explode_tags, hashtag_records
 from wordtide.sources.reviews import with_review_fields
 
@@ -40,15 +40,25 @@ def approx_top_hashtags(lines: DataFrame, phi: float = 0.001) -> DataFrame:
 
 
 def approx_review_phrase_counts(lines: DataFrame, threshold: int = 20) -> DataFrame:
-    """Alphabetic-led four-token review phrases occurring at least
-    ``threshold`` times, found through a count-min sketch.
+    """Alphabetic-led four-token review phrases occurring at least ``threshold`` times.
 
+    Phrases are counted by a 64-bit hash, next to one line that has them; only the
+    lines of frequent hashes are read again for their words.  A count is too high
+    only where two phrases share a hash.
     Columns: phrase, n; n descending, then phrase.
     """
+    frequent = written(_hashed_phrases(lines).groupBy("hash").agg(
+        F.count(F.lit(1)).alias("n"), F.max("line_id").alias("line_id")).where(F.col("n") >= threshold))
+    named = _hashed_phrases(lines.join(frequent.select("line_id"), "line_id", "left_semi"))
+    named = named.join(frequent, ["hash", "line_id"]).select("phrase", "n").distinct()
+    return named.orderBy(F.col("n").desc(), "phrase")
+
+
+def _hashed_phrases(lines: DataFrame) -> DataFrame:
     df = with_review_fields(lines, text=True).where(F.col("text").isNotNull())
-    df = df.select(tokens(F.lower("text")).alias("tokens"))
-    phrases = explode_ngrams(df, "tokens", 4, keep=lambda runs: keep_alphabetic(runs, "first_token")).select("phrase")
-    return count_min_candidates(phrases, "phrase", threshold).orderBy(F.col("n").desc(), "phrase")
+    df = df.select("line_id", tokens(F.lower("text")).alias("tokens"))
+    runs = explode_ngrams(df, "tokens", 4, keep=lambda runs: keep_alphabetic(runs, "first_token"))
+    return runs.select("line_id", "phrase", F.xxhash64("phrase").alias("hash"))
 
 
 def approx_review_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
