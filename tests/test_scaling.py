@@ -35,3 +35,11 @@ def test_stream_passes_each_position_once_across_blocks_and_restarts(spark, tmp_
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
         assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert sorted(r["line_id"] for r in sj.read_deduplicated(spark, sink).collect()) == [2, 4, 5, 7, 9]
+
+
+def test_large_files_are_read_by_more_tasks(spark, tmp_path):
+    path = str(tmp_path / "lines.parquet")
+    spark.range(20_000).select(F.col("id").alias("line_id"), F.sha2(F.col("id").cast("string"), 256).alias("line")).coalesce(1).write.parquet(path)
+    df = read_table(spark, path, spread_by="line_id", task_bytes=100_000)
+    assert df.rdd.getNumPartitions() >= 10
+    assert df.distinct().count() == 20_000
