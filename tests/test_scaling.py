@@ -43,3 +43,17 @@ def test_large_files_are_read_by_more_tasks(spark, tmp_path):
     df = read_table(spark, path, spread_by="line_id", task_bytes=100_000)
     assert df.rdd.getNumPartitions() >= 10
     assert df.distinct().count() == 20_000
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_audit_parses_every_line_once(spark):
+    posts = lines_df(spark, ["0\tsome #tag\tann\t1\t\t\t\tWed Oct 1 20:00:00 +0000 2014\t3"])
+    reviews = lines_df(spark, ['{"title": "nice room", "text": "a b c d", "createdAt": "May 5, 2016"}'])
+    fresh = audit.fresh_counts(posts, reviews)
+    assert "parse_json" not in _plan(fresh) and "split(line" not in _plan(fresh)
+    assert {(r["analysis"], r["key"], r["n"]) for r in fresh.collect()} == {
+        ("hashtags_night", "#tag", 1), ("hashtags_by_day", "1 #tag", 1), ("posts_by_hour", "20 hora(s) do dia 3", 1),
+        ("review_phrases", "a b c d", 1), ("title_words", "nice", 1), ("title_words", "room", 1), ("reviews_by_month", "2016 May", 1)}

@@ -7,11 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.materialize import computed
 from wordtide.plans import activity, countfiles, hashtags, phrases, reviews
+from wordtide.sources.posts import with_post_fields
+from wordtide.sources.reviews import with_review_fields
 
 
 def fresh_counts(posts: DataFrame, review_lines: DataFrame) -> DataFrame:
-    """(analysis, key, n) of the seven analyses that are saved as count files, keys as written there."""
+    """(analysis, key, n) of the seven analyses that are saved as count files, keys as written there.
+
+    Every line is parsed once; all analyses read its fields.
+    """
+    posts = computed(with_post_fields(posts, day_label=True).select("text", "created_at", "day_label"))
+    review_lines = computed(with_review_fields(review_lines, title=True, text=True, created_at=True)
+                            .select("title", "text", "created_at"))
+
     def rows(analysis: str, ranking: DataFrame, key: Column, *by: str) -> DataFrame:
         # Grouping by the ranking's own key changes no count; it lets Spark leave out the sort.
         return ranking.groupBy(*by).agg(F.sum("n").alias("n")).select(F.lit(analysis).alias("analysis"), key.alias("key"), "n")

@@ -27,7 +27,12 @@ def with_post_fields(df: DataFrame, line: str = "line", *,
                      text: bool = True, created_at: bool = True,
                      day_label: bool = False, author: bool = False,
                      handle: bool = False) -> DataFrame:
-    """Add the requested post fields as string columns (null when absent)."""
+    """Add the requested post fields as string columns (null when absent).
+
+    A table without ``line`` was parsed before and stays as it is.
+    """
+    if line not in df.columns:
+        return df
     wanted = [("text", TEXT, text), ("created_at", CREATED_AT, created_at),
               ("day_label", DAY_LABEL, day_label), ("author_id", AUTHOR, author),
               ("handle", HANDLE, handle)]

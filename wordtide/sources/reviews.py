@@ -87,7 +87,10 @@ def with_review_fields(df: DataFrame, line: str = "line", *, title: bool = False
 
     Adds ``is_object`` (the line is a strict JSON object) and the typed
     fields, each null unless present with the expected JSON type.
+    A table without ``line`` was parsed before and stays as it is.
     """
+    if line not in df.columns:
+        return df
     df = compute_once(df, _doc=parse_review(line))
     cols: dict[str, Column] = {"is_object": F.col("_doc").isNotNull()}
     if title:
