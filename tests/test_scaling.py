@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
-from wordtide.plans import audit, models
+from wordtide.plans import audit
 from wordtide.sources.tables import read_table
 from wordtide.streaming import jobs as sj
 
