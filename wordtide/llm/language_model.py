@@ -126,8 +126,11 @@ class Pairs:
         self.counts = np.empty(len(self.words), np.int64)  # in the corpus
         for some in row["totals"]:
             self.counts[part == some["part"]] = unpacked(some["totals"], np.int64)
-        before = np.append(self.codes[-1:], self.codes[:-1]).astype(np.int64)  # the text before ends with the end word
-        pairs, place = np.unique(before * len(self.words) + self.codes, return_inverse=True)
+        keys = np.append(self.codes[-1:], self.codes[:-1]).astype(np.int64)  # the text before ends with the end word
+        keys *= len(self.words)
+        keys += self.codes
+        pairs, place = np.unique(keys, return_inverse=True)
+        del keys
         before, after = np.divmod(pairs, len(self.words))
         slices = np.maximum(1, -(-self.counts // TASK_TOKENS))
         slice_ = (self.words[after] & np.uint64(0xFFFF)).astype(np.int64) % slices[before]
@@ -135,7 +138,7 @@ class Pairs:
         target = (home[before] + slice_) % parts
         order = np.argsort(target, kind="stable")
         self.part, self.before, self.after = target[order], before[order], after[order]
-        rank = np.empty(len(order), np.int64)
+        rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         self.at = rank[place]  # the pair that each token ends
 
@@ -250,7 +253,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     encoded = written(_encode(docs))
-    sizes = encoded.agg(F.sum(F.length("words")), F.sum("tokens")).first()
+    sizes = encoded.agg(F.sum(F.length("words")), F.sum("tokens"), F.count("batch")).first()
     word_parts = -(-(sizes[0] or 0) // (8 * TASK_TOKENS)) or 1
     parts = -(-(sizes[1] or 0) // TASK_TOKENS) or 1
     totals = written(_word_totals(encoded, word_parts))
@@ -258,11 +261,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     for row in totals.where("classes is not null").select("classes").toLocalIterator():
         classes += np.frombuffer(row[0], np.int64).reshape(2, CLASSES)
     vocabulary, tokens = int(classes[0].sum()), int(classes[1].sum())
-    by_batch = totals.groupBy("batch").agg(F.collect_list(F.struct("part", "totals")).alias("totals"))
-    joined = encoded.drop("counts").join(by_batch, "batch")
+    # A batch takes megabytes, and a task's rows go to Python together, so a task gets about one.
+    dealt = lambda df: df.repartition(sizes[2] or 1, "batch")
+    by_batch = dealt(totals.select("batch", "part", "totals")).groupBy("batch").agg(
+        F.collect_list(F.struct("part", "totals")).alias("totals"))
+    joined = dealt(encoded.drop("counts")).join(by_batch, "batch")
     scored = (_pairs(joined, word_parts, parts).groupBy("part")
               .applyInPandas(_restaurants(*classes.astype(float)), "part long, batch long, scores binary"))
-    returned = scored.groupBy("batch").agg(F.collect_list(F.struct("part", "scores")).alias("scores"))
+    returned = dealt(scored).groupBy("batch").agg(F.collect_list(F.struct("part", "scores")).alias("scores"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
