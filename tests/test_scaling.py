@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
-from wordtide.plans import audit
+from wordtide.llm import identifiers
+from wordtide.plans import audit, models, reviews
 from wordtide.sources.tables import read_table
 from wordtide.streaming import jobs as sj
 
@@ -57,3 +58,10 @@ def test_audit_parses_every_line_once(spark):
     assert {(r["analysis"], r["key"], r["n"]) for r in fresh.collect()} == {
         ("hashtags_night", "#tag", 1), ("hashtags_by_day", "1 #tag", 1), ("posts_by_hour", "20 hora(s) do dia 3", 1),
         ("review_phrases", "a b c d", 1), ("title_words", "nice", 1), ("title_words", "room", 1), ("reviews_by_month", "2016 May", 1)}
+
+
+def test_patterns_of_identifiers_are_found_once(spark):
+    docs = spark.createDataFrame([(1, "write to made.up@example.org now")], "doc_id long, text string")  # made up for the test
+    found = identifiers.find_identifiers(docs)
+    assert _plan(found).count("Join") <= 2
+    assert [s["kind"] for s in found.first()["spans"]] == ["email"]

@@ -139,7 +139,8 @@ def trusted_patterns(mentions: DataFrame, rounds: int = 3, least_score: float =
     ``mentions`` has kind (null if unknown), value and patterns. A pattern's score is the sum
     of its values' scores over their number plus one, so a pure pattern needs four values.
     """
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()
+    # Each round reads them several times, so they are stored instead of found again.
+    edges = written(mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct())
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("size"))
     known = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("belief")).distinct()
     unknown = edges.where("kind is null").select("pattern", "value")
@@ -164,7 +165,7 @@ def find_identifiers(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     rows = _with_mentions(docs).withColumn("_row", F.monotonically_increasing_id())
     rows = written(rows if keep_text else rows.drop("text"))
     mentions = rows.where(F.size("_mentions") > 0).select("_row", F.explode("_mentions").alias("m")).select("_row", "m.*")
-    trusted = trusted_patterns(mentions)
+    trusted = written(trusted_patterns(mentions))
     added = (mentions.where("kind is null").select("_row", "start", "end", F.explode("patterns").alias("pattern"))
              .join(trusted, "pattern").groupBy("_row", "start", "end")
              .agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
