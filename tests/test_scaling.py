@@ -60,6 +60,15 @@ def test_audit_parses_every_line_once(spark):
         ("review_phrases", "a b c d", 1), ("title_words", "nice", 1), ("title_words", "room", 1), ("reviews_by_month", "2016 May", 1)}
 
 
+def test_phrases_are_ranked_by_more_tasks_for_more_lines(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    lines = lines_df(spark, [f'{{"text": "{" ".join(words)}"}}', '{"text": "ba bb bc bd"}']).repartition(5)
+    ranked = reviews.review_phrase_ranking(lines)
+    assert ranked.rdd.getNumPartitions() > 5
+    phrases = [" ".join(words[i:i + 4]) for i in range(len(words) - 3)]
+    assert [tuple(r) for r in ranked.collect()] == sorted(((p, 1 + (p == "ba bb bc bd")) for p in phrases), key=lambda r: (-r[1], r[0]))
+
+
 def test_patterns_of_identifiers_are_found_once(spark):
     docs = spark.createDataFrame([(1, "write to made.up@example.org now")], "doc_id long, text string")  # made up for the test
     found = identifiers.find_identifiers(docs)

@@ -28,11 +28,12 @@ MONTH_KEY = "%d %s"
 
 
 def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False,
-                         observation: Observation | None = None) -> DataFrame:
+                         observation: Observation | None = None, tasks: int | None = None) -> DataFrame:
     """(year?, phrase, n): runs of ``n`` tokens whose first token is alphabetic.
 
     The text is lower-cased and split on single spaces only, so line breaks
-    and TABs stay inside tokens and 'view!' is a token of its own.
+    and TABs stay inside tokens and 'view!' is a token of its own.  ``tasks``
+    deals the phrases to that many tasks before they are counted.
     """
     df = drop_malformed(with_review_fields(lines, text=True, created_at=by_year), ["text"], observation)
     by: tuple[str, ...] = ()
@@ -41,7 +42,21 @@ def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False,
         by = ("year",)
     df = df.select(*by, tokens(F.lower("text")).alias("tokens"))
     phrases = explode_ngrams(df, "tokens", n, keep=lambda runs: keep_alphabetic(runs, "first_token"))
-    return count_by(phrases.select(*by, "phrase"), *by, "phrase")
+    phrases = phrases.select(*by, "phrase")
+    return count_by(phrases.repartition(tasks, *by, "phrase") if tasks else phrases, *by, "phrase")
+
+
+def _ranked_phrases(lines: DataFrame, n: int, by_year: bool = False,
+                    observation: Observation | None = None) -> DataFrame:
+    """Phrase counts in order, counted and sorted by four tasks for each one that reads lines.
+
+    Most long phrases occur once, so their table grows with the text, and a fixed
+    number of tasks would each hold more and more of it.
+    """
+    tasks = 4 * lines.rdd.getNumPartitions() or 1
+    order = [*(["year"] if by_year else []), F.col("n").desc(), "phrase"]
+    counts = review_phrase_counts(lines, n, by_year, observation, tasks)
+    return counts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def review_phrase_ranking(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -50,20 +65,19 @@ def review_phrase_ranking(lines: DataFrame, observation: Observation | None = No
     Phrases may hold TABs or line breaks; write them with
     :func:`wordtide.sources.sinks.write_table`, not as count text lines.
     """
-    return review_phrase_counts(lines, 4, observation=observation).orderBy(F.col("n").desc(), "phrase")
+    return _ranked_phrases(lines, 4, observation=observation)
 
 
 def review_ngram_ranking(lines: DataFrame, length: int = 2) -> DataFrame:
     """Alphabetic-led phrases of ``length`` tokens (1 to 8), ranked."""
     if not 1 <= length <= 8:
         raise ValueError("length must be between 1 and 8")
-    return review_phrase_counts(lines, length).orderBy(F.col("n").desc(), "phrase")
+    return _ranked_phrases(lines, length)
 
 
 def review_phrase_ranking_by_year(lines: DataFrame) -> DataFrame:
     """Alphabetic-led four-token phrases ranked separately per creation year."""
-    return (review_phrase_counts(lines, 4, by_year=True)
-            .orderBy("year", F.col("n").desc(), "phrase"))
+    return _ranked_phrases(lines, 4, by_year=True)
 
 
 def title_words(lines: DataFrame, *, year: bool = False, hotel: bool = False,
