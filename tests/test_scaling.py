@@ -69,6 +69,13 @@ def test_phrases_are_ranked_by_more_tasks_for_more_lines(spark):
     assert [tuple(r) for r in ranked.collect()] == sorted(((p, 1 + (p == "ba bb bc bd")) for p in phrases), key=lambda r: (-r[1], r[0]))
 
 
+def test_topics_are_learned_from_stored_word_counts(spark):
+    lines = lines_df(spark, ['{"title": "nice room", "text": "nice view"}', '{"text": "nice room"}', "no review"])
+    topics = models.review_topic_model(lines, k=2, max_iter=2)
+    assert "parse_json" not in _plan(topics)
+    assert topics.where("topic is not null").count() == 2
+
+
 def test_patterns_of_identifiers_are_found_once(spark):
     docs = spark.createDataFrame([(1, "write to made.up@example.org now")], "doc_id long, text string")  # made up for the test
     found = identifiers.find_identifiers(docs)

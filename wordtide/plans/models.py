@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.dedup import first_delivery
+from wordtide.operators.materialize import computed
 from wordtide.sources.reviews import with_review_fields
 
 HOLD_OUT_MODULUS = 5
@@ -90,22 +91,23 @@ def review_topic_model(lines: DataFrame, k: int = 8, max_iter: int = 20,
     """
     df = with_review_fields(lines, title=True, text=True).where(F.col("is_object"))
     df = df.select("line_id", F.concat_ws(" ", "title", "text").alias("doc"))
-    pipe = Pipeline(stages=[
+    counting = Pipeline(stages=[
         RegexTokenizer(inputCol="doc", outputCol="words", pattern="[^a-z]+", toLowercase=True,
                        minTokenLength=2),
         StopWordsRemover(inputCol="words", outputCol="kept"),
         CountVectorizer(inputCol="kept", outputCol="features", vocabSize=vocab_size, minDF=2),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features"),
-    ])
-    model = pipe.fit(df)
-    vocab = model.stages[2].vocabulary
+    ]).fit(df)
+    vocab = counting.stages[2].vocabulary
+    # Every iteration reads all reviews, so their lines are parsed and counted before.
+    counted = computed(counting.transform(df).select("line_id", "features"))
+    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(counted)
     # k topics x 5 indices: a parameter-bounded table, mapped to words here.
-    described = model.stages[3].describeTopics(5).collect()
+    described = model.describeTopics(5).collect()
     topic_words = df.sparkSession.createDataFrame(
         [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in described],
         "topic int, top_words array<string>")
     dist = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(df).select("line_id", dist.alias("d"))
+    scored = model.transform(counted).select("line_id", dist.alias("d"))
     top = F.array_max("d")
     # A review with no vocabulary word has no topic mixture (zeros or NaN); it keeps
     # its row with a null topic.

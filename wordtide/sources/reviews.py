@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wordtide.operators.materialize import compute_once
 
 _JSON_WS = "[ \\t\\n\\r]*"
-_OBJECT_SHAPE = r"\A" + _JSON_WS + r"\{[\s\S]*\}" + _JSON_WS + r"\z"
+# Two short patterns, as one that spans the line takes longer than parsing it.
+_OPENS, _CLOSES = r"\A" + _JSON_WS + r"\{", r"\}" + _JSON_WS + r"\z"
 
 #: The top-level keys that the analyses read, for lines with repeated keys further down.
 _FIELDS = ("title variant, text variant, createdAt variant, hotelId variant, "
@@ -38,7 +39,7 @@ def parse_review(line: Column | str = "line") -> Column:
     listed = F.concat(F.lit("["), c, F.lit("]"))
     parsed = F.try_parse_json(listed)
     alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(c.rlike(_OBJECT_SHAPE), F.when(parsed.isNull(), _with_nested_repeats(listed)).when(
+    return F.when(c.rlike(_OPENS) & c.rlike(_CLOSES), F.when(parsed.isNull(), _with_nested_repeats(listed)).when(
         alone, F.try_variant_get(parsed, "$[0]", "variant")))
 
 
