@@ -292,3 +292,13 @@ def test_language_model_uses_context(spark):
     scores = language_model.score_texts(docs).cache()
     assert language_model.perplexity(scores) < 2 < 20 < language_model.perplexity(scores, "base_score")
     scores.unpersist()
+
+
+def test_language_model_prefers_words_of_many_contexts(spark):
+    # Both words occur equally often, but one of them always after the same word.
+    texts = [f"{'home' if i % 2 else f'place{i}'} {'bound' if i % 2 else 'free'} other" for i in range(200)]
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(1000, "other bound", True), (1001, "other free", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    for tokens in (language_model.TASK_TOKENS, 60):  # in one task, and with contexts split over several
+        score = {r.doc_id: r.score for r in language_model.score_texts(docs, tokens).where("held_out").collect()}
+        assert score[1001] > score[1000] + 0.5

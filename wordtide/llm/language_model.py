@@ -10,9 +10,13 @@ The corpus goes through Spark as packed arrays. One pass stores the documents as
 codes, many to a batch. The counts of all words are summed by word and come back to the
 batches. Each batch counts its word pairs and deals them out by context, where restaurants
 are seated. The pairs' scores come back to the batch, which sums them by document. So a
-pair takes one entry for each batch, however often it occurs. The parent keeps one table rate for all words of about the
-same count, and each task estimates it from its own share of contexts. A context with more
-tokens than a task should hold is split by word, each part standing for its share of tables.
+pair takes one entry for each batch, however often it occurs.
+
+Before each sweep that is not averaged, and before the averaged ones, the tables of all
+contexts are summed by word and the parent seats them as its customers; every part of the
+contexts gets the state of its own words back. A context with more tokens than a task
+should hold is split by word, and its tables are summed over its parts in the same way.
+The contexts stay in buckets meanwhile, so only sums by word are exchanged.
 """
 
 from __future__ import annotations
@@ -29,14 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from wordtide.llm.words import BATCH_BYTES, by_size, split_words
-from wordtide.operators.materialize import written
+from wordtide.operators.materialize import bucketed, written
 
 DISCOUNT, STRENGTH = 0.8, 2.0  # of every context's restaurant
 TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent's
 SWEEPS, AVERAGED = 6, 4
 TASK_TOKENS = 1_500_000
 SMOOTHING = 0.1  # of the word-frequency baseline
-CLASSES = 512
+WORD_BITS = 40  # leading bits of a word's hash, by which contexts and parent tell words apart
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -53,10 +57,14 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(plain, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def count_class(counts: np.ndarray) -> np.ndarray:
-    """A number for each count: exact for small ones, within a twelfth for large ones."""
-    counts = np.asarray(counts, np.float64)
-    return np.where(counts < 12, counts, 12 + np.floor(8 * np.log2(np.maximum(counts, 12) / 12))).astype(np.uint16)
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and which of them each value is; in half the memory of ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], place
 
 
 def _encode(docs: DataFrame) -> DataFrame:
@@ -71,6 +79,8 @@ def _encode(docs: DataFrame) -> DataFrame:
             learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(np.append(0, ends)))
             # The end of a text is a word of its own, with hash 0; it also stands before the first word.
             hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()] + [0], np.uint64)
+            # Codes follow the order of the hashes, so all batches list their pairs in the same order.
+            hashes, codes = np.sort(hashes), np.argsort(np.argsort(hashes)).astype(np.int32)[codes]
             row = {"batch": [secrets.randbits(62)], "tokens": [len(codes)], "doc_id": [batch["doc_id"].to_pylist()],
                    "held_out": [batch["held_out"].to_pylist()], "ends": [ends.astype(np.int64).tobytes()],
                    "codes": [packed(codes)], "words": [hashes.tobytes()],
@@ -85,7 +95,7 @@ def _encode(docs: DataFrame) -> DataFrame:
 
 
 def _word_totals(encoded: DataFrame, parts: int) -> DataFrame:
-    """Per part of the vocabulary and batch: the corpus counts of the batch's words; and sums by class."""
+    """Per part of the vocabulary and batch: the corpus counts of the batch's words; and how many words and tokens are learned from."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,24 +111,26 @@ def _word_totals(encoded: DataFrame, parts: int) -> DataFrame:
     def total(group: pd.DataFrame) -> pd.DataFrame:
         sizes = group["words"].map(len).to_numpy() // 8
         words = np.frombuffer(b"".join(group["words"]), np.uint64)
-        distinct, places = np.unique(words, return_inverse=True)
+        different, place = distinct(words)
         counts = np.concatenate([unpacked(data, np.int32) for data in group["counts"]])
-        sums = np.bincount(places, counts, len(distinct)).astype(np.int64)
-        known = sums[sums > 0]
-        classes = np.stack([np.bincount(count_class(known), minlength=CLASSES),
-                            np.bincount(count_class(known), known, CLASSES)]).astype(np.int64)
-        totals = [packed(x) for x in np.split(sums[places], np.cumsum(sizes)[:-1])]
+        sums = np.bincount(place, counts, len(different)).astype(np.int64)
+        totals = [packed(x) for x in np.split(sums[place], np.cumsum(sizes)[:-1])]
+        once = np.arange(len(group)) == 0
         return pd.DataFrame({"part": group["part"], "batch": group["batch"], "totals": totals,
-                             "classes": [classes.tobytes()] + [None] * (len(group) - 1)})
+                             "known": once * np.count_nonzero(sums), "learned": once * sums.sum()})
 
     dealt = encoded.select("batch", "words", "counts").mapInArrow(deal, "part long, batch long, words binary, counts binary")
-    return dealt.groupBy("part").applyInPandas(total, "part long, batch long, totals binary, classes binary")
+    return dealt.groupBy("part").applyInPandas(total, "part long, batch long, totals binary, known long, learned long")
+
+
+def short_hashes(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - WORD_BITS)
 
 
 class Pairs:
     """The different word pairs of one batch, in order of the parts that seat them and then by context."""
 
-    def __init__(self, row: dict, word_parts: int, parts: int):
+    def __init__(self, row: dict, word_parts: int, parts: int, task_tokens: int):
         self.words = np.frombuffer(row["words"], np.uint64)
         self.codes, ends = unpacked(row["codes"], np.int32), np.frombuffer(row["ends"], np.int64)
         self.starts, self.sizes = np.append(0, ends[:-1]), np.diff(np.append(0, ends))
@@ -129,14 +141,16 @@ class Pairs:
         keys = np.append(self.codes[-1:], self.codes[:-1]).astype(np.int64)  # the text before ends with the end word
         keys *= len(self.words)
         keys += self.codes
-        pairs, place = np.unique(keys, return_inverse=True)
+        pairs, place = distinct(keys)
         del keys
-        before, after = np.divmod(pairs, len(self.words))
-        slices = np.maximum(1, -(-self.counts // TASK_TOKENS))
+        before, after = (half.astype(np.int32) for half in np.divmod(pairs, len(self.words)))
+        del pairs
+        slices = np.maximum(1, -(-self.counts // task_tokens))
         slice_ = (self.words[after] & np.uint64(0xFFFF)).astype(np.int64) % slices[before]
         home = ((self.words >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        target = (home[before] + slice_) % parts
-        order = np.argsort(target, kind="stable")
+        target = ((home[before] + slice_) % parts).astype(np.int32)
+        del slice_
+        order = np.argsort(target, kind="stable").astype(np.int32)
         self.part, self.before, self.after = target[order], before[order], after[order]
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
@@ -149,15 +163,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch[name][i].as_py() for name in batch.schema.names}
 
 
-def _pairs(joined: DataFrame, word_parts: int, parts: int) -> DataFrame:
+def _pairs(joined: DataFrame, word_parts: int, parts: int, task_tokens: int) -> DataFrame:
     """Per batch and part of the contexts: the batch's word pairs there and how often they are learned from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = Pairs(row, word_parts, parts)
+            pairs = Pairs(row, word_parts, parts, task_tokens)
             learned = np.repeat(~np.array(row["held_out"], bool), pairs.sizes)
             customers = np.bincount(pairs.at[learned], minlength=len(pairs.part)).astype(np.int32)
-            classes = count_class(pairs.counts)
             bounds = np.append(np.flatnonzero(np.append(True, pairs.part[1:] != pairs.part[:-1])), len(pairs.part))
             for start, end in zip(bounds[:-1], bounds[1:]):
                 before, after = pairs.before[start:end], pairs.after[start:end]
@@ -167,11 +180,11 @@ def _pairs(joined: DataFrame, word_parts: int, parts: int) -> DataFrame:
                     "part": pa.array([pairs.part[start]], pa.int64()), "batch": pa.array([row["batch"]], pa.int64()),
                     "contexts": [pairs.words[context].tobytes()], "totals": [packed(pairs.counts[context])],
                     "runs": [packed(np.diff(np.append(heads, end - start)).astype(np.int32))],
-                    "words": [(pairs.words[after] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()],
-                    "classes": [packed(classes[after])], "customers": [packed(customers[start:end])]})
+                    "words": [short_hashes(pairs.words[after]).view(np.uint8).reshape(-1, 8)[:, :WORD_BITS // 8].tobytes()],
+                    "customers": [packed(customers[start:end])]})
 
     return joined.mapInArrow(run, "part long, batch long, contexts binary, totals binary, runs binary, words binary, "
-                                  "classes binary, customers binary")
+                                  "customers binary")
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -198,81 +211,194 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
     return tables
 
 
-def parent_shares(rate: np.ndarray, words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The parent's probability of one word of each count class, from its tables per token."""
-    customers = rate * tokens
-    total = TOP_STRENGTH + customers.sum()
-    vocabulary = words.sum()
-    spare = (TOP_STRENGTH + TOP_DISCOUNT * vocabulary) / total / (vocabulary + 1)
-    return np.maximum(customers / np.maximum(words, 1) - TOP_DISCOUNT * (words > 0), 0) / total + spare
+def _gather(shares: int, task_tokens: int):
+    """All contexts of a part in one row, and their first tables: one for each word in a context.
 
+    Tables are listed by word, in as many ``shares`` as the parent has tasks. The contexts that are split follow
+    as further words, whose tables are summed but not seated.
+    """
 
-def _restaurants(class_words: np.ndarray, class_tokens: np.ndarray):
-    def score(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("batch").reset_index(drop=True)
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("batch")
         join = lambda name, kind: np.concatenate([unpacked(data, kind) for data in group[name]])
-        sizes = group["words"].map(len).to_numpy() // 4
-        hashes = np.frombuffer(b"".join(group["contexts"]), np.uint64)
-        counts = join("totals", np.int64)
-        names, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        in_context = counts[first].astype(np.float64)
-        parts = np.maximum(1, np.ceil(in_context / TASK_TOKENS))
-        context = np.repeat(place, join("runs", np.int32))
-        # Contexts are told apart by number, words in them by 32 bits of their hash.
-        kinds, first, kind = np.unique((context.astype(np.uint64) << np.uint64(32)) | np.frombuffer(b"".join(group["words"]), np.uint32),
-                                       return_index=True, return_inverse=True)
-        context, class_ = context[first], join("classes", np.uint16)[first]
+        data = np.frombuffer(b"".join(group["words"]), np.uint8).reshape(-1, WORD_BITS // 8)
+        words = np.zeros((len(data), 8), np.uint8)
+        words[:, :WORD_BITS // 8] = data
+        names, first, place = np.unique(np.frombuffer(b"".join(group["contexts"]), np.uint64),
+                                        return_index=True, return_inverse=True)
+        totals = join("totals", np.int64)[first]
+        # Contexts are told apart by number, words in them by the leading bits of their hash.
+        context = np.repeat(place.astype(np.uint64), join("runs", np.int32)) << np.uint64(WORD_BITS)
+        context |= words.view(np.uint64).ravel()
+        kinds, kind = distinct(context)
+        del context, words, data
         customers = np.bincount(kind, join("customers", np.int32), len(kinds)).astype(np.int64)
-        random = np.random.default_rng(int(key[0]) + 1)
+        picked = np.split(kind, np.cumsum(group["words"].map(len).to_numpy() // (WORD_BITS // 8))[:-1])
+        context = (kinds >> np.uint64(WORD_BITS)).astype(np.int64)
+        flag = np.uint64(1 << WORD_BITS)
+        listed, place = distinct(np.append(kinds & (flag - np.uint64(1)), short_hashes(names[totals > task_tokens]) | flag))
+        share = (listed % np.uint64(shares)).astype(np.int64)
+        order = np.argsort(share, kind="stable")
+        words = np.argsort(order)[place]
+        bounds = np.append(0, np.cumsum(np.bincount(share, minlength=shares)))
         tables = np.minimum(customers, 1)
-        chance = np.zeros(len(kinds))
-        seen = np.bincount(class_, customers, CLASSES)
-        for sweep in range(SWEEPS + 1):
-            in_use = np.bincount(context, tables, len(names)) * parts
-            rate = (np.bincount(class_, tables, CLASSES) + 1) / (seen + 1)
-            parent = parent_shares(np.minimum(rate, 1), class_words, class_tokens)[class_]
-            if sweep > SWEEPS - AVERAGED:
-                direct = np.maximum(customers - DISCOUNT * tables, 0)
-                spare = (STRENGTH + DISCOUNT * in_use)[context] * parent
-                chance += (direct + spare) / (STRENGTH + in_context)[context]
-            if sweep < SWEEPS:
-                tables = seat(customers, (STRENGTH + DISCOUNT * in_use)[context] * parent, DISCOUNT, random)
-        scores = np.log10(chance / AVERAGED).astype(np.float32)[kind]
-        return group[["part", "batch"]].assign(scores=[packed(x) for x in np.split(scores, np.cumsum(sizes)[:-1])])
-
-    return score
-
-
-def score_texts(docs: DataFrame) -> DataFrame:
+        in_use = np.bincount(context, tables, len(names)).astype(np.int64)
+        return pd.DataFrame({
+            "part": [key[0]], "batches": [group["batch"].to_numpy()],
+            "picked": [[packed(np.diff(some, prepend=0).astype(np.int32)) for some in picked]],
+            "totals": [packed(totals)], "runs": [packed(np.bincount(context, minlength=len(names)).astype(np.int32))],
+            "words": [packed(words.astype(np.int32))], "customers": [packed(customers)],
+            "listed": [[packed(np.diff(some, prepend=np.uint64(0))) for some in np.split(listed[order], bounds[1:-1])]],
+            "in_use": [packed(in_use)], "tables": [tables_by_word(words, tables, in_use[totals > task_tokens], bounds)]})
+
+    return run
+
+
+GATHERED = ("part long, batches array<long>, picked array<binary>, totals binary, runs binary, words binary, "
+            "customers binary, listed array<binary>, in_use binary, tables array<binary>")
+
+
+def tables_by_word(words: np.ndarray, tables: np.ndarray, split: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    sums = np.bincount(words, np.append(tables, split), bounds[-1]).astype(np.int64)
+    return [packed(some) for some in np.split(sums, bounds[1:-1])]
+
+
+def _places(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    """Where the words of each part stand among all words of one share; split contexts come last."""
+    listed = [np.cumsum(unpacked(data, np.uint64), dtype=np.uint64) for data in group["listed"]]
+    different, place = distinct(np.concatenate(listed))
+    places = np.split(place, np.cumsum([len(some) for some in listed])[:-1])
+    return pd.DataFrame({"share": group["share"], "part": group["part"],
+                         "words": np.searchsorted(different, np.uint64(1 << WORD_BITS)),
+                         "places": [packed(np.diff(some, prepend=0).astype(np.int32)) for some in places]})
+
+
+def _parent(opening: float, sweep: int):
+    """Seats the tables of all contexts in the parent restaurant, for one share of the words."""
+
+    def run(key: tuple, places: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
+        places, tables = places.sort_values("part"), tables.sort_values("part")
+        at = [np.cumsum(unpacked(data, np.int32)) for data in places["places"]]
+        customers = np.bincount(np.concatenate(at).astype(np.int64),
+                                np.concatenate([unpacked(data, np.int64) for data in tables["tables"]])).astype(np.int64)
+        words = places["words"].iloc[0]
+        seated = np.zeros_like(customers)
+        seated[:words] = seat(customers[:words], np.full(words, opening), TOP_DISCOUNT,
+                              np.random.default_rng([int(key[0]), sweep]))
+        once = np.arange(len(places)) == 0
+        return pd.DataFrame({"share": key[0], "part": places["part"].to_numpy(),
+                             "customers": [packed(customers[some]) for some in at], "tables": [packed(seated[some]) for some in at],
+                             "all_customers": once * customers[:words].sum(), "all_tables": once * seated.sum()})
+
+    return run
+
+
+class Restaurants:
+    """The contexts of one part, seated given the parent's state and the tables that split contexts have elsewhere."""
+
+    def __init__(self, row: dict, total: float, spare: float, sweep: int, task_tokens: int):
+        self.random = np.random.default_rng([row["part"], sweep])
+        self.totals, self.customers = unpacked(row["totals"], np.int64), unpacked(row["customers"], np.int64)
+        self.context = np.repeat(np.arange(len(self.totals)), unpacked(row["runs"], np.int32))
+        self.words, self.in_use = unpacked(row["words"], np.int32), unpacked(row["in_use"], np.int64)
+        shares = sorted(row["parent"], key=lambda some: some["share"])
+        customers = [unpacked(some["customers"], np.int64) for some in shares]
+        self.bounds = np.append(0, np.cumsum([len(some) for some in customers]))
+        customers, tables = np.concatenate(customers), np.concatenate([unpacked(some["tables"], np.int64) for some in shares])
+        self.parent = ((customers - TOP_DISCOUNT * tables) / total + spare)[self.words[:len(self.context)]]
+        self.split = self.totals > task_tokens
+        self.elsewhere = np.zeros(len(self.totals), np.int64)
+        self.elsewhere[self.split] = customers[self.words[len(self.context):]] - self.in_use[self.split]
+
+    def spare(self) -> np.ndarray:
+        """What each word has from the parent, as a number of customers."""
+        return (STRENGTH + DISCOUNT * (self.in_use + self.elsewhere))[self.context] * self.parent
+
+    def sweep(self) -> None:
+        self.tables = seat(self.customers, self.spare(), DISCOUNT, self.random)
+        self.in_use = np.bincount(self.context, self.tables, len(self.totals)).astype(np.int64)
+
+    def chances(self) -> np.ndarray:
+        return (self.customers - DISCOUNT * self.tables + self.spare()) / (STRENGTH + self.totals)[self.context]
+
+
+def _sweep(*state):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            seats = Restaurants(row, *state)
+            seats.sweep()
+            tables = tables_by_word(seats.words, seats.tables, seats.in_use[seats.split], seats.bounds)
+            yield pa.RecordBatch.from_pydict({"part": [row["part"]], "in_use": [packed(seats.in_use)], "tables": [tables]})
+
+    return run
+
+
+def _score(*state):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            seats, chance = Restaurants(row, *state), 0
+            for _ in range(AVERAGED):
+                seats.sweep()
+                chance = chance + seats.chances()
+            scores = np.log10(chance / AVERAGED).astype(np.float32)
+            for batch, picked in zip(row["batches"], row["picked"]):
+                yield pa.RecordBatch.from_pydict({"part": [row["part"]], "batch": [batch],
+                                                  "scores": [packed(scores[np.cumsum(unpacked(picked, np.int32))])]})
+
+    return run
+
+
+def _pair_scores(pairs: DataFrame, parts: int, shares: int, vocabulary: int, task_tokens: int) -> DataFrame:
+    """Per part and batch: log10 probabilities of the batch's word pairs there."""
+    contexts = bucketed(pairs.groupBy("part").applyInPandas(_gather(shares, task_tokens), GATHERED), parts, "part")
+    places = written(contexts.select("part", F.posexplode("listed").alias("share", "listed")).groupBy("share")
+                     .applyInPandas(_places, "share long, part long, words long, places binary"))
+    seats, top_tables = contexts.select("part", "in_use", "tables"), vocabulary
+    for sweep in range(SWEEPS - AVERAGED + 1):
+        tables = seats.select("part", F.posexplode("tables").alias("share", "tables")).withColumn("share", F.col("share").cast("long"))
+        opening = (TOP_STRENGTH + TOP_DISCOUNT * top_tables) / (vocabulary + 1)
+        parent = written(places.groupBy("share").cogroup(tables.groupBy("share")).applyInPandas(
+            _parent(opening, sweep), "share long, part long, customers binary, tables binary, all_customers long, all_tables long"))
+        customers, top_tables = (n or 0 for n in parent.agg(F.sum("all_customers"), F.sum("all_tables")).first())
+        total = TOP_STRENGTH + customers
+        state = total, (TOP_STRENGTH + TOP_DISCOUNT * top_tables) / total / (vocabulary + 1), sweep, task_tokens
+        by_part = parent.repartition(parts, "part").groupBy("part").agg(
+            F.collect_list(F.struct("share", "customers", "tables")).alias("parent"))
+        joined = (contexts.drop("listed", "in_use", "tables").join(by_part, "part")
+                  .join(seats.select("part", "in_use").repartition(parts, "part"), "part"))
+        if sweep < SWEEPS - AVERAGED:
+            seats = written(joined.drop("batches", "picked").mapInArrow(_sweep(*state), "part long, in_use binary, tables array<binary>"))
+    return joined.mapInArrow(_score(*state), "part long, batch long, scores binary")
+
+
+def score_texts(docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
     """Log10 probabilities of whole texts, from a model of the texts that are not held out.
 
     ``docs`` has doc_id, text and held_out (null: learned from). Returns doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score (from word frequencies alone) and score. Words
     are parted by ASCII white space, with A-Z lowered, and the end of a text counts as one
-    more, so an empty or null text has one token.
+    more, so an empty or null text has one token. A task seats about ``task_tokens`` tokens.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    encoded = written(_encode(docs))
-    sizes = encoded.agg(F.sum(F.length("words")), F.sum("tokens"), F.count("batch")).first()
-    word_parts = -(-(sizes[0] or 0) // (8 * TASK_TOKENS)) or 1
-    parts = -(-(sizes[1] or 0) // TASK_TOKENS) or 1
-    totals = written(_word_totals(encoded, word_parts))
-    classes = np.zeros((2, CLASSES), np.int64)
-    for row in totals.where("classes is not null").select("classes").toLocalIterator():
-        classes += np.frombuffer(row[0], np.int64).reshape(2, CLASSES)
-    vocabulary, tokens = int(classes[0].sum()), int(classes[1].sum())
     # A batch takes megabytes, and a task's rows go to Python together, so a task gets about one.
-    dealt = lambda df: df.repartition(sizes[2] or 1, "batch")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(-(-size // (4 * BATCH_BYTES)), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = lambda df: df.repartition(buckets, "batch")
+    encoded = bucketed(_encode(docs), buckets, "batch")
+    sizes = encoded.agg(F.sum(F.length("words")), F.sum("tokens")).first()
+    word_parts = -(-(sizes[0] or 0) // (8 * task_tokens)) or 1
+    parts = -(-(sizes[1] or 0) // task_tokens) or 1
+    totals = written(_word_totals(encoded, word_parts))
+    vocabulary, tokens = (n or 0 for n in totals.agg(F.sum("known"), F.sum("learned")).first())
     by_batch = dealt(totals.select("batch", "part", "totals")).groupBy("batch").agg(
         F.collect_list(F.struct("part", "totals")).alias("totals"))
-    joined = dealt(encoded.drop("counts")).join(by_batch, "batch")
-    scored = (_pairs(joined, word_parts, parts).groupBy("part")
-              .applyInPandas(_restaurants(*classes.astype(float)), "part long, batch long, scores binary"))
+    joined = encoded.drop("counts").join(by_batch, "batch")
+    scored = _pair_scores(_pairs(joined, word_parts, parts, task_tokens), parts, 2 * word_parts, vocabulary, task_tokens)
     returned = dealt(scored).groupBy("batch").agg(F.collect_list(F.struct("part", "scores")).alias("scores"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs = Pairs(row, word_parts, parts)
+            pairs = Pairs(row, word_parts, parts, task_tokens)
             chance = np.concatenate([unpacked(some["scores"], np.float32)
                                      for some in sorted(row["scores"], key=lambda some: some["part"])]).astype(float)
             share = np.log10((pairs.counts + SMOOTHING) / (tokens + SMOOTHING * (vocabulary + 1)))

@@ -76,8 +76,7 @@ def split_words(texts: pa.Array, lower: bool = True, kinds: np.ndarray | None =
     if lower:
         kept = LOWER[kept]
     at = np.flatnonzero(opens)
-    before = np.concatenate([[0], np.cumsum(inside)])
-    coded = strings(np.append(before[at], len(kept)), kept).dictionary_encode()
+    coded = strings(np.append(np.flatnonzero(opens[inside]), len(kept)), kept).dictionary_encode()
     return Words(np.searchsorted(at, offsets), coded.indices.to_numpy(), coded.dictionary)
 
 
