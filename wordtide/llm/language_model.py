@@ -71,7 +71,7 @@ def _encode(docs: DataFrame) -> DataFrame:
     """One row per batch of documents: ids, whether held out, word codes and the batch's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", 4 * BATCH_BYTES):
+        for batch in by_size(batches, "text", 2 * BATCH_BYTES):
             words = split_words(batch["text"])
             end = len(words.dictionary)
             codes = np.insert(words.codes, words.offsets[1:], end).astype(np.int32)
@@ -380,9 +380,9 @@ def score_texts(docs: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
     more, so an empty or null text has one token. A task seats about ``task_tokens`` tokens.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    # A batch takes megabytes, and a task's rows go to Python together, so a task gets about one.
+    # A batch takes megabytes, and a task's rows go to Python together, so a task gets less than one on average.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(-(-size // (4 * BATCH_BYTES)), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(-(-size // BATCH_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = lambda df: df.repartition(buckets, "batch")
     encoded = bucketed(_encode(docs), buckets, "batch")
     sizes = encoded.agg(F.sum(F.length("words")), F.sum("tokens")).first()
