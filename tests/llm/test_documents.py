@@ -302,3 +302,34 @@ def test_language_model_prefers_words_of_many_contexts(spark):
     for tokens in (language_model.TASK_TOKENS, 60):  # in one task, and with contexts split over several
         score = {r.doc_id: r.score for r in language_model.score_texts(docs, tokens).where("held_out").collect()}
         assert score[1001] > score[1000] + 0.5
+
+
+def test_large_groups_are_seated_without_an_array_for_each_table():
+    class Counted:
+        def __init__(self):
+            self.random_, self.arrays = np.random.default_rng(5), 0
+
+        def random(self, size=None):
+            self.arrays += size is not None
+            return self.random_.random(size)
+
+    def one_by_one(customers, opening):
+        tables = 1
+        for n in range(1, customers):
+            tables += random.random() * (n - 0.8 * tables + opening) < opening
+        return tables
+
+    random.seed(5)
+    counted = Counted()
+    tables = np.array([language_model.seat(np.array([1, 0, 3000]), np.full(3, 3.0), 0.8, counted) for _ in range(200)])
+    assert (tables[:, :2] == [1, 0]).all() and counted.arrays <= 200 * 16
+    want = np.mean([one_by_one(3000, 3.0) for _ in range(200)])
+    assert abs(tables[:, 2].mean() / want - 1) < 0.05
+
+
+def test_values_are_told_apart_whether_or_not_their_places_fit_beside_them():
+    random.seed(7)
+    for top in (0, 50, 1 << 40, (1 << 64) - 1):
+        values = np.array([random.choice([0, top, top // 2, top // 3]) for _ in range(500)], np.uint64)
+        different, place = language_model.distinct(values)
+        assert different.tolist() == sorted(set(values.tolist())) and (different[place] == values).all()

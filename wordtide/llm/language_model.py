@@ -21,6 +21,7 @@ The contexts stay in buckets meanwhile, so only sums by word are exchanged.
 
 from __future__ import annotations
 
+import math
 import secrets
 from collections.abc import Iterator
 
@@ -40,27 +41,51 @@ TOP_DISCOUNT, TOP_STRENGTH = 0.6, 10.0  # of the parent's
 SWEEPS, AVERAGED = 6, 4
 TASK_TOKENS = 1_500_000
 SMOOTHING = 0.1  # of the word-frequency baseline
+FEW = 12  # groups of customers that are seated one by one, not as arrays
 WORD_BITS = 40  # leading bits of a word's hash, by which contexts and parent tell words apart
 
 
 def packed(values: np.ndarray) -> bytes:
     """The values compressed, all first bytes first, which suits small values; with their size before them."""
-    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    size = values.itemsize
+    rows, data = values.view(np.uint8).reshape(-1, size), np.empty((size, len(values)), np.uint8)
+    for i in range(size):  # much faster than a transposed copy
+        data[i] = rows[:, i]
+    return data.nbytes.to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     length, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
     if not length:
         return np.empty(0, kind)
-    plain = pa.decompress(data[8:], length, "zstd", asbytes=True)
-    return np.frombuffer(plain, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    plain = np.frombuffer(pa.decompress(data[8:], length, "zstd"), np.uint8).reshape(size, -1)
+    rows = np.empty((length // size, size), np.uint8)
+    for i in range(size):
+        rows[:, i] = plain[i]
+    return rows.view(kind).ravel()
+
+
+def ordered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values in order, none negative, and where each one was. Equal values of up to 32 bits keep their order.
+
+    Numbers that carry their places are sorted several times faster than places are by their numbers.
+    """
+    bits = len(values).bit_length()
+    if len(values) and int(values.max()) >> (64 - bits):
+        order = np.argsort(values)
+        return values[order], order
+    both = values.astype(np.uint64)
+    both <<= np.uint64(bits)
+    both |= np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    order = (both & np.uint64((1 << bits) - 1)).astype(np.int32)
+    both >>= np.uint64(bits)
+    return both.astype(values.dtype, copy=False), order
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values in order, and which of them each value is; in half the memory of ``np.unique``."""
-    order = np.argsort(values)
-    values = values[order]
+    """The different values in order, and which of them each value is; in less time and memory than ``np.unique``."""
+    values, order = ordered(values)
     new = np.append(True, values[1:] != values[:-1])[:len(values)]
     place = np.empty(len(values), np.int32)
     place[order] = np.cumsum(new, dtype=np.int32) - 1
@@ -78,7 +103,8 @@ def _encode(docs: DataFrame) -> DataFrame:
             ends = words.offsets[1:] + np.arange(1, batch.num_rows + 1)
             learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(np.append(0, ends)))
             # The end of a text is a word of its own, with hash 0; it also stands before the first word.
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()] + [0], np.uint64)
+            plain = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            hashes = np.append(np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, end), np.uint64(0))
             # Codes follow the order of the hashes, so all batches list their pairs in the same order.
             hashes, codes = np.sort(hashes), np.argsort(np.argsort(hashes)).astype(np.int32)[codes]
             row = {"batch": [secrets.randbits(62)], "tokens": [len(codes)], "doc_id": [batch["doc_id"].to_pylist()],
@@ -138,23 +164,25 @@ class Pairs:
         self.counts = np.empty(len(self.words), np.int64)  # in the corpus
         for some in row["totals"]:
             self.counts[part == some["part"]] = unpacked(some["totals"], np.int64)
-        keys = np.append(self.codes[-1:], self.codes[:-1]).astype(np.int64)  # the text before ends with the end word
-        keys *= len(self.words)
-        keys += self.codes
-        pairs, place = distinct(keys)
-        del keys
-        before, after = (half.astype(np.int32) for half in np.divmod(pairs, len(self.words)))
-        del pairs
-        slices = np.maximum(1, -(-self.counts // task_tokens))
-        slice_ = (self.words[after] & np.uint64(0xFFFF)).astype(np.int64) % slices[before]
+        # Contexts are numbered in order of the parts that seat them; each slice of one that is split has its own number.
+        slices = np.maximum(1, -(-self.counts // task_tokens)).astype(np.int32)
+        first = np.cumsum(slices, dtype=np.int32) - slices
+        context = np.repeat(np.arange(len(slices), dtype=np.int32), slices)
         home = ((self.words >> np.uint64(20)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        target = ((home[before] + slice_) % parts).astype(np.int32)
-        del slice_
-        order = np.argsort(target, kind="stable").astype(np.int32)
-        self.part, self.before, self.after = target[order], before[order], after[order]
-        rank = np.empty(len(order), np.int32)
-        rank[order] = np.arange(len(order))
-        self.at = rank[place]  # the pair that each token ends
+        part, order = ordered(((home[context] + np.arange(len(context)) - first[context]) % parts).astype(np.int32))
+        context, number = context[order], np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        before = np.append(self.codes[-1:], self.codes[:-1])  # the text before ends with the end word
+        slice_ = (self.words & np.uint64(0xFFFF)).astype(np.int32)[self.codes] % slices[before]
+        keys, bits = number[first[before] + slice_], len(slices).bit_length()
+        del before, slice_
+        keys <<= bits
+        keys |= self.codes
+        pairs, self.at = distinct(keys)  # and the pair that each token ends
+        del keys
+        self.after = (pairs & ((1 << bits) - 1)).astype(np.int32)
+        pairs >>= bits
+        self.part, self.before = part[pairs], context[pairs]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -196,18 +224,36 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
     """
     tables = np.minimum(customers, 1)
     open_ = np.flatnonzero(customers > 1)
+    size, odds, taken = customers[open_], opening[open_], np.ones(len(open_))
     for n in range(1, 16):
-        new = random.random(len(open_)) * (n - discount * tables[open_] + opening[open_]) < opening[open_]
-        tables[open_] += new
-        open_ = open_[customers[open_] > n + 1]
-    seated = np.full(len(open_), 16.0)
-    while len(open_):
-        taken = discount * tables[open_]
-        skip = np.minimum(-np.log(random.random(len(open_))) / np.maximum(opening[open_], 1e-12), 50)
-        seated = np.floor((seated - taken) * np.exp(skip) + taken) + 1
-        more = seated <= customers[open_]
-        open_, seated = open_[more], seated[more]
-        tables[open_] += 1
+        taken += random.random(len(open_)) * (n - discount * taken + odds) < odds
+        tables[open_] = taken
+        more = np.flatnonzero(size > n + 1)
+        open_, size, odds, taken = open_[more], size[more], odds[more], taken[more]
+    seated, odds = np.full(len(open_), 16.0), np.maximum(odds, 1e-12)
+    while len(open_) > FEW:
+        held = discount * taken
+        skip = np.minimum(-np.log(random.random(len(open_))) / odds, 50)
+        seated = np.floor((seated - held) * np.exp(skip) + held) + 1
+        tables[open_] = taken
+        more = seated <= size
+        if not more.all():
+            open_, size, odds, taken, seated = open_[more], size[more], odds[more], taken[more], seated[more]
+        taken += 1
+    # The largest groups take thousands of tables, where plain numbers are faster than short arrays.
+    tables[open_] = taken
+    rest = list(zip(open_.tolist(), size.tolist(), odds.tolist(), taken.tolist(), seated.tolist()))
+    while rest:
+        more = []
+        for at, size, odds, taken, seated in rest:
+            held = discount * taken
+            skip = min(-math.log(random.random() or 1e-300) / odds, 50)
+            seated = math.floor((seated - held) * math.exp(skip) + held) + 1
+            if seated <= size:
+                more.append((at, size, odds, taken + 1, seated))
+            else:
+                tables[at] = taken
+        rest = more
     return tables
 
 
