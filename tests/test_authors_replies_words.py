@@ -95,3 +95,17 @@ def test_audit_names_every_kind_of_difference(spark):
                     ("hashtags_by_day", "15 #b"): (None, 1, "fresh_only"),
                     ("posts_by_hour", "19 hora(s) do dia 2014-10-15"): (1, 1, "equal"),
                     ("title_words", "old"): (None, 1, "fresh_only")}
+
+
+def test_audit_keeps_odd_saved_lines_and_keys_of_several_analyses(spark):
+    saved = spark.createDataFrame([("counts/review_phrases/a", "a b c d\t1"), ("counts/review_phrases/b", "a b c d\t2"),
+                                   ("counts/title_words/a", "a\t1\tb"), ("counts/older/a", "a\t4"), (None, "a\t5"),
+                                   ("elsewhere", "a\t6"), ("counts/title_words/a", None), ("counts/title_words/a", "")],
+                                  "source_file string, line string")
+    texts = lines_df(spark, ['{"title": "a", "text": "a b c d"}', '{"title": null, "text": "a b c d"}', None, ""])
+    table = audit.saved_count_audit(saved, lines_df(spark, [None, ""]), texts)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted([
+        ("review_phrases", "a b c d", 3, 2, "different"), ("title_words", "a", 1, 1, "equal"),
+        ("older", "a", 4, None, "saved_only"), (None, "a", 5, None, "saved_only"), ("", "a", 6, None, "saved_only")], key=str)
+    nothing = audit.saved_count_audit(saved.limit(0), lines_df(spark, []), lines_df(spark, []))
+    assert nothing.collect() == []

@@ -60,6 +60,15 @@ def test_audit_parses_every_line_once(spark):
         ("review_phrases", "a b c d", 1), ("title_words", "nice", 1), ("title_words", "room", 1), ("reviews_by_month", "2016 May", 1)}
 
 
+def test_audit_moves_review_phrases_once(spark):
+    saved = spark.createDataFrame([("counts/title_words/part-r-00000", "room\t1")], "source_file string, line string")
+    texts = lines_df(spark, ['{"title": "nice room", "text": "a b c d"}'])
+    audited = audit.saved_count_audit(saved, lines_df(spark, ["0\tsome #tag"]), texts)
+    plan = audited._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Union")] and "rangepartitioning" not in plan
+    assert plan.count("Exchange hashpartitioning(phrase") == 2  # once for review phrases, once for keyword phrases
+
+
 def test_phrases_are_ranked_by_more_tasks_for_more_lines(spark):
     words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
     lines = lines_df(spark, [f'{{"text": "{" ".join(words)}"}}', '{"text": "ba bb bc bd"}']).repartition(5)

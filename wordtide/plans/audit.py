Move review phrases once when saved_count_audit compares counts

Symptom: saved_count_audit wrote 100 MB of shuffle data for 0.01 GB of input, and on 0.13 GB it was stopped at 671 MB because it had used more than 0.81 GB of disk.
Evidence: Almost every review phrase is a key of its own, and the plan moved all of them four times: to count them, to rank them, to group them by phrase again, and to match them with the saved counts. The sampling for the ranking also counted them a second time.
Fix: The phrases stay where they are counted, partitioned by phrase and unsorted; the saved counts and the other six analyses are partitioned the same way and grouped with them in place. The saved totals are no longer sorted either.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1892 -> 1196 s, shuffle 9.61 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 738 -> 201 MB; at 6 GB of input CPU 8466 -> 5388 s, shuffle 56.31 -> 23.79 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 7.17 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 1610 -> 1406 s, shuffle 9.61 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -18,25 +18,40 @@ def fresh_counts(posts: DataFrame, review_lines: DataFrame) -> DataFrame:
 
     Every line is parsed once; all analyses read its fields.
     """
+    return _fresh_by_key(posts, review_lines)[0]
+
+
+def _fresh_by_key(posts: DataFrame, review_lines: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`fresh_counts`, partitioned by key, with the number of partitions.
+
+    Nearly every review phrase is a key of its own, so these rows stay where they were
+    counted, and the far fewer keys of the other analyses are brought to them.
+    """
     posts = computed(with_post_fields(posts, day_label=True).select("text", "created_at", "day_label"))
     review_lines = computed(with_review_fields(review_lines, title=True, text=True, created_at=True)
                             .select("title", "text", "created_at"))
+    tasks = 4 * (posts.rdd.getNumPartitions() + review_lines.rdd.getNumPartitions()) or 1
 
-    def rows(analysis: str, ranking: DataFrame, key: Column, *by: str) -> DataFrame:
-        # Grouping by the ranking's own key changes no count; it lets Spark leave out the sort.
-        return ranking.groupBy(*by).agg(F.sum("n").alias("n")).select(F.lit(analysis).alias("analysis"), key.alias("key"), "n")
+    def rows(analysis: str, ranking: DataFrame, key: Column) -> DataFrame:
+        return ranking.select(F.lit(analysis).alias("analysis"), key.alias("key"), "n")
 
     joined = lambda *parts: F.concat_ws(" ", *parts)
-    return reduce(DataFrame.union, [
-        rows("hashtags_night", hashtags.night_hashtag_ranking(posts), F.col("hashtag"), "hashtag"),
-        rows("hashtags_by_day", hashtags.daily_hashtag_ranking(posts), joined("day", "hashtag"), "day", "hashtag"),
-        rows("posts_by_hour", activity.posts_per_hour_day(posts),
-             F.format_string(activity.HOUR_DAY_KEY, "hour", "day_label"), "hour", "day_label"),
-        rows("keyword_phrases", phrases.keyword_phrase_ranking(posts), F.col("phrase"), "phrase"),
-        rows("review_phrases", reviews.review_phrase_ranking(review_lines), F.col("phrase"), "phrase"),
-        rows("title_words", reviews.title_word_ranking(review_lines), F.col("word"), "word"),
-        rows("reviews_by_month", reviews.reviews_per_month(review_lines), joined("year", "month"), "year", "month"),
+    others = reduce(DataFrame.union, [
+        rows("hashtags_night", _unsorted(hashtags.night_hashtag_ranking(posts), "hashtag"), F.col("hashtag")),
+        rows("hashtags_by_day", _unsorted(hashtags.daily_hashtag_ranking(posts), "day", "hashtag"), joined("day", "hashtag")),
+        rows("posts_by_hour", _unsorted(activity.posts_per_hour_day(posts), "hour", "day_label"),
+             F.format_string(activity.HOUR_DAY_KEY, "hour", "day_label")),
+        rows("keyword_phrases", _unsorted(phrases.keyword_phrase_ranking(posts), "phrase"), F.col("phrase")),
+        rows("title_words", _unsorted(reviews.title_word_ranking(review_lines), "word"), F.col("word")),
+        rows("reviews_by_month", _unsorted(reviews.reviews_per_month(review_lines), "year", "month"), joined("year", "month")),
     ])
+    review_phrases = reviews.review_phrase_ranking(review_lines, unsorted_tasks=tasks)
+    return others.repartition(tasks, "key").union(rows("review_phrases", review_phrases, F.col("phrase"))), tasks
+
+
+def _unsorted(ranking: DataFrame, *by: str) -> DataFrame:
+    """The counts of a ranking: grouping by its own key changes none, and lets Spark leave out the sort."""
+    return ranking.groupBy(*by).agg(F.sum("n").alias("n"))
 
 
 def saved_count_audit(count_lines: DataFrame, posts: DataFrame, review_lines: DataFrame) -> DataFrame:
@@ -46,8 +61,11 @@ def saved_count_audit(count_lines: DataFrame, posts: DataFrame, review_lines: Da
     Columns: analysis, key, saved_n, fresh_n, status.
     """
     none = F.lit(None).cast("long")
-    saved = countfiles.count_file_totals(count_lines).select("analysis", "key", F.col("n").alias("saved_n"), none.alias("fresh_n"))
-    fresh = fresh_counts(posts, review_lines).select("analysis", "key", none.alias("saved_n"), F.col("n").alias("fresh_n"))
+    fresh, tasks = _fresh_by_key(posts, review_lines)
+    fresh = fresh.select("analysis", "key", none.alias("saved_n"), F.col("n").alias("fresh_n"))
+    saved = _unsorted(countfiles.count_file_totals(count_lines), "analysis", "key").repartition(tasks, "key")
+    saved = saved.select("analysis", "key", F.col("n").alias("saved_n"), none.alias("fresh_n"))
+    # Both sides have the same partitions by key, so Spark groups the rows without moving them again.
     both = saved.union(fresh).groupBy("analysis", "key").agg(F.max("saved_n").alias("saved_n"), F.max("fresh_n").alias("fresh_n"))
     status = (F.when(F.col("fresh_n").isNull(), "saved_only").when(F.col("saved_n").isNull(), "fresh_only")
               .when(F.col("saved_n") == F.col("fresh_n"), "equal").otherwise("different"))

@@ -47,25 +47,30 @@ def review_phrase_counts(lines: DataFrame, n: int = 4, by_year: bool = False,
 
 
 def _ranked_phrases(lines: DataFrame, n: int, by_year: bool = False,
-                    observation: Observation | None = None) -> DataFrame:
+                    observation: Observation | None = None, unsorted_tasks: int | None = None) -> DataFrame:
     """Phrase counts in order, counted and sorted by four tasks for each one that reads lines.
 
     Most long phrases occur once, so their table grows with the text, and a fixed
     number of tasks would each hold more and more of it.
     """
+    if unsorted_tasks:
+        return review_phrase_counts(lines, n, by_year, observation, unsorted_tasks)
     tasks = 4 * lines.rdd.getNumPartitions() or 1
     order = [*(["year"] if by_year else []), F.col("n").desc(), "phrase"]
     counts = review_phrase_counts(lines, n, by_year, observation, tasks)
     return counts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
-def review_phrase_ranking(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
+def review_phrase_ranking(lines: DataFrame, observation: Observation | None = None,
+                          unsorted_tasks: int | None = None) -> DataFrame:
     """Alphabetic-led four-token phrases of review bodies, ranked.
 
     Phrases may hold TABs or line breaks; write them with
     :func:`wordtide.sources.sinks.write_table`, not as count text lines.
+    ``unsorted_tasks`` leaves out the order: that many tasks count the phrases and keep
+    them, partitioned by phrase, for callers that group or join them.
     """
-    return _ranked_phrases(lines, 4, observation=observation)
+    return _ranked_phrases(lines, 4, observation=observation, unsorted_tasks=unsorted_tasks)
 
 
 def review_ngram_ranking(lines: DataFrame, length: int = 2) -> DataFrame:
