@@ -4,8 +4,9 @@ all rows through one partition."""
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import lines_df
 from wordtide import jobs
-from wordtide.plans import activity
+from wordtide.plans import activity, hashtags
 from wordtide.sources.tables import post_lines
 
 CORE = ["night_hashtag_ranking", "day_part_hashtag_ranking", "daily_hashtag_ranking",
@@ -33,6 +34,15 @@ def test_counts_use_partial_aggregation(spark, sf001):
     assert "partial_count" in plan
 
 
+def test_texts_are_searched_for_hashtags_once(spark):
+    at = lambda text, hour: f"0\t{text}\tann\t1\t\t\t\tWed Oct 15 {hour}:00:00 +0000 2014\t3"
+    lines = lines_df(spark, [at("#a x#A#b", 20), at("#a", 9), at("none", 20), at("", 20), "0\t#a", "", None])
+    counts = hashtags.hashtag_counts(lines, hashtags.NIGHT)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert sorted(map(tuple, counts.collect())) == [("#a", 2), ("#b", 1)]
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = jobs.keyword_phrase_ranking(spark, sf001)
     df.collect()

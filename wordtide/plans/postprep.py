@@ -57,5 +57,10 @@ def hashtag_records(lines: DataFrame, *, hours: tuple[int, int] | None = (0, 23)
 
 
 def explode_tags(df: DataFrame, tags: str = "tags", name: str = "hashtag") -> DataFrame:
-    """One row per hashtag occurrence."""
-    return df.select("*", F.explode(tags).alias(name)).drop(tags)
+    """One row per hashtag occurrence.
+
+    The outer form adds a null row for records without hashtags, which is dropped again. The
+    inner form makes Spark search the text of every record twice more, even of those that
+    an hour or day filter removes, to find out which ones have hashtags.
+    """
+    return df.select("*", F.explode_outer(tags).alias(name)).drop(tags).where(F.col(name).isNotNull())
